@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.operators import metrics
+from callscope.operators.metrics import BUCKET_ORIGIN_US
 from callscope.operators.window import AsOf
 from callscope.sources.tables import read_table
 
@@ -90,3 +91,126 @@ def models_seen(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def priced_models(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.priced_models(read_table(spark, base_dir, "model_prices"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as views
+# under their own names, with the jobs' default parameters (the thirty days up to
+# the newest request). Used by the tests to check the Spark plans.
+
+REQUESTS_WINDOW_SQL = """r AS (SELECT * FROM llm_requests QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1),
+w AS (SELECT * FROM r WHERE "timestamp" >= (SELECT max("timestamp") FROM llm_requests) - INTERVAL 720 HOUR)"""
+
+
+def minute_sql(col: str = '"timestamp"', minutes: int = 1, origin_us: int = 0) -> str:
+    """SQL of a UTC timestamp floored to ``minutes`` from ``origin_us``, as TIMESTAMPTZ."""
+    width = minutes * 60_000_000
+    return (
+        f"timezone('UTC', make_timestamp(epoch_us({col}) - (((epoch_us({col}) - {origin_us}) % {width}) + {width}) % {width}))"
+    )
+
+
+def round_sql(expr: str, places: int) -> str:
+    """Half-up rounding of a double's written (shortest) form, as the Spark side rounds it."""
+    return f"round(CAST(CAST(CAST({expr} AS DOUBLE) AS VARCHAR) AS DECIMAL(38,12)), {places})::DOUBLE"
+
+
+METRICS_SUMMARY_SQL = f"""WITH {REQUESTS_WINDOW_SQL},
+ok AS (SELECT latency_ms AS v, row_number() OVER (ORDER BY latency_ms) AS rn, count(*) OVER () AS n
+       FROM w WHERE NOT is_error AND latency_ms IS NOT NULL),
+a AS (SELECT count(*) AS total, sum(latency_ms) / count(latency_ms) AS lat,
+             sum(CAST(estimated_cost AS DECIMAL(38,12))) AS cost, sum(total_tokens) AS tokens,
+             sum(total_tokens) / count(total_tokens) AS avg_tokens, count(*) FILTER (WHERE is_error) AS errors FROM w)
+SELECT total::BIGINT AS total_requests,
+       coalesce({round_sql('lat', 2)}, 0.0) AS avg_latency_ms,
+       coalesce({round_sql('(SELECT v FROM ok WHERE rn = greatest(1, ceil(n * 50 / 100.0)))', 2)}, 0.0) AS p50_latency_ms,
+       coalesce({round_sql('(SELECT v FROM ok WHERE rn = greatest(1, ceil(n * 95 / 100.0)))', 2)}, 0.0) AS p95_latency_ms,
+       coalesce(round(cost, 6)::DOUBLE, 0.0) AS total_cost_usd,
+       coalesce(tokens, 0)::BIGINT AS total_tokens,
+       coalesce({round_sql('avg_tokens', 2)}, 0.0) AS avg_tokens,
+       errors::BIGINT AS error_count,
+       coalesce({round_sql('errors * 100.0 / nullif(total, 0)', 2)}, 0.0) AS error_rate_pct,
+       720::INTEGER AS hours
+FROM a"""
+
+KPIS_SQL = f"""WITH {REQUESTS_WINDOW_SQL},
+a AS (SELECT count(*) AS n, count(*) FILTER (WHERE NOT is_error) AS ok_rows,
+             sum(latency_ms) FILTER (WHERE NOT is_error) / count(latency_ms) FILTER (WHERE NOT is_error) AS lat,
+             quantile_cont(latency_ms, 0.5) FILTER (WHERE NOT is_error) AS p50,
+             quantile_cont(latency_ms, 0.95) FILTER (WHERE NOT is_error) AS p95,
+             quantile_cont(latency_ms, 0.99) FILTER (WHERE NOT is_error) AS p99,
+             sum(CAST(estimated_cost AS DECIMAL(38,12))) AS cost, count(*) FILTER (WHERE is_error) AS errors,
+             sum(total_tokens) / count(total_tokens) AS avg_tokens,
+             sum(feedback_score) / count(feedback_score) AS avg_feedback FROM w)
+SELECT n::BIGINT AS request_count, lat AS avg_latency_ms,
+       CASE WHEN ok_rows = 0 THEN 0.0 ELSE p50 END AS p50_latency_ms,
+       CASE WHEN ok_rows = 0 THEN 0.0 ELSE p95 END AS p95_latency_ms,
+       CASE WHEN ok_rows = 0 THEN 0.0 ELSE p99 END AS p99_latency_ms,
+       coalesce(cost::DOUBLE, 0.0) AS total_cost, errors::BIGINT AS error_count,
+       coalesce(errors * 100.0 / nullif(n, 0), 0.0)::DOUBLE AS error_rate_pct, avg_tokens, avg_feedback
+FROM a"""
+
+HEALTH_FLAGS_SQL = f"""WITH k AS ({KPIS_SQL})
+SELECT 5000.0::DOUBLE AS latency_limit_ms, 0.1::DOUBLE AS cost_limit_usd,
+       coalesce(avg_latency_ms > 5000.0, false) AS latency_high,
+       coalesce(total_cost > 0.1, false) AS cost_high,
+       coalesce(error_rate_pct > 5.0, false) AS error_high
+FROM k"""
+
+TIMESERIES_SQL = f"""WITH {REQUESTS_WINDOW_SQL}
+SELECT {minute_sql('"timestamp"', 5, BUCKET_ORIGIN_US)} AS bucket_start,
+       count(*)::BIGINT AS request_count,
+       coalesce({round_sql('sum(latency_ms) FILTER (WHERE NOT is_error) / count(latency_ms) FILTER (WHERE NOT is_error)', 2)}, 0.0) AS avg_latency_ms,
+       coalesce(round(sum(CAST(estimated_cost AS DECIMAL(38,12))), 8)::DOUBLE, 0.0) AS total_cost,
+       coalesce(sum(total_tokens), 0)::BIGINT AS total_tokens,
+       (count(*) FILTER (WHERE is_error))::BIGINT AS error_count
+FROM w GROUP BY 1 ORDER BY 1"""
+
+MODEL_BREAKDOWN_SQL = f"""WITH {REQUESTS_WINDOW_SQL}
+SELECT model_name, count(*)::BIGINT AS request_count,
+       coalesce({round_sql('sum(latency_ms) FILTER (WHERE NOT is_error) / count(latency_ms) FILTER (WHERE NOT is_error)', 2)}, 0.0) AS avg_latency_ms,
+       coalesce(round(sum(CAST(estimated_cost AS DECIMAL(38,12))), 6)::DOUBLE, 0.0) AS total_cost,
+       coalesce(sum(total_tokens), 0)::BIGINT AS total_tokens,
+       (count(*) FILTER (WHERE is_error))::BIGINT AS error_count
+FROM w GROUP BY model_name ORDER BY request_count DESC, model_name"""
+
+NEAREST_RANK_PERCENTILES_SQL = f"""WITH {REQUESTS_WINDOW_SQL},
+m AS (SELECT model_name, count(latency_ms) FILTER (WHERE NOT is_error) AS n FROM w GROUP BY model_name),
+ok AS (SELECT model_name, latency_ms AS v, row_number() OVER (PARTITION BY model_name ORDER BY latency_ms) AS rn
+       FROM w WHERE NOT is_error AND latency_ms IS NOT NULL)
+SELECT m.model_name, m.n::BIGINT AS n,
+       coalesce((SELECT v FROM ok WHERE ok.model_name = m.model_name AND rn = greatest(1, ceil(m.n * 50 / 100.0))), 0.0) AS p50_latency_ms,
+       coalesce((SELECT v FROM ok WHERE ok.model_name = m.model_name AND rn = greatest(1, ceil(m.n * 95 / 100.0))), 0.0) AS p95_latency_ms,
+       coalesce((SELECT v FROM ok WHERE ok.model_name = m.model_name AND rn = greatest(1, ceil(m.n * 99 / 100.0))), 0.0) AS p99_latency_ms
+FROM m"""
+
+LATENCY_HISTOGRAM_SQL = f"""WITH {REQUESTS_WINDOW_SQL},
+v AS (SELECT latency_ms AS x FROM w WHERE NOT is_error AND latency_ms IS NOT NULL),
+s AS (SELECT min(x) AS lo, max(x) AS hi, sum(x) / count(x) AS mean, quantile_cont(x, 0.95) AS p95,
+             (max(x) - min(x)) / 40.0 AS wd FROM v HAVING count(x) > 0),
+b AS (SELECT CASE WHEN s.wd = 0 THEN 1 ELSE least(CAST(floor((v.x - s.lo) / s.wd) AS INTEGER) + 1, 40) END AS bin,
+             count(*) AS c FROM v, s GROUP BY 1)
+SELECT g.bin::INTEGER AS bin, s.lo + (g.bin - 1) * s.wd AS bin_start, s.lo + g.bin * s.wd AS bin_end,
+       coalesce(b.c, 0)::BIGINT AS count, s.mean AS mean_latency_ms, s.p95 AS p95_latency_ms
+FROM s CROSS JOIN range(1, 41) g(bin) LEFT JOIN b ON b.bin = g.bin ORDER BY 1"""
+
+MODEL_SHARE_SQL = f"""WITH {REQUESTS_WINDOW_SQL}
+SELECT model_name, count(*)::BIGINT AS request_count, count(*) * 100.0 / sum(count(*)) OVER () AS share_pct
+FROM w GROUP BY model_name"""
+
+PROVIDER_SHARE_SQL = f"""WITH {REQUESTS_WINDOW_SQL}
+SELECT coalesce(provider, 'anthropic') AS provider, count(*)::BIGINT AS request_count,
+       count(*) * 100.0 / sum(count(*)) OVER () AS share_pct
+FROM w GROUP BY 1"""
+
+LATENCY_IMPACT_SQL = f"""WITH {REQUESTS_WINDOW_SQL},
+m AS (SELECT {minute_sql()} AS minute, sum(latency_ms) / count(latency_ms) AS model_latency_ms
+      FROM w WHERE NOT is_error AND latency_ms IS NOT NULL GROUP BY 1),
+g AS (SELECT {minute_sql()} AS minute, sum(latency_ms) / count(latency_ms) AS guard_latency_ms
+      FROM guardrail_logs
+      WHERE "timestamp" >= (SELECT max("timestamp") FROM llm_requests) - INTERVAL 720 HOUR AND latency_ms IS NOT NULL
+      GROUP BY 1)
+SELECT g.minute, g.guard_latency_ms, m.model_latency_ms FROM g JOIN m USING (minute) ORDER BY 1"""
+
+MODELS_SEEN_SQL = "SELECT DISTINCT model_name FROM llm_requests WHERE model_name IS NOT NULL ORDER BY 1"
+
+PRICED_MODELS_SQL = "SELECT model_name, input_price, output_price FROM model_prices ORDER BY model_name"
