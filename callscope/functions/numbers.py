@@ -29,7 +29,12 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(col_of(part).cast("double"), col_of(whole).cast("double"))
 
 
-def mean_of(c: Column | str) -> Column:
-    """Mean of non-NULL values as sum / count in double, NULL when there are none."""
-    c = col_of(c).cast("double")
-    return F.try_divide(F.sum(c), F.count(c).cast("double"))
+def mean_of(c: Column | str, scale: int = 6) -> Column:
+    """Mean of non-NULL values, NULL when there are none.
+
+    The sum is exact (decimal with ``scale`` places), so the mean does not depend on
+    the order in which partitions are combined; one division gives the double.
+    """
+    c = col_of(c)
+    total = F.sum(c.cast(f"decimal(38,{scale})")).cast("double")
+    return F.try_divide(total, F.count(c).cast("double"))

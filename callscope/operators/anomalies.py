@@ -56,7 +56,7 @@ def scored_requests(
         F.count_if(~F.col("is_error")).alias("_ok_rows"),
         mean_of(ok_lat).alias("_lm"),
         F.stddev_samp(ok_lat).alias("_ls"),
-        mean_of("estimated_cost").alias("_cm"),
+        mean_of("estimated_cost", 10).alias("_cm"),
         F.stddev_samp("estimated_cost").alias("_cs"),
     ).where(F.col("_ok_rows") >= MIN_OK_ROWS)
     # ``stats`` is one row, so the broadcast is bounded.

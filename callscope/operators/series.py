@@ -144,7 +144,7 @@ def recent_trend(
     )
     per_minute = df.groupBy("minute").agg(
         mean_of(ok_latency()).alias("latency"),
-        mean_of("estimated_cost").alias("cost"),
+        mean_of("estimated_cost", 10).alias("cost"),
         mean_of("total_tokens").alias("tokens"),
         F.count(F.lit(1)).alias("requests"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callscope.operators import anomalies, series, views
 from callscope.operators.spans import DEFAULT_MAX_TOKENS, request_spans
 from callscope.operators.window import AsOf, once
-from callscope.plans.request_metrics import WHOLE_LOG_HOURS
+from callscope.plans.request_metrics import REQUESTS_WINDOW_SQL, WHOLE_LOG_HOURS, interpolated_sql, mean_sql, minute_sql
 from callscope.sources import ingest
 from callscope.sources.tables import read_table
 
@@ -150,3 +150,125 @@ bucket_anomalies = _series_job(anomalies.bucket_anomalies)
 request_anomalies = _series_job(anomalies.request_anomalies)
 anomaly_summary = _series_job(anomalies.anomaly_summary)
 top_anomalies = _series_job(anomalies.top_anomalies)
+
+
+# Reference SQL (DuckDB) for the jobs above with their default parameters.
+
+
+VIOLATIONS_WINDOW_SQL = """v AS (SELECT * FROM guardrail_logs
+       WHERE "timestamp" >= (SELECT max("timestamp") FROM guardrail_logs) - INTERVAL 720 HOUR)"""
+
+REQUEST_VIEW_SQL = f"""WITH {REQUESTS_WINDOW_SQL}
+SELECT id, "timestamp", model_name, coalesce(provider, 'anthropic') AS provider, latency_ms, prompt_tokens,
+       completion_tokens, total_tokens, estimated_cost, is_error, feedback_score, response_length,
+       substring(prompt, 1, 120) AS prompt_preview, substring(response, 1, 200) AS response_preview
+FROM w"""
+
+RECENT_REQUESTS_SQL = f"""WITH {REQUESTS_WINDOW_SQL}
+SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, id DESC) AS INTEGER) AS rank, id, "timestamp", model_name,
+       coalesce(provider, 'anthropic') AS provider, latency_ms, total_tokens, estimated_cost, is_error, feedback_score,
+       substring(prompt, 1, 120) AS prompt_preview, substring(response, 1, 200) AS response_preview
+FROM w ORDER BY "timestamp" DESC, id DESC LIMIT 10"""
+
+REQUEST_PAGE_SQL = f"""WITH {REQUESTS_WINDOW_SQL}
+SELECT id, "timestamp", model_name, latency_ms, prompt_tokens, completion_tokens, total_tokens, estimated_cost,
+       is_error, feedback_score, response_length, trace_id, prompt, response, prompt_template_name,
+       prompt_template_version
+FROM w ORDER BY "timestamp" DESC, id DESC LIMIT 50"""
+
+VIOLATION_PAGE_SQL = f"""WITH {VIOLATIONS_WINDOW_SQL}
+SELECT * FROM v ORDER BY "timestamp" DESC, id DESC LIMIT 100"""
+
+EXPORT_REQUESTS_FULL_SQL = f"""WITH {REQUESTS_WINDOW_SQL}
+SELECT id, strftime(timezone('UTC', "timestamp"), '%Y-%m-%d %H:%M:%S') AS "timestamp", model_name,
+       coalesce(provider, 'anthropic') AS provider, latency_ms, prompt_tokens, completion_tokens, total_tokens,
+       estimated_cost, is_error, feedback_score, response_length
+FROM w"""
+
+SPAN_PROVIDER_SQL = """CASE WHEN lower(model_name) LIKE 'gpt-%' OR lower(model_name) LIKE 'o1%' OR lower(model_name) LIKE 'o3%'
+            OR lower(model_name) LIKE 'o4-%' THEN 'openai'
+          WHEN lower(model_name) LIKE 'gemini-%' THEN 'google'
+          WHEN lower(model_name) LIKE 'mistral-%' OR lower(model_name) LIKE 'mixtral-%'
+            OR lower(model_name) LIKE 'codestral-%' OR lower(model_name) LIKE 'pixtral-%' THEN 'mistral'
+          ELSE 'anthropic' END"""
+
+WRITE_REQUEST_SPANS_SQL = f"""WITH r AS (SELECT * FROM llm_requests QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1)
+SELECT id AS request_id, 'llm.generate' AS span_name, "timestamp" AS start_time, trace_id, model_name AS model,
+       {SPAN_PROVIDER_SQL} AS provider, length(prompt)::BIGINT AS prompt_length, 1024::INTEGER AS max_tokens,
+       CASE WHEN prompt_template_name IS NOT NULL
+            THEN prompt_template_name || ':v' || CAST(prompt_template_version AS VARCHAR) END AS prompt_template,
+       prompt_tokens, completion_tokens, (prompt_tokens + completion_tokens)::BIGINT AS total_tokens,
+       coalesce(length(response), 0)::BIGINT AS response_length, latency_ms, estimated_cost AS estimated_cost_usd,
+       is_error AS error, error AS error_message
+FROM r"""
+
+INGEST_REQUESTS_SQL = """SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS event_date FROM llm_requests
+WHERE id IS NOT NULL AND "timestamp" IS NOT NULL AND prompt IS NOT NULL AND model_name IS NOT NULL AND is_error IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY id) = 1"""
+
+OK_LATENCY_SQL = "WHERE NOT is_error AND latency_ms IS NOT NULL"
+
+LATENCY_SERIES_SQL = f"""WITH {REQUESTS_WINDOW_SQL},
+o AS (SELECT {minute_sql()} AS minute, latency_ms FROM w {OK_LATENCY_SQL}),
+p AS ({interpolated_sql("o", "minute", "latency_ms", {"p95": 0.95})})
+SELECT o.minute, {mean_sql('latency_ms')} AS avg_latency_ms, any_value(p.p95) AS p95_latency_ms
+FROM o JOIN p ON p.grp = o.minute GROUP BY 1 ORDER BY 1"""
+
+_PER_MINUTE_SQL = f"""m AS (SELECT {minute_sql()} AS minute, sum(CAST(estimated_cost AS DECIMAL(38,12))) AS cost,
+              sum(prompt_tokens) AS pt, sum(completion_tokens) AS ct, count(*) AS n FROM w GROUP BY 1),
+g AS (SELECT unnest(generate_series((SELECT min(minute) FROM m), (SELECT max(minute) FROM m), INTERVAL 1 MINUTE)) AS minute),
+d AS (SELECT g.minute, coalesce(m.cost, 0) AS cost, coalesce(m.pt, 0) AS pt, coalesce(m.ct, 0) AS ct,
+             coalesce(m.n, 0) AS n FROM g LEFT JOIN m USING (minute))"""
+
+COST_SERIES_SQL = f"""WITH {REQUESTS_WINDOW_SQL}, {_PER_MINUTE_SQL}
+SELECT minute, cost::DOUBLE AS cost FROM d ORDER BY 1"""
+
+TOKEN_SERIES_SQL = f"""WITH {REQUESTS_WINDOW_SQL}, {_PER_MINUTE_SQL}
+SELECT minute, pt::BIGINT AS prompt_tokens, ct::BIGINT AS completion_tokens FROM d ORDER BY 1"""
+
+REQUEST_RATE_SQL = f"""WITH {REQUESTS_WINDOW_SQL}, {_PER_MINUTE_SQL}
+SELECT minute, n::BIGINT AS request_count FROM d ORDER BY 1"""
+
+CUMULATIVE_COST_SQL = f"""WITH {REQUESTS_WINDOW_SQL}, {_PER_MINUTE_SQL}
+SELECT minute, cost::DOUBLE AS cost,
+       (sum(cost) OVER (ORDER BY minute ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE AS cumulative_cost
+FROM d ORDER BY 1"""
+
+COST_FORECAST_SQL = f"""WITH {REQUESTS_WINDOW_SQL}, {_PER_MINUTE_SQL},
+c AS (SELECT minute, (sum(cost) OVER (ORDER BY minute ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE AS y,
+             (row_number() OVER (ORDER BY minute) - 1)::DOUBLE AS x FROM d),
+f AS (SELECT count(*) AS n, regr_slope(y, x) AS b, regr_intercept(y, x) AS a, max(minute) AS last FROM c HAVING count(*) >= 4)
+SELECT s.step::INTEGER AS step, f.last + s.step * INTERVAL 1 MINUTE AS minute, f.a + f.b * (f.n - 1 + s.step) AS forecast_cost
+FROM f, LATERAL (SELECT unnest(range(0, greatest(6, f.n // 4) + 1)) AS step) s ORDER BY 1"""
+
+BUCKET_ANOMALIES_SQL = f"""WITH {REQUESTS_WINDOW_SQL},
+l AS (SELECT {minute_sql()} AS minute, {mean_sql('latency_ms')} AS v FROM w {OK_LATENCY_SQL} GROUP BY 1),
+s AS (SELECT avg(v) AS m, stddev_samp(v) AS sd FROM l),
+z AS (SELECT minute, v AS avg_latency_ms, (v - m) / CASE WHEN sd = 0 THEN 1.0 ELSE sd END AS z FROM l, s)
+SELECT * FROM z WHERE abs(z) > 2.5 ORDER BY minute"""
+
+_SCORED_SQL = f"""s AS (SELECT count(*) FILTER (WHERE NOT is_error) AS ok_rows,
+              {mean_sql('CASE WHEN NOT is_error THEN latency_ms END')} AS lm,
+              stddev_samp(latency_ms) FILTER (WHERE NOT is_error) AS ls,
+              {mean_sql('estimated_cost', 10)} AS cm, stddev_samp(estimated_cost) AS cs FROM w),
+z AS (SELECT w.*, CASE WHEN NOT is_error THEN (latency_ms - lm) / CASE WHEN ls = 0 THEN 1.0 ELSE ls END END AS lz,
+             (estimated_cost - cm) / CASE WHEN cs = 0 THEN 1.0 ELSE cs END AS cz
+      FROM w, s WHERE s.ok_rows >= 5),
+f AS (SELECT *, coalesce(abs(lz) > 2.5, false) AS lf, coalesce(abs(cz) > 2.5, false) AS cf FROM z),
+a AS (SELECT id, "timestamp", model_name, latency_ms, estimated_cost,
+             CASE WHEN lf THEN 'Latency' ELSE 'Cost' END AS signal, CASE WHEN lf THEN lz ELSE cz END AS z_score
+      FROM f WHERE lf OR cf)"""
+
+REQUEST_ANOMALIES_SQL = f"""WITH {REQUESTS_WINDOW_SQL}, {_SCORED_SQL}
+SELECT * FROM a"""
+
+ANOMALY_SUMMARY_SQL = f"""WITH {REQUESTS_WINDOW_SQL}, {_SCORED_SQL}
+SELECT (SELECT count(*) FROM a)::BIGINT AS n_anomalies,
+       (SELECT count(*) FROM f WHERE lf)::BIGINT AS latency_spikes,
+       (SELECT count(*) FROM f WHERE cf)::BIGINT AS cost_spikes,
+       coalesce((SELECT max(abs(z_score)) FROM a), 0.0) AS worst_abs_z,
+       coalesce((SELECT max(abs(z_score)) FROM a), 0.0) > 3.5 AS severe"""
+
+TOP_ANOMALIES_SQL = f"""WITH {REQUESTS_WINDOW_SQL}, {_SCORED_SQL}
+SELECT CAST(row_number() OVER (ORDER BY abs(z_score) DESC, id) AS INTEGER) AS rank, *
+FROM a ORDER BY abs(z_score) DESC, id LIMIT 20"""

@@ -109,17 +109,44 @@ def minute_sql(col: str = '"timestamp"', minutes: int = 1, origin_us: int = 0) -
     )
 
 
+def mean_sql(expr: str, scale: int = 6) -> str:
+    """Mean of the non-NULL values of ``expr`` from an exact decimal sum, as the Spark side computes it."""
+    return f"(CAST(sum(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,{scale}))) AS DOUBLE) / count({expr}))"
+
+
 def round_sql(expr: str, places: int) -> str:
     """Half-up rounding of a double's written (shortest) form, as the Spark side rounds it."""
     return f"round(CAST(CAST(CAST({expr} AS DOUBLE) AS VARCHAR) AS DECIMAL(38,12)), {places})::DOUBLE"
 
 
+def interpolated_sql(source: str, group: str, value: str, qs: dict[str, float]) -> str:
+    """A query over ``source`` giving ``grp`` and, per name in ``qs``, the linear interpolation at
+    position (k - 1) x q of the group's sorted ``value`` (NumPy's form)."""
+    picks = []
+    outs = []
+    for name, q in qs.items():
+        pos = f"(k - 1)::DOUBLE * {q!r}::DOUBLE"
+        picks.append(
+            f"max(v) FILTER (WHERE rn = floor({pos}) + 1) AS {name}_lo, max(v) FILTER (WHERE rn = ceil({pos}) + 1) AS {name}_hi, "
+            f"{pos} - floor({pos}) AS {name}_f"
+        )
+        outs.append(
+            f"CASE WHEN {name}_f < 0.5 THEN {name}_lo + ({name}_hi - {name}_lo) * {name}_f "
+            f"ELSE {name}_hi - ({name}_hi - {name}_lo) * (1.0 - {name}_f) END AS {name}"
+        )
+    ranked = (
+        f"SELECT {group} AS grp, {value} AS v, row_number() OVER (PARTITION BY {group} ORDER BY {value}) AS rn, "
+        f"count(*) OVER (PARTITION BY {group}) AS k FROM {source}"
+    )
+    return f"SELECT grp, {', '.join(outs)} FROM (SELECT grp, k, {', '.join(picks)} FROM ({ranked}) GROUP BY grp, k)"
+
+
 METRICS_SUMMARY_SQL = f"""WITH {REQUESTS_WINDOW_SQL},
 ok AS (SELECT latency_ms AS v, row_number() OVER (ORDER BY latency_ms) AS rn, count(*) OVER () AS n
        FROM w WHERE NOT is_error AND latency_ms IS NOT NULL),
-a AS (SELECT count(*) AS total, sum(latency_ms) / count(latency_ms) AS lat,
+a AS (SELECT count(*) AS total, {mean_sql('latency_ms')} AS lat,
              sum(CAST(estimated_cost AS DECIMAL(38,12))) AS cost, sum(total_tokens) AS tokens,
-             sum(total_tokens) / count(total_tokens) AS avg_tokens, count(*) FILTER (WHERE is_error) AS errors FROM w)
+             {mean_sql('total_tokens')} AS avg_tokens, count(*) FILTER (WHERE is_error) AS errors FROM w)
 SELECT total::BIGINT AS total_requests,
        coalesce({round_sql('lat', 2)}, 0.0) AS avg_latency_ms,
        coalesce({round_sql('(SELECT v FROM ok WHERE rn = greatest(1, ceil(n * 50 / 100.0)))', 2)}, 0.0) AS p50_latency_ms,
@@ -134,20 +161,18 @@ FROM a"""
 
 KPIS_SQL = f"""WITH {REQUESTS_WINDOW_SQL},
 a AS (SELECT count(*) AS n, count(*) FILTER (WHERE NOT is_error) AS ok_rows,
-             sum(latency_ms) FILTER (WHERE NOT is_error) / count(latency_ms) FILTER (WHERE NOT is_error) AS lat,
-             quantile_cont(latency_ms, 0.5) FILTER (WHERE NOT is_error) AS p50,
-             quantile_cont(latency_ms, 0.95) FILTER (WHERE NOT is_error) AS p95,
-             quantile_cont(latency_ms, 0.99) FILTER (WHERE NOT is_error) AS p99,
+             {mean_sql('CASE WHEN NOT is_error THEN latency_ms END')} AS lat,
              sum(CAST(estimated_cost AS DECIMAL(38,12))) AS cost, count(*) FILTER (WHERE is_error) AS errors,
-             sum(total_tokens) / count(total_tokens) AS avg_tokens,
-             sum(feedback_score) / count(feedback_score) AS avg_feedback FROM w)
+             {mean_sql('total_tokens')} AS avg_tokens,
+             {mean_sql('feedback_score')} AS avg_feedback FROM w),
+p AS ({interpolated_sql("(SELECT * FROM w WHERE NOT is_error AND latency_ms IS NOT NULL)", "1", "latency_ms", {"p50": 0.5, "p95": 0.95, "p99": 0.99})})
 SELECT n::BIGINT AS request_count, lat AS avg_latency_ms,
        CASE WHEN ok_rows = 0 THEN 0.0 ELSE p50 END AS p50_latency_ms,
        CASE WHEN ok_rows = 0 THEN 0.0 ELSE p95 END AS p95_latency_ms,
        CASE WHEN ok_rows = 0 THEN 0.0 ELSE p99 END AS p99_latency_ms,
        coalesce(cost::DOUBLE, 0.0) AS total_cost, errors::BIGINT AS error_count,
        coalesce(errors * 100.0 / nullif(n, 0), 0.0)::DOUBLE AS error_rate_pct, avg_tokens, avg_feedback
-FROM a"""
+FROM a LEFT JOIN p ON true"""
 
 HEALTH_FLAGS_SQL = f"""WITH k AS ({KPIS_SQL})
 SELECT 5000.0::DOUBLE AS latency_limit_ms, 0.1::DOUBLE AS cost_limit_usd,
@@ -159,7 +184,7 @@ FROM k"""
 TIMESERIES_SQL = f"""WITH {REQUESTS_WINDOW_SQL}
 SELECT {minute_sql('"timestamp"', 5, BUCKET_ORIGIN_US)} AS bucket_start,
        count(*)::BIGINT AS request_count,
-       coalesce({round_sql('sum(latency_ms) FILTER (WHERE NOT is_error) / count(latency_ms) FILTER (WHERE NOT is_error)', 2)}, 0.0) AS avg_latency_ms,
+       coalesce({round_sql(mean_sql('CASE WHEN NOT is_error THEN latency_ms END'), 2)}, 0.0) AS avg_latency_ms,
        coalesce(round(sum(CAST(estimated_cost AS DECIMAL(38,12))), 8)::DOUBLE, 0.0) AS total_cost,
        coalesce(sum(total_tokens), 0)::BIGINT AS total_tokens,
        (count(*) FILTER (WHERE is_error))::BIGINT AS error_count
@@ -167,7 +192,7 @@ FROM w GROUP BY 1 ORDER BY 1"""
 
 MODEL_BREAKDOWN_SQL = f"""WITH {REQUESTS_WINDOW_SQL}
 SELECT model_name, count(*)::BIGINT AS request_count,
-       coalesce({round_sql('sum(latency_ms) FILTER (WHERE NOT is_error) / count(latency_ms) FILTER (WHERE NOT is_error)', 2)}, 0.0) AS avg_latency_ms,
+       coalesce({round_sql(mean_sql('CASE WHEN NOT is_error THEN latency_ms END'), 2)}, 0.0) AS avg_latency_ms,
        coalesce(round(sum(CAST(estimated_cost AS DECIMAL(38,12))), 6)::DOUBLE, 0.0) AS total_cost,
        coalesce(sum(total_tokens), 0)::BIGINT AS total_tokens,
        (count(*) FILTER (WHERE is_error))::BIGINT AS error_count
@@ -185,7 +210,8 @@ FROM m"""
 
 LATENCY_HISTOGRAM_SQL = f"""WITH {REQUESTS_WINDOW_SQL},
 v AS (SELECT latency_ms AS x FROM w WHERE NOT is_error AND latency_ms IS NOT NULL),
-s AS (SELECT min(x) AS lo, max(x) AS hi, sum(x) / count(x) AS mean, quantile_cont(x, 0.95) AS p95,
+p AS ({interpolated_sql("v", "1", "x", {"p95": 0.95})}),
+s AS (SELECT min(x) AS lo, max(x) AS hi, {mean_sql('x')} AS mean, (SELECT p95 FROM p) AS p95,
              (max(x) - min(x)) / 40.0 AS wd FROM v HAVING count(x) > 0),
 b AS (SELECT CASE WHEN s.wd = 0 THEN 1 ELSE least(CAST(floor((v.x - s.lo) / s.wd) AS INTEGER) + 1, 40) END AS bin,
              count(*) AS c FROM v, s GROUP BY 1)
@@ -203,9 +229,9 @@ SELECT coalesce(provider, 'anthropic') AS provider, count(*)::BIGINT AS request_
 FROM w GROUP BY 1"""
 
 LATENCY_IMPACT_SQL = f"""WITH {REQUESTS_WINDOW_SQL},
-m AS (SELECT {minute_sql()} AS minute, sum(latency_ms) / count(latency_ms) AS model_latency_ms
+m AS (SELECT {minute_sql()} AS minute, {mean_sql('latency_ms')} AS model_latency_ms
       FROM w WHERE NOT is_error AND latency_ms IS NOT NULL GROUP BY 1),
-g AS (SELECT {minute_sql()} AS minute, sum(latency_ms) / count(latency_ms) AS guard_latency_ms
+g AS (SELECT {minute_sql()} AS minute, {mean_sql('latency_ms')} AS guard_latency_ms
       FROM guardrail_logs
       WHERE "timestamp" >= (SELECT max("timestamp") FROM llm_requests) - INTERVAL 720 HOUR AND latency_ms IS NOT NULL
       GROUP BY 1)
