@@ -83,7 +83,7 @@ def version_metrics(
         "request_count",
         "avg_latency_ms",
         F.col("_cost").cast("double").alias("total_cost"),
-        (F.col("_cost") / F.col("request_count")).cast("double").alias("avg_cost"),
+        (F.col("_cost").cast("double") / F.col("request_count").cast("double")).alias("avg_cost"),
         "avg_feedback",
         "errors",
         "total_tokens",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callscope.operators import experiments, templates
 from callscope.operators.calls import validate_calls as _validate_calls
 from callscope.operators.window import AsOf
-from callscope.plans.request_metrics import WHOLE_LOG_HOURS
+from callscope.plans.request_metrics import REQUESTS_WINDOW_SQL, WHOLE_LOG_HOURS, mean_sql, round_sql
 from callscope.sources.tables import read_table
 
 # A version whose error rate in the log exceeds this share (percent) is retired by default.
@@ -154,3 +154,107 @@ def ab_scaled(
 ) -> DataFrame:
     metrics = experiments.version_metrics(_requests(spark, base_dir), as_of, hours, name)
     return experiments.ab_scaled(metrics, version_a, version_b)
+
+
+# Reference SQL (DuckDB) for the jobs above with their default parameters.
+
+
+VALIDATE_TEMPLATES_SQL = """WITH c AS (SELECT seq, list_filter([
+        CASE WHEN NOT coalesce(regexp_full_match(name, '[a-z0-9_\\-]{1,100}'), false) THEN 'name_invalid' END,
+        CASE WHEN content IS NULL OR content = '' THEN 'content_empty' END,
+        CASE WHEN length(description) > 500 THEN 'description_too_long' END], lambda x: x IS NOT NULL) AS reasons
+      FROM template_submissions)
+SELECT seq, len(reasons) = 0 AS valid, reasons FROM c"""
+
+LIST_TEMPLATES_SQL = "SELECT * FROM prompt_templates WHERE is_active ORDER BY name, version"
+
+TEMPLATE_NAMES_SQL = "SELECT DISTINCT name FROM prompt_templates WHERE is_active ORDER BY name"
+
+RESOLVE_TEMPLATES_SQL = """WITH n AS (SELECT * FROM call_inputs WHERE template_name IS NOT NULL AND template_name <> ''),
+l AS (SELECT name, max(version) AS latest FROM prompt_templates WHERE is_active GROUP BY name),
+w AS (SELECT n.*, coalesce(n.template_version, l.latest) AS want FROM n LEFT JOIN l ON l.name = n.template_name)
+SELECT w.id, w.template_name, CASE WHEN t.id IS NULL THEN 'not_found' ELSE 'ok' END AS status,
+       t.id AS template_id, t.version AS template_version, t.content,
+       CASE WHEN t.id IS NOT NULL THEN coalesce(w.system, t.system_prompt) END AS system_prompt
+FROM w LEFT JOIN prompt_templates t ON t.is_active AND t.name = w.template_name AND t.version = w.want"""
+
+_VERSIONS_SQL = f"""{REQUESTS_WINDOW_SQL},
+t AS (SELECT *, prompt_template_name AS template_name, prompt_template_version AS version FROM w
+      WHERE prompt_template_name IS NOT NULL AND prompt_template_version IS NOT NULL)"""
+
+_VERSION_METRICS_BODY = f"""vm AS (SELECT template_name, version, count(*)::BIGINT AS request_count,
+         {mean_sql("CASE WHEN NOT is_error THEN latency_ms END")} AS avg_latency_ms,
+         sum(coalesce(CAST(estimated_cost AS DECIMAL(38,12)), 0))::DOUBLE AS total_cost,
+         CAST(sum(coalesce(CAST(estimated_cost AS DECIMAL(38,12)), 0)) AS DOUBLE) / count(*) AS avg_cost,
+         {mean_sql("feedback_score")} AS avg_feedback,
+         (count(*) FILTER (WHERE is_error))::BIGINT AS errors,
+         coalesce(sum(total_tokens), 0)::BIGINT AS total_tokens,
+         {round_sql("(count(*) FILTER (WHERE is_error)) * 100.0 / count(*)", 2)} AS error_rate_pct
+      FROM t GROUP BY template_name, version)"""
+
+VERSION_METRICS_SQL = f"""WITH {_VERSIONS_SQL}, {_VERSION_METRICS_BODY}
+SELECT * FROM vm ORDER BY template_name, version"""
+
+VERSION_COMPARISON_SQL = f"""WITH {_VERSIONS_SQL},
+ok AS (SELECT template_name, version, latency_ms AS v,
+              row_number() OVER (PARTITION BY template_name, version ORDER BY latency_ms) AS rn,
+              count(*) OVER (PARTITION BY template_name, version) AS n
+       FROM t WHERE NOT is_error AND latency_ms IS NOT NULL),
+p AS (SELECT template_name, version, v AS p95 FROM ok WHERE rn = greatest(1, ceil(n * 95 / 100.0)))
+SELECT t.template_name, t.version, count(*)::BIGINT AS request_count,
+       coalesce({round_sql(mean_sql("latency_ms"), 2)}, 0.0) AS avg_latency_ms,
+       coalesce({round_sql("any_value(p.p95)", 2)}, 0.0) AS p95_latency_ms,
+       coalesce(round(sum(CAST(estimated_cost AS DECIMAL(38,12))), 6)::DOUBLE, 0.0) AS total_cost,
+       coalesce(round(avg(CAST(estimated_cost AS DECIMAL(38,12))), 8)::DOUBLE, 0.0) AS avg_cost,
+       coalesce(sum(total_tokens), 0)::BIGINT AS total_tokens,
+       {round_sql(mean_sql("feedback_score"), 3)} AS avg_feedback,
+       (count(*) FILTER (WHERE is_error))::BIGINT AS error_count,
+       coalesce({round_sql("(count(*) FILTER (WHERE is_error)) * 100.0 / count(*)", 2)}, 0.0) AS error_rate_pct
+FROM t LEFT JOIN p USING (template_name, version) GROUP BY t.template_name, t.version"""
+
+VERSION_DELTA_SQL = f"""WITH {_VERSIONS_SQL}, {_VERSION_METRICS_BODY},
+e AS (SELECT template_name, count(*) AS n, min(version) AS lo, max(version) AS hi FROM vm GROUP BY 1 HAVING count(*) >= 2)
+SELECT e.template_name, e.lo::INTEGER AS low_version, e.hi::INTEGER AS high_version,
+       h.avg_latency_ms - l.avg_latency_ms AS latency_delta, h.avg_cost - l.avg_cost AS cost_delta,
+       h.avg_feedback - l.avg_feedback AS feedback_delta
+FROM e JOIN vm l ON l.template_name = e.template_name AND l.version = e.lo
+       JOIN vm h ON h.template_name = e.template_name AND h.version = e.hi"""
+
+_AB_PAIRS_SQL = f"""{_VERSIONS_SQL}, {_VERSION_METRICS_BODY},
+rk AS (SELECT template_name, version, row_number() OVER (PARTITION BY template_name ORDER BY version) AS r FROM vm),
+pr AS (SELECT template_name, max(version) FILTER (WHERE r = 1) AS version_a, max(version) FILTER (WHERE r = 2) AS version_b
+       FROM rk GROUP BY 1 HAVING count(*) >= 2),
+arm AS (SELECT template_name, version, avg_latency_ms, avg_cost, avg_feedback,
+               errors::DOUBLE / greatest(request_count, 1)::DOUBLE AS error_rate, errors, request_count FROM vm)"""
+
+AB_COMPARE_SQL = f"""WITH {_AB_PAIRS_SQL},
+m AS (SELECT pr.template_name, pr.version_a, pr.version_b,
+             unnest([{{'metric': 'latency', 'a': a.avg_latency_ms, 'b': b.avg_latency_ms, 'low': true}},
+                     {{'metric': 'cost', 'a': a.avg_cost, 'b': b.avg_cost, 'low': true}},
+                     {{'metric': 'error_rate', 'a': a.error_rate, 'b': b.error_rate, 'low': true}},
+                     {{'metric': 'feedback', 'a': a.avg_feedback, 'b': b.avg_feedback, 'low': false}}]) AS x
+      FROM pr JOIN arm a ON a.template_name = pr.template_name AND a.version = pr.version_a
+              JOIN arm b ON b.template_name = pr.template_name AND b.version = pr.version_b)
+SELECT template_name, x.metric AS metric, version_a::INTEGER AS version_a, version_b::INTEGER AS version_b,
+       x.a AS value_a, x.b AS value_b,
+       CASE WHEN x.a IS NULL OR x.b IS NULL THEN NULL
+            WHEN (x.low AND x.a <= x.b) OR (NOT x.low AND x.a >= x.b) THEN 'A' ELSE 'B' END AS winner
+FROM m"""
+
+AB_VERDICT_SQL = f"""WITH c AS ({AB_COMPARE_SQL}),
+v AS (SELECT template_name, version_a, version_b,
+             (count(*) FILTER (WHERE metric <> 'error_rate' AND winner = 'A'))::INTEGER AS wins_a,
+             (count(*) FILTER (WHERE metric <> 'error_rate' AND winner = 'B'))::INTEGER AS wins_b
+      FROM c GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN wins_a > wins_b THEN 'A' WHEN wins_b > wins_a THEN 'B' ELSE 'tie' END AS verdict FROM v"""
+
+AB_SCALED_SQL = f"""WITH {_AB_PAIRS_SQL},
+arms AS (SELECT template_name, 'A' AS arm, version_a AS version FROM pr
+         UNION ALL SELECT template_name, 'B' AS arm, version_b AS version FROM pr),
+j AS (SELECT arms.template_name, arms.arm, arms.version,
+             unnest([{{'measure': 'latency', 'value': arm.avg_latency_ms}},
+                     {{'measure': 'cost', 'value': arm.avg_cost * 1000000.0}},
+                     {{'measure': 'feedback', 'value': arm.avg_feedback * 10.0}},
+                     {{'measure': 'error_pct', 'value': arm.errors::DOUBLE / greatest(arm.request_count, 1)::DOUBLE * 100.0}}]) AS x
+      FROM arms JOIN arm ON arm.template_name = arms.template_name AND arm.version = arms.version)
+SELECT template_name, arm, version::INTEGER AS version, x.measure AS measure, x.value AS value FROM j"""
