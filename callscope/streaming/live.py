@@ -63,12 +63,14 @@ def live_request_metrics(
 def live_violation_counts(
     spark: SparkSession, base_dir: str, run: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the violation log into per-bucket, per-type counts; returns the current table."""
+    """Stream the violation log into per-bucket, per-type counts, late rows included; returns the current table."""
     d = run_dir(spark, "live_violation_counts", run)
     rows = read_stream(spark, base_dir, "guardrail_logs", max_files_per_trigger).select(
         "id", "timestamp", "violation_type"
     )
-    rows = rows.withWatermark("timestamp", LATENESS)
+    # The violation log carries no lateness bound, so no row may be dropped as late: bucket
+    # state is kept without a watermark. It grows with the number of 5-minute buckets
+    # and types (about 100,000 buckets a year), not with the number of rows.
     counts = rows.groupBy(F.window("timestamp", *_window(VIOLATION_BUCKET_MINUTES, 0)).alias("w"), "violation_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("violation_count")
     )
