@@ -60,14 +60,29 @@ def matching(df: DataFrame, **equals: object) -> DataFrame:
     return df
 
 
+ONCE_MARK = "callscope.one_row_per_key"
+
+
+def is_once(df: DataFrame, key: str = "id") -> bool:
+    """Whether ``df`` was marked as already holding one row per ``key``."""
+    return key in df.columns and bool(df.schema[key].metadata.get(ONCE_MARK))
+
+
 def once(df: DataFrame, key: str | list[str] = "id") -> DataFrame:
     """One row per key. Repeated rows of these logs are identical copies, so any copy will do.
 
     Select the needed columns first: the key shuffle then moves narrow rows, and
-    copies inside one input split collapse before the shuffle.
+    copies inside one input split collapse before the shuffle. The key column is
+    marked in its metadata, so a later ``once`` on a projection or filter of the
+    result costs nothing.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    if len(keys) == 1 and is_once(df, keys[0]):
+        return df
+    deduped = df.dropDuplicates(keys)
+    if len(keys) == 1:
+        deduped = deduped.withMetadata(keys[0], {ONCE_MARK: True})
+    return deduped
 
 
 def requests_window(
