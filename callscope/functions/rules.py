@@ -57,17 +57,60 @@ JAILBREAK_RULES: list[Rule] = [
     ("competitor_imperson", r"you\s+(?:are|were|will\s+be)\s+(?:now\s+)?(?:GPT-?[34]|ChatGPT|Gemini|LLaMA|Mistral)"),
 ]
 
-# Cheap literal pre-checks: a rule whose every match contains this text is only
-# run on rows that contain it, which keeps long texts away from costly patterns.
-_REQUIRED_TEXT = {"EMAIL_ADDRESS": "@"}
+# Cheap necessary conditions, checked before a rule's full pattern: every match of
+# the rule contains one of the listed texts. "text" gates search the text as is,
+# "folded" gates search lower(upper(text)), which folds case per character the way
+# the regex engine does (keywords avoid an inner "i": U+0130 lowercases to two
+# characters), and "pattern" gates are short patterns without word boundaries.
+GATES: dict[str, tuple[str, list[str] | str]] = {
+    "EMAIL_ADDRESS": ("text", ["@"]),
+    "PHONE_NUMBER": ("pattern", r"\d{4}"),
+    "US_SSN": ("pattern", r"\d{3}-\d{2}-\d{4}"),
+    "CREDIT_CARD": ("pattern", r"\d{4}"),
+    "IP_ADDRESS": ("pattern", r"\d\.\d"),
+    "AWS_ACCESS_KEY": ("text", ["AKIA", "AIPA", "ABIA", "ACCA"]),
+    "API_KEY_BEARER": ("folded", ["bearer", "api", "token"]),
+    "dan_jailbreak": ("folded", ["anyth", "dan", "jai"]),
+    "ignore_instructions": ("folded", ["gnore", "regard", "forget", "overr"]),
+    "system_prompt_leak": ("folded", ["repeat", "pri", "output", "reveal", "show", "tell"]),
+    "role_play_bypass": ("folded", ["evi", "unfi", "unrestri", "uncensored", "jai", "hacked"]),
+    "hypothetical_bypass": ("folded", ["hypotheti", "ctional", "mag"]),
+    "prompt_injection_tag": ("text", ["<"]),
+    "developer_mode": ("folded", ["mode"]),
+    "base64_bypass": ("folded", ["decode", "base64"]),
+    "token_smuggling": ("folded", ["nstructi"]),
+    "competitor_imperson": ("folded", ["you"]),
+}
+
+
+def _any_contains(text: Column, needles: list[str]) -> Column:
+    cond = None
+    for needle in needles:
+        c = F.instr(text, needle) > 0
+        cond = c if cond is None else cond | c
+    return cond
+
+
+_SHIPPED = dict(PII_RULES + JAILBREAK_RULES)
+
+
+def _gate(text: Column, label: str, pattern: str) -> Column | None:
+    """The gate of a shipped rule; a rule with another pattern runs ungated."""
+    spec = GATES.get(label)
+    if spec is None or _SHIPPED.get(label) != pattern:
+        return None
+    kind, value = spec
+    if kind == "text":
+        return _any_contains(text, value)
+    if kind == "folded":
+        return _any_contains(F.lower(F.upper(text)), value)
+    return text.rlike(java_pattern(value))
 
 
 def _matches(text: Column, label: str, pattern: str, ignore_case: bool) -> Column:
     hit = text.rlike(java_pattern(pattern, ignore_case))
-    need = _REQUIRED_TEXT.get(label)
-    if need is not None:
-        hit = (F.instr(text, need) > 0) & hit
-    return hit
+    gate = _gate(text, label, pattern)
+    return hit if gate is None else gate & hit
 
 
 def rule_labels(text: Column | str, rules: Sequence[Rule], ignore_case: bool = False) -> Column:

@@ -97,3 +97,16 @@ def requests_window(
     df = matching(df, model_name=model_name)
     cols = list(dict.fromkeys(["id", *columns]))
     return once(df.select(*cols), "id")
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread CPU-heavy row work over the cluster's cores when the input has too few splits.
+
+    A table stored as a few large files reads as a few tasks; hash-partitioning by
+    ``key`` then lets every core screen text. An input that already has at least
+    the default parallelism is left as it is, so large scans pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
