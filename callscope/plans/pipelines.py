@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,6 +114,18 @@ def dashboard_panels(
     return shared, panels
 
 
+def refresh_panels(panels: dict[str, DataFrame], concurrency: int = 8) -> dict[str, list]:
+    """Compute every panel, several Spark jobs at a time, and return each panel's rows.
+
+    Panels are aggregates whose size is bounded by the window length or by the
+    number of models and template versions, not by the number of requests, so
+    their rows are what a dashboard displays.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = {name: pool.submit(df.collect) for name, df in panels.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def dashboard_refresh(
     spark: SparkSession,
     base_dir: str,
@@ -128,8 +142,9 @@ def dashboard_refresh(
         hours,
         model_name,
     )
-    sizes = None
-    for name, df in panels.items():
-        size = df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("panel"), "rows")
-        sizes = size if sizes is None else sizes.unionByName(size)
-    return sizes
+    try:
+        results = refresh_panels(panels)
+    finally:
+        shared.unpersist()
+    sizes = [(name, len(rows)) for name, rows in results.items()]
+    return spark.createDataFrame(sizes, "panel string, rows bigint")
