@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 from callscope.operators.enrich import provider_of
 
 DEFAULT_MAX_TOKENS = 1024
-COMPLETION_SCHEMA = (
-    "call_id bigint, response string, prompt_tokens bigint, completion_tokens bigint, elapsed_ms double, error string"
-)
+REPLY_COLUMNS = "response string, prompt_tokens bigint, completion_tokens bigint, elapsed_ms double, error string"
 
 # A client takes (provider, model, prompt, system, max_tokens, trace_id) and returns
 # (text, prompt_tokens, completion_tokens).
@@ -83,7 +81,8 @@ def complete(
         (F.col("system") if "system" in cols else F.lit(None).cast("string")).alias("system"),
         (F.col("trace_id") if "trace_id" in cols else F.lit(None).cast("string")).alias("trace_id"),
     )
-    return staged.mapInPandas(_complete_partition(client_factory, max_tokens, concurrency), schema=COMPLETION_SCHEMA)
+    schema = f"call_id {calls.schema['id'].dataType.simpleString()}, {REPLY_COLUMNS}"
+    return staged.mapInPandas(_complete_partition(client_factory, max_tokens, concurrency), schema=schema)
 
 
 NO_REPLY_ERROR = "no reply recorded for this call"
