@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,8 +95,10 @@ def threshold_alerts(requests_once: DataFrame, overrides: DataFrame) -> DataFram
 def _cooldown_fold(cooldown_us: int):
     """Keep the rows that fire; rows arrive sorted by (alert_type, ts_us, request_id).
 
-    A row with ``_prior`` true is a breach that already fired earlier (carried state):
-    it sets the clock and is not emitted again.
+    Within a run of one alert type the next fire is the first breach at or after
+    the last fire plus the cooldown, found by binary search, so the work per batch
+    is one step per fired alert, not per breach. A row with ``_prior`` true is an
+    alert that fired in an earlier run: it sets the clock and is not emitted again.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,17 +106,27 @@ def _cooldown_fold(cooldown_us: int):
         for pdf in batches:
             if pdf.empty:
                 continue
-            keep = []
-            for alert_type, ts, prior in zip(pdf["alert_type"].tolist(), pdf["ts_us"].tolist(), pdf["_prior"].tolist()):
-                prev = last_fired.get(alert_type)
-                if prior:
-                    last_fired[alert_type] = ts if prev is None else max(prev, ts)
-                    keep.append(False)
-                    continue
-                fires = prev is None or ts - prev >= cooldown_us
-                if fires:
-                    last_fired[alert_type] = ts
-                keep.append(fires)
+            types = pdf["alert_type"].to_numpy(dtype=object)
+            stamps = pdf["ts_us"].to_numpy(dtype=np.int64)
+            prior = pdf["_prior"].to_numpy(dtype=bool)
+            keep = np.zeros(len(pdf), dtype=bool)
+            cuts = np.flatnonzero(types[1:] != types[:-1]) + 1
+            for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(pdf)]):
+                alert_type = types[lo]
+                last = last_fired.get(alert_type)
+                carried = prior[lo:hi]
+                if carried.any():
+                    newest = int(stamps[lo:hi][carried].max())
+                    last = newest if last is None else max(last, newest)
+                positions = np.flatnonzero(~carried) + lo
+                times = stamps[positions]
+                i = 0 if last is None else int(np.searchsorted(times, last + cooldown_us, side="left"))
+                while i < len(times):
+                    keep[positions[i]] = True
+                    last = int(times[i])
+                    i = int(np.searchsorted(times, last + cooldown_us, side="left"))
+                if last is not None:
+                    last_fired[alert_type] = last
             yield pdf[keep]
 
     return run
