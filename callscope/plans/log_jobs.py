@@ -91,6 +91,41 @@ def export_requests_full(
     return rows
 
 
+def export_requests_view(
+    spark: SparkSession,
+    base_dir: str,
+    as_of: AsOf = None,
+    hours: int = WHOLE_LOG_HOURS,
+    model_name: str | None = None,
+    errors_only: bool = False,
+    search: str | None = None,
+    n: int = 100,
+    out_path: str | None = None,
+) -> DataFrame:
+    """The recent-requests table as displayed (formatted, renamed); with ``out_path`` also one CSV."""
+    recent = views.recent_requests(_requests(spark, base_dir), as_of, hours, model_name, errors_only, search, n)
+    rows = views.requests_export_view(recent)
+    if out_path:
+        views.write_csv(rows, out_path)
+    return rows
+
+
+def export_violations(
+    spark: SparkSession,
+    base_dir: str,
+    as_of: AsOf = None,
+    hours: int = WHOLE_LOG_HOURS,
+    violation_type: str | None = None,
+    n: int = 50,
+    out_path: str | None = None,
+) -> DataFrame:
+    """The newest violation rows as displayed (formatted, renamed); with ``out_path`` also one CSV."""
+    rows = views.violations_export_view(read_table(spark, base_dir, "guardrail_logs"), as_of, hours, violation_type, n)
+    if out_path:
+        views.write_csv(rows, out_path)
+    return rows
+
+
 def write_request_spans(
     spark: SparkSession, base_dir: str, max_tokens: int = DEFAULT_MAX_TOKENS, out_path: str | None = None
 ) -> DataFrame:
