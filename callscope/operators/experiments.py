@@ -211,3 +211,25 @@ def ab_scaled(metrics: DataFrame, version_a: int | None = None, version_b: int |
         F.struct(F.lit("error_pct").alias("measure"), error_pct.alias("value")),
     )
     return vals.select("template_name", "arm", F.col("version").cast("int"), F.inline(measures))
+
+
+def cost_by_template(
+    requests: DataFrame, as_of: AsOf = None, hours: int = DEFAULT_HOURS, name: str | None = None
+) -> DataFrame:
+    """Per template version: requests, exact cost and token totals, and the version's share
+    (percent) of its template's spend, so a costly version stands out within its template."""
+    df = _versions(requests, ["estimated_cost", "total_tokens"], as_of, hours, name)
+    per = df.groupBy(*KEY).agg(
+        F.count(F.lit(1)).cast("bigint").alias("request_count"),
+        F.coalesce(exact_sum("estimated_cost"), F.lit(0).cast("decimal(38,12)")).alias("_cost"),
+        F.coalesce(F.sum("total_tokens"), F.lit(0)).cast("bigint").alias("total_tokens"),
+    )
+    # The window runs over one row per version of a template, not over the log.
+    template_cost = F.sum("_cost").over(Window.partitionBy("template_name"))
+    return per.select(
+        *KEY,
+        "request_count",
+        F.round("_cost", 8).cast("double").alias("total_cost"),
+        "total_tokens",
+        round_half_up(pct(F.col("_cost").cast("double"), template_cost.cast("double")), 2).alias("cost_share_pct"),
+    ).orderBy("template_name", "version")

@@ -118,6 +118,12 @@ def version_delta(
     return experiments.version_delta(experiments.version_metrics(_requests(spark, base_dir), as_of, hours, name))
 
 
+def cost_by_template(
+    spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS, name: str | None = None
+) -> DataFrame:
+    return experiments.cost_by_template(_requests(spark, base_dir), as_of, hours, name)
+
+
 def ab_compare(
     spark: SparkSession,
     base_dir: str,
@@ -258,3 +264,12 @@ j AS (SELECT arms.template_name, arms.arm, arms.version,
                      {{'measure': 'error_pct', 'value': arm.errors::DOUBLE / greatest(arm.request_count, 1)::DOUBLE * 100.0}}]) AS x
       FROM arms JOIN arm ON arm.template_name = arms.template_name AND arm.version = arms.version)
 SELECT template_name, arm, version::INTEGER AS version, x.measure AS measure, x.value AS value FROM j"""
+
+COST_BY_TEMPLATE_SQL = f"""WITH {_VERSIONS_SQL},
+p AS (SELECT template_name, version, count(*)::BIGINT AS request_count,
+             coalesce(sum(CAST(estimated_cost AS DECIMAL(38,12))), 0) AS cost,
+             coalesce(sum(total_tokens), 0)::BIGINT AS total_tokens
+      FROM t GROUP BY 1, 2)
+SELECT template_name, version, request_count, round(cost, 8)::DOUBLE AS total_cost, total_tokens,
+       {round_sql("cost::DOUBLE * 100.0 / nullif(sum(cost) OVER (PARTITION BY template_name), 0)::DOUBLE", 2)} AS cost_share_pct
+FROM p ORDER BY 1, 2"""
