@@ -49,7 +49,11 @@ def within(df: DataFrame, as_of: AsOf = None, hours: int | None = DEFAULT_HOURS,
         return df
     check_hours(hours)
     start = as_of_column(df, as_of, ts_col) - F.make_dt_interval(hours=F.lit(hours))
-    return df.where(F.col(ts_col) >= start)
+    cond = F.col(ts_col) >= start
+    if "event_date" in df.columns:
+        # A table landed by event date: the same bound on the partition column prunes folders.
+        cond = cond & (F.col("event_date") >= F.to_date(start))
+    return df.where(cond)
 
 
 def matching(df: DataFrame, **equals: object) -> DataFrame:

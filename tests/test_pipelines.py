@@ -152,3 +152,19 @@ def test_streamed_percentiles_are_input_values_near_the_rank(spark, sf001):
     for r in got:
         values = sorted(per[(r["bucket_start"], r["model_name"])])
         assert r["n"] == len(values) and r["p95_latency_ms"] in values
+
+
+def test_landed_table_skips_deduplication_and_prunes_dates(spark, sf001, scratch_dir):
+    import datetime as dt
+
+    from callscope.sources.ingest import read_landed_requests
+
+    table = os.path.join(scratch_dir, "landed")
+    log_jobs.ingest_requests(spark, sf001, table)
+    landed = read_landed_requests(spark, table)
+    raw = read_table(spark, sf001, "llm_requests")
+    as_of = dt.datetime(2026, 2, 20)
+    assert rows(metrics.model_breakdown(landed, as_of, 48)) == rows(metrics.model_breakdown(raw, as_of, 48))
+    plan = metrics.model_breakdown(landed, as_of, 48)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert "hashpartitioning(id" not in plan
