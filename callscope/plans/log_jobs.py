@@ -130,7 +130,8 @@ def write_request_spans(
     spark: SparkSession, base_dir: str, max_tokens: int = DEFAULT_MAX_TOKENS, out_path: str | None = None
 ) -> DataFrame:
     """One span per request; with ``out_path`` the span table is also written as Parquet."""
-    spans = request_spans(once(_requests(spark, base_dir), "id"), max_tokens)
+    # Span columns are computed on every copy and copies dropped afterwards: lengths, not texts, move.
+    spans = once(request_spans(_requests(spark, base_dir), max_tokens), "request_id")
     if out_path:
         spans.write.mode("overwrite").parquet(out_path)
     return spans
