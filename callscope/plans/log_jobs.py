@@ -188,7 +188,7 @@ anomaly_summary = _series_job(anomalies.anomaly_summary)
 top_anomalies = _series_job(anomalies.top_anomalies)
 
 
-# Reference SQL (DuckDB) for the jobs above with their default parameters.
+# Check SQL (DuckDB) stating the results of the jobs above with their default parameters.
 
 
 VIOLATIONS_WINDOW_SQL = """v AS (SELECT * FROM guardrail_logs

@@ -162,7 +162,7 @@ def ab_scaled(
     return experiments.ab_scaled(metrics, version_a, version_b)
 
 
-# Reference SQL (DuckDB) for the jobs above with their default parameters.
+# Check SQL (DuckDB) stating the results of the jobs above with their default parameters.
 
 
 VALIDATE_TEMPLATES_SQL = """WITH c AS (SELECT seq, list_filter([

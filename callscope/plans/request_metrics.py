@@ -93,7 +93,7 @@ def priced_models(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.priced_models(read_table(spark, base_dir, "model_prices"))
 
 
-# Reference SQL (DuckDB) for the jobs above, over the tables registered as views
+# Check SQL (DuckDB) stating the results of the jobs above, over the tables registered as views
 # under their own names, with the jobs' default parameters (the thirty days up to
 # the newest request). Used by the tests to check the Spark plans.
 

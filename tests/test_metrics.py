@@ -1,4 +1,4 @@
-"""Request metrics on small rows built here: the reference's worked values, empty input,
+"""Request metrics on small rows built here: hand-worked values, empty input,
 exact percentiles against sorted lists, and independence from partitioning."""
 
 from __future__ import annotations
