@@ -233,3 +233,26 @@ def cost_by_template(
         "total_tokens",
         round_half_up(pct(F.col("_cost").cast("double"), template_cost.cast("double")), 2).alias("cost_share_pct"),
     ).orderBy("template_name", "version")
+
+
+def template_traffic(
+    requests: DataFrame, registry: DataFrame, as_of: AsOf = None, hours: int = DEFAULT_HOURS
+) -> DataFrame:
+    """Per template version seen in the log: calls, last use, and the version's registry status
+    ('active', 'inactive' or 'unregistered'), so traffic to retired versions stands out."""
+    df = _versions(requests, ["timestamp"], as_of, hours, None)
+    per = df.groupBy(*KEY).agg(
+        F.count(F.lit(1)).cast("bigint").alias("request_count"), F.max("timestamp").alias("last_used")
+    )
+    status = registry.select(
+        F.col("name").alias("_rname"), F.col("version").alias("_rversion"), F.col("is_active").alias("_active")
+    )
+    joined = per.join(
+        status, (F.col("template_name") == F.col("_rname")) & (F.col("version") == F.col("_rversion")), "left"
+    )
+    label = (
+        F.when(F.col("_rname").isNull(), F.lit("unregistered"))
+        .when(F.col("_active"), F.lit("active"))
+        .otherwise(F.lit("inactive"))
+    )
+    return joined.select(*KEY, "request_count", "last_used", label.alias("status")).orderBy("template_name", "version")

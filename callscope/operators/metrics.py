@@ -316,3 +316,22 @@ def models_seen(requests: DataFrame) -> DataFrame:
 
 def priced_models(prices: DataFrame) -> DataFrame:
     return prices.select("model_name", "input_price", "output_price").orderBy("model_name")
+
+
+def error_breakdown(requests: DataFrame, as_of: AsOf = None, hours: int = DEFAULT_HOURS) -> DataFrame:
+    """Per model and error message: failed calls, their share of the model's calls, first and last seen."""
+    df = requests_window(requests, ["timestamp", "model_name", "is_error", "error"], as_of, hours)
+    per = df.groupBy("model_name", "error").agg(
+        F.count_if(F.col("is_error")).cast("bigint").alias("error_count"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(F.when(F.col("is_error"), F.col("timestamp"))).alias("first_seen"),
+        F.max(F.when(F.col("is_error"), F.col("timestamp"))).alias("last_seen"),
+    )
+    # The window runs over one row per (model, message), not over the log.
+    model_rows = F.sum("_rows").over(Window.partitionBy("model_name"))
+    return (
+        per.withColumn("share_pct", pct(F.col("error_count"), model_rows))
+        .where(F.col("error_count") > 0)
+        .select("model_name", "error", "error_count", "share_pct", "first_seen", "last_seen")
+        .orderBy(F.col("error_count").desc(), "model_name", "error")
+    )

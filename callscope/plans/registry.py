@@ -124,6 +124,10 @@ def cost_by_template(
     return experiments.cost_by_template(_requests(spark, base_dir), as_of, hours, name)
 
 
+def template_traffic(spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS) -> DataFrame:
+    return experiments.template_traffic(_requests(spark, base_dir), _registry(spark, base_dir), as_of, hours)
+
+
 def ab_compare(
     spark: SparkSession,
     base_dir: str,
@@ -273,3 +277,9 @@ p AS (SELECT template_name, version, count(*)::BIGINT AS request_count,
 SELECT template_name, version, request_count, round(cost, 8)::DOUBLE AS total_cost, total_tokens,
        {round_sql("cost::DOUBLE * 100.0 / nullif(sum(cost) OVER (PARTITION BY template_name), 0)::DOUBLE", 2)} AS cost_share_pct
 FROM p ORDER BY 1, 2"""
+
+TEMPLATE_TRAFFIC_SQL = f"""WITH {_VERSIONS_SQL},
+p AS (SELECT template_name, version, count(*)::BIGINT AS request_count, max("timestamp") AS last_used FROM t GROUP BY 1, 2)
+SELECT p.template_name, p.version, p.request_count, p.last_used,
+       CASE WHEN r.name IS NULL THEN 'unregistered' WHEN r.is_active THEN 'active' ELSE 'inactive' END AS status
+FROM p LEFT JOIN prompt_templates r ON r.name = p.template_name AND r.version = p.version ORDER BY 1, 2"""

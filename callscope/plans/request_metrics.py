@@ -85,6 +85,10 @@ def latency_impact(spark: SparkSession, base_dir: str, as_of: AsOf = None, hours
     return metrics.latency_impact(_requests(spark, base_dir), read_table(spark, base_dir, "guardrail_logs"), as_of, hours)
 
 
+def error_breakdown(spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS) -> DataFrame:
+    return metrics.error_breakdown(_requests(spark, base_dir), as_of, hours)
+
+
 def models_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.models_seen(_requests(spark, base_dir))
 
@@ -240,3 +244,11 @@ SELECT g.minute, g.guard_latency_ms, m.model_latency_ms FROM g JOIN m USING (min
 MODELS_SEEN_SQL = "SELECT DISTINCT model_name FROM llm_requests WHERE model_name IS NOT NULL ORDER BY 1"
 
 PRICED_MODELS_SQL = "SELECT model_name, input_price, output_price FROM model_prices ORDER BY model_name"
+
+ERROR_BREAKDOWN_SQL = f"""WITH {REQUESTS_WINDOW_SQL},
+p AS (SELECT model_name, error, (count(*) FILTER (WHERE is_error))::BIGINT AS error_count, count(*) AS n,
+             min("timestamp") FILTER (WHERE is_error) AS first_seen, max("timestamp") FILTER (WHERE is_error) AS last_seen
+      FROM w GROUP BY model_name, error)
+SELECT model_name, error, error_count, error_count * 100.0 / sum(n) OVER (PARTITION BY model_name) AS share_pct,
+       first_seen, last_seen
+FROM p QUALIFY error_count > 0 ORDER BY error_count DESC, model_name, error"""
