@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callscope.functions.timefns import utc_date
+
 MAX_HOURS = 720
 DEFAULT_HOURS = 24
 AsOf = dt.datetime | str | Column | None
@@ -52,7 +54,7 @@ def within(df: DataFrame, as_of: AsOf = None, hours: int | None = DEFAULT_HOURS,
     cond = F.col(ts_col) >= start
     if "event_date" in df.columns:
         # A table landed by event date: the same bound on the partition column prunes folders.
-        cond = cond & (F.col("event_date") >= F.to_date(start))
+        cond = cond & (F.col("event_date") >= utc_date(start))
     return df.where(cond)
 
 
