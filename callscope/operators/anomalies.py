@@ -33,7 +33,12 @@ def bucket_anomalies(
     requests: DataFrame, as_of: AsOf = None, hours: int = DEFAULT_HOURS, model_name: str | None = None
 ) -> DataFrame:
     """Minutes whose mean ok latency is more than 2.5 sample deviations from the mean of all minutes."""
-    minutes = latency_series(requests, as_of, hours, model_name).select("minute", "avg_latency_ms")
+    return minute_anomalies(latency_series(requests, as_of, hours, model_name))
+
+
+def minute_anomalies(latency_minutes: DataFrame) -> DataFrame:
+    """Outlying minutes of an already computed per-minute latency series."""
+    minutes = latency_minutes.select("minute", "avg_latency_ms")
     stats = minutes.agg(F.avg("avg_latency_ms").alias("m"), F.stddev_samp("avg_latency_ms").alias("s"))
     joined = _with_one(minutes).join(F.broadcast(_with_one(stats)), "_one")
     z = _z(F.col("avg_latency_ms"), F.col("m"), F.col("s"))

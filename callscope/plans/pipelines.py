@@ -66,28 +66,31 @@ def dashboard_panels(
     as_of: AsOf = None,
     hours: int = WHOLE_LOG_HOURS,
     model_name: str | None = None,
-) -> tuple[DataFrame, dict[str, DataFrame]]:
+) -> tuple[list[DataFrame], dict[str, DataFrame]]:
     """Every dashboard panel over one shared window.
 
-    The window (time bound, model filter, one row per id, needed columns only) is
-    persisted once; every panel reads it instead of the log. Returns the shared
-    window and the panels by name. Unpersist the window when the refresh is done.
+    The window (time bound, model filter, one row per id, needed columns only) and
+    the results several panels build on (key figures, the per-minute latency
+    series, per-version metrics and their A/B comparison) are persisted; panels
+    read them instead of the log. Returns the persisted frames, in the order to
+    materialise them, and the panels by name. Unpersist the frames when done.
     """
     needed = [
         "id", "timestamp", "model_name", "provider", "latency_ms", "is_error", "estimated_cost", "total_tokens",
         "prompt_tokens", "completion_tokens", "feedback_score", "prompt_template_name", "prompt_template_version",
     ]
-    shared = once(matching(within(requests.select(*needed), as_of, hours), model_name=model_name), "id")
-    shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
+    level = StorageLevel.MEMORY_AND_DISK
+    shared = once(matching(within(requests.select(*needed), as_of, hours), model_name=model_name), "id").persist(level)
     # The window is already bounded and deduplicated, so panels read all of it.
     w = dict(as_of=None, hours=None)
-    kpi = metrics.kpis(shared, **w)
-    version = experiments.version_metrics(shared, **w)
-    compared = experiments.ab_compare(version)
+    kpi = metrics.kpis(shared, **w).persist(level)
+    latency = series.latency_series(shared, **w).persist(level)
+    version = experiments.version_metrics(shared, **w).persist(level)
+    compared = experiments.ab_compare(version).persist(level)
     panels = {
         "kpis": kpi,
         "health": metrics.health_flags(kpi, overrides, model_name),
-        "latency_series": series.latency_series(shared, **w),
+        "latency_series": latency,
         "cost_series": series.cost_series(shared, **w),
         "cumulative_cost": series.cumulative_cost(shared, **w),
         "cost_forecast": series.cost_forecast(shared, **w),
@@ -97,7 +100,7 @@ def dashboard_panels(
         "latency_histogram": metrics.latency_histogram(shared, **w),
         "model_share": metrics.model_share(shared, **w),
         "provider_share": metrics.provider_share(shared, **w),
-        "bucket_anomalies": anomalies.bucket_anomalies(shared, **w),
+        "bucket_anomalies": anomalies.minute_anomalies(latency),
         "anomaly_summary": anomalies.anomaly_summary(shared, **w),
         "top_anomalies": anomalies.top_anomalies(shared, **w),
         "version_metrics": version,
@@ -111,17 +114,24 @@ def dashboard_panels(
         "violation_series": violations.violation_series(violation_log, as_of, hours),
         "latency_impact": metrics.latency_impact(shared, violation_log, as_of, hours),
     }
-    return shared, panels
+    return [shared, kpi, latency, version, compared], panels
 
 
-def refresh_panels(panels: dict[str, DataFrame], concurrency: int = 8) -> dict[str, list]:
+def refresh_panels(
+    panels: dict[str, DataFrame], persisted: list[DataFrame] = (), concurrency: int = 8
+) -> dict[str, list]:
     """Compute every panel, several Spark jobs at a time, and return each panel's rows.
 
+    The persisted frames are materialised first (the shared window, then the results
+    built on it), so concurrent panels read them instead of computing them twice.
     Panels are aggregates whose size is bounded by the window length or by the
     number of models and template versions, not by the number of requests, so
     their rows are what a dashboard displays.
     """
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        if persisted:
+            persisted[0].count()
+            list(pool.map(lambda df: df.count(), persisted[1:]))
         futures = {name: pool.submit(df.collect) for name, df in panels.items()}
         return {name: future.result() for name, future in futures.items()}
 
@@ -134,7 +144,7 @@ def dashboard_refresh(
     model_name: str | None = None,
 ) -> DataFrame:
     """One refresh of every panel; returns (panel, rows) for each panel of the refresh."""
-    shared, panels = dashboard_panels(
+    persisted, panels = dashboard_panels(
         read_table(spark, base_dir, "llm_requests"),
         read_table(spark, base_dir, "guardrail_logs"),
         read_table(spark, base_dir, "threshold_overrides"),
@@ -143,8 +153,9 @@ def dashboard_refresh(
         model_name,
     )
     try:
-        results = refresh_panels(panels)
+        results = refresh_panels(panels, persisted)
     finally:
-        shared.unpersist()
+        for df in persisted:
+            df.unpersist()
     sizes = [(name, len(rows)) for name, rows in results.items()]
     return spark.createDataFrame(sizes, "panel string, rows bigint")
