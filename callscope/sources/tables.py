@@ -52,3 +52,37 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
             for f in schema.fields
         ]
     )
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    partitions: int,
+    properties: dict[str, str] | None = None,
+    table: str | None = None,
+    id_bounds: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Read a log table from a relational database in ``partitions`` parallel id ranges.
+
+    ``name`` selects the declared schema; ``table`` is the database table (default
+    ``name``). Without ``id_bounds`` the smallest and largest id are read first (one
+    row). The result is projected onto the declared schema, so older databases
+    without the newer columns read them as NULL.
+    """
+    props = dict(properties or {})
+    source = table or name
+    if id_bounds is None:
+        row = spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {source}) bounds", properties=props).first()
+        id_bounds = (int(row["lo"] or 0), int(row["hi"] or 0))
+    lo, hi = id_bounds
+    df = spark.read.jdbc(
+        url,
+        source,
+        column="id",
+        lowerBound=lo,
+        upperBound=hi + 1,
+        numPartitions=max(1, partitions),
+        properties=props,
+    )
+    return conform(df, TABLES[name])
