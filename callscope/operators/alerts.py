@@ -14,9 +14,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callscope.operators.cooldown import fired_chain
 from callscope.operators.enrich import provider_of, with_thresholds
 
 DEFAULT_COOLDOWN_SECONDS = 300
@@ -132,16 +134,12 @@ def _cooldown_fold(cooldown_us: int):
     return run
 
 
-def alert_cooldown(
-    alerts: DataFrame,
-    cooldown_seconds: int = DEFAULT_COOLDOWN_SECONDS,
-    last_fired: DataFrame | None = None,
-) -> DataFrame:
-    """Breaches that fire: per alert type in (timestamp, request_id) order, at least ``cooldown_seconds``
-    after the last fired one. Returns the alert columns of the fired rows plus ``fired_at``.
+# Alert types with more breaches than this are not folded by one task but resolved
+# by the parallel chain search in :mod:`callscope.operators.cooldown`.
+HOT_TYPE_BREACHES = 20_000_000
 
-    ``last_fired`` (alert_type, last_fired_us) carries the clock of earlier runs.
-    """
+
+def _fold(alerts: DataFrame, cooldown_seconds: int, last_fired: DataFrame | None) -> DataFrame:
     staged = alerts.withColumn("ts_us", F.unix_micros("timestamp")).drop("timestamp").withColumn("_prior", F.lit(False))
     if last_fired is not None:
         carried = last_fired.select(
@@ -159,6 +157,39 @@ def alert_cooldown(
     )
 
 
+def _chain(alerts: DataFrame, cooldown_seconds: int) -> DataFrame:
+    nodes = alerts.select("alert_type", F.col("request_id").alias("node"), F.unix_micros("timestamp").alias("ts_us"))
+    fired = fired_chain(nodes, int(cooldown_seconds) * 1_000_000).withColumnRenamed("node", "request_id")
+    return alerts.join(fired, ["alert_type", "request_id"], "left_semi").withColumn("fired_at", F.col("timestamp"))
+
+
+def alert_cooldown(
+    alerts: DataFrame,
+    cooldown_seconds: int = DEFAULT_COOLDOWN_SECONDS,
+    last_fired: DataFrame | None = None,
+    hot_type_breaches: int | None = HOT_TYPE_BREACHES,
+) -> DataFrame:
+    """Breaches that fire: per alert type in (timestamp, request_id) order, at least ``cooldown_seconds``
+    after the last fired one. Returns the alert columns of the fired rows plus ``fired_at``.
+
+    ``last_fired`` (alert_type, last_fired_us) carries the clock of earlier runs. Types with
+    more than ``hot_type_breaches`` breaches are resolved in parallel instead of by one task
+    (one small count per type decides; None always folds).
+    """
+    if last_fired is not None or hot_type_breaches is None:
+        return _fold(alerts, cooldown_seconds, last_fired)
+    alerts = alerts.persist(StorageLevel.MEMORY_AND_DISK)
+    hot = [
+        r["alert_type"]
+        for r in alerts.groupBy("alert_type").count().where(F.col("count") > hot_type_breaches).collect()
+    ]
+    if not hot:
+        return _fold(alerts, cooldown_seconds, None)
+    is_hot = F.col("alert_type").isin(hot)
+    cold = _fold(alerts.where(~is_hot), cooldown_seconds, None)
+    return cold.unionByName(_chain(alerts.where(is_hot), cooldown_seconds).select(*cold.columns))
+
+
 def _detail_map() -> Column:
     lat = F.col("metric") == "latency"
     value = F.when(lat, F.concat(F.format_number("value", 0), F.lit(" ms"))).otherwise(

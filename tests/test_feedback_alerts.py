@@ -143,3 +143,31 @@ def test_outbox_rows_per_channel(spark):
     assert [r["channel"] for r in alert_outbox(fired).collect()] == ["log"]
     with pytest.raises(ValueError):
         alert_outbox(fired, ["email"])
+
+
+def test_parallel_chain_equals_the_fold(spark, sf001):
+    import random
+
+    from callscope.operators.alerts import _chain, _fold
+    from callscope.operators.window import once
+
+    req = once(read_table(spark, sf001, "llm_requests"), "id")
+    alerts = threshold_alerts(req, read_table(spark, sf001, "threshold_overrides"))
+    # Made up for the test: dense breaches of two types, with equal timestamps and long gaps.
+    rng = random.Random(3)
+    stamps = sorted(rng.choice([0, 1, 2, 5, 299, 300, 301, 600, 3600, 7200]) * 1.0 + rng.random() * 50 for _ in range(400))
+    dense = spark.createDataFrame(
+        [(i, T0 + dt.timedelta(seconds=round(s)), "m" if i % 3 else "n", 9000.0, 0.0) for i, s in enumerate(stamps)],
+        "id bigint, timestamp timestamp, model_name string, latency_ms double, estimated_cost double",
+    )
+    dense_alerts = threshold_alerts(dense, spark.createDataFrame([], THRESHOLD_OVERRIDES))
+    for frame in (alerts, dense_alerts):
+        for cooldown in (60, 300, 3600):
+            chain = {(r["alert_type"], r["request_id"]) for r in _chain(frame, cooldown).collect()}
+            fold = {(r["alert_type"], r["request_id"]) for r in _fold(frame, cooldown, None).collect()}
+            assert chain == fold and chain, cooldown
+
+
+def test_hot_types_take_the_parallel_path(spark):
+    fired = alert_cooldown(breaches(spark, [0, 200, 300, 500, 599, 600]), 300, hot_type_breaches=2).collect()
+    assert sorted((r["fired_at"] - T0).total_seconds() for r in fired) == [0, 300, 600]
