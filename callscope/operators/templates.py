@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.text import col_of, is_empty_or_null
+from callscope.operators.window import running_number
 
 NAME_RULE = r"^[a-z0-9_\-]{1,100}\z"
 MAX_DESCRIPTION = 500
@@ -52,10 +53,11 @@ def register_templates(registry: DataFrame, submissions: DataFrame) -> tuple[Dat
     top = registry.groupBy("name").agg(F.max("version").alias("_top"))
     max_id = registry.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id")).withColumn("_one", F.lit(1))
     min_seq = submissions.agg(F.min("seq").alias("_min_seq")).withColumn("_one", F.lit(1))
-    # Submissions of one name are numbered in seq order; the window sorts within a name.
-    nth = F.row_number().over(Window.partitionBy("name").orderBy("seq"))
+    # Submissions of one name are numbered in seq order, in seq buckets, not one task per name.
+    nth = F.col("position")
     accepted = (
-        valid.join(top, "name", "left")
+        running_number(valid, ["name"], "seq")
+        .join(top, "name", "left")
         .withColumn("_one", F.lit(1))
         .join(F.broadcast(max_id), "_one")
         .join(F.broadcast(min_seq), "_one")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.timefns import utc_date
@@ -116,3 +116,23 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key)
+
+
+def running_number(df: DataFrame, keys: list[str], order_col: str, bucket_width: int = 1_000_000) -> DataFrame:
+    """Add ``position``: each row's 1-based place within its key in ``order_col`` order.
+
+    Rows are numbered inside (key, order bucket) and shifted by the row counts of the
+    key's earlier buckets, so a key holding most rows is still numbered by many tasks.
+    ``order_col`` is an integer column whose values are unique within a key.
+    """
+    staged = df.withColumn("_nb", F.floor(F.col(order_col) / F.lit(bucket_width)))
+    counts = staged.groupBy(*keys, "_nb").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(*keys).orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_nb", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(*keys, "_nb").orderBy(order_col)
+    numbered = staged.withColumn("_r", F.row_number().over(inside))
+    return (
+        numbered.join(offsets, [*keys, "_nb"])
+        .withColumn("position", (F.col("_r") + F.col("_off")).cast("bigint"))
+        .drop("_nb", "_r", "_off")
+    )

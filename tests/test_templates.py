@@ -150,3 +150,19 @@ def test_import_skips_existing_pairs(spark):
     )
     new = import_templates(reg, seed).collect()
     assert [(r["name"], r["version"], r["id"]) for r in new] == [("t", 2, 2)]
+
+
+def test_running_number_matches_sorted_positions_with_a_hot_key(spark):
+    import random
+
+    from callscope.operators.window import running_number
+
+    rng = random.Random(5)
+    rows = [("hot" if rng.random() < 0.7 else f"k{rng.randint(0, 5)}", s) for s in rng.sample(range(10_000_000), 3000)]
+    df = spark.createDataFrame(rows, "k string, s bigint")
+    got = {(r["k"], r["s"]): r["position"] for r in running_number(df, ["k"], "s", bucket_width=100_000).collect()}
+    want = {}
+    for key in {k for k, _ in rows}:
+        for i, s in enumerate(sorted(s for k, s in rows if k == key)):
+            want[(key, s)] = i + 1
+    assert got == want
