@@ -45,6 +45,7 @@ def provider_of(model_name: Column | str) -> Column:
 
 
 def with_provider(df: DataFrame, model_col: str = "model_name", out_col: str = "provider") -> DataFrame:
+    """Add the provider derived from the model name."""
     return df.withColumn(out_col, provider_of(model_col))
 
 

@@ -274,6 +274,7 @@ def _share(df: DataFrame, key: Column, key_name: str, count_name: str, pct_name:
 
 
 def model_share(requests: DataFrame, as_of: AsOf = None, hours: int = DEFAULT_HOURS) -> DataFrame:
+    """Request count and percent of all requests per model as stored."""
     df = requests_window(requests, ["model_name"], as_of, hours)
     return _share(df, F.col("model_name"), "model_name", "request_count", "share_pct")
 
@@ -311,10 +312,12 @@ def latency_impact(
 
 
 def models_seen(requests: DataFrame) -> DataFrame:
+    """Distinct non-NULL model names of the whole log, sorted."""
     return requests.select("model_name").where(F.col("model_name").isNotNull()).distinct().orderBy("model_name")
 
 
 def priced_models(prices: DataFrame) -> DataFrame:
+    """Price rows sorted by model name."""
     return prices.select("model_name", "input_price", "output_price").orderBy("model_name")
 
 

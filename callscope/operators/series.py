@@ -63,6 +63,7 @@ def cost_series(
 def token_series(
     requests: DataFrame, as_of: AsOf = None, hours: int = DEFAULT_HOURS, model_name: str | None = None
 ) -> DataFrame:
+    """Zero-filled per-minute prompt and completion token sums."""
     df = _minutes(requests, ["prompt_tokens", "completion_tokens"], as_of, hours, model_name)
     per_minute = df.groupBy("minute").agg(
         F.sum("prompt_tokens").alias("prompt_tokens"), F.sum("completion_tokens").alias("completion_tokens")
@@ -76,6 +77,7 @@ def token_series(
 def request_rate(
     requests: DataFrame, as_of: AsOf = None, hours: int = DEFAULT_HOURS, model_name: str | None = None
 ) -> DataFrame:
+    """Zero-filled per-minute request counts."""
     df = _minutes(requests, [], as_of, hours, model_name)
     per_minute = df.groupBy("minute").agg(F.count(F.lit(1)).alias("request_count"))
     dense = dense_minutes(per_minute, {"request_count": F.lit(0)})

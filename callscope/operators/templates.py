@@ -36,6 +36,7 @@ def template_reasons(name: str = "name", content: str = "content", description:
 
 
 def validate_templates(submissions: DataFrame) -> DataFrame:
+    """Reasons per submission, and whether it is valid."""
     df = submissions.select("seq", template_reasons().alias("reasons"))
     return df.select("seq", (F.size("reasons") == 0).alias("valid"), "reasons")
 
@@ -123,6 +124,7 @@ def deactivate_templates(registry: DataFrame, keys: DataFrame) -> tuple[DataFram
 
 
 def list_templates(registry: DataFrame, name: str | None = None, active_only: bool = True) -> DataFrame:
+    """Registry rows, optionally of one name and only active ones, by name and version."""
     df = registry
     if name is not None:
         df = df.where(F.col("name") == F.lit(name))
@@ -132,6 +134,7 @@ def list_templates(registry: DataFrame, name: str | None = None, active_only: bo
 
 
 def template_names(registry: DataFrame) -> DataFrame:
+    """Distinct names with an active version, sorted."""
     return registry.where(F.col("is_active")).select("name").distinct().orderBy("name")
 
 

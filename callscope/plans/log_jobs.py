@@ -22,6 +22,7 @@ def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def request_view(
     spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS, model_name: str | None = None
 ) -> DataFrame:
+    """Requests of the window with 120/200-character previews and the default provider for NULL."""
     return views.request_view(_requests(spark, base_dir), as_of, hours, model_name)
 
 
@@ -33,6 +34,7 @@ def search_prompts(
     hours: int = WHOLE_LOG_HOURS,
     model_name: str | None = None,
 ) -> DataFrame:
+    """Requests whose prompt preview matches a case-insensitive, Unicode-aware regular expression."""
     return views.search_prompts(_requests(spark, base_dir), pattern, as_of, hours, model_name)
 
 
@@ -46,6 +48,7 @@ def recent_requests(
     search: str | None = None,
     n: int = 10,
 ) -> DataFrame:
+    """The newest requests of the window, after the errors-only and search filters, ranked."""
     return views.recent_requests(_requests(spark, base_dir), as_of, hours, model_name, errors_only, search, n)
 
 
@@ -58,6 +61,7 @@ def request_page(
     offset: int = 0,
     limit: int = 50,
 ) -> DataFrame:
+    """A page of stored request rows, newest first."""
     return views.request_page(_requests(spark, base_dir), as_of, hours, model_name, offset, limit)
 
 
@@ -71,6 +75,7 @@ def violation_page(
     offset: int = 0,
     limit: int = 100,
 ) -> DataFrame:
+    """A page of the violation log, newest first, with optional type and stage filters."""
     return views.violation_page(
         read_table(spark, base_dir, "guardrail_logs"), as_of, hours, violation_type, stage, offset, limit
     )
@@ -152,6 +157,9 @@ def ingest_requests(
 def ingest_violations(
     spark: SparkSession, base_dir: str, table_path: str | None = None, quarantine_path: str | None = None
 ) -> DataFrame:
+    """The landed violation table with its metadata parsed field by field; with paths it is written by event
+    date, plus the quarantine.
+    """
     landed, bad = ingest.landed_violations(read_table(spark, base_dir, "guardrail_logs"))
     if table_path:
         ingest.write_partitioned(landed, table_path)

@@ -24,10 +24,12 @@ def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reasons each incoming call would be rejected; valid calls have none."""
     return _validate_calls(read_table(spark, base_dir, "call_inputs"))
 
 
 def validate_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reasons each template submission would be rejected; valid submissions have none."""
     return templates.validate_templates(read_table(spark, base_dir, "template_submissions"))
 
 
@@ -74,14 +76,17 @@ def deactivate_templates(
 def list_templates(
     spark: SparkSession, base_dir: str, name: str | None = None, active_only: bool = True
 ) -> DataFrame:
+    """Registry rows ordered by name and version: active versions, or the full history of one name."""
     return templates.list_templates(_registry(spark, base_dir), name, active_only)
 
 
 def template_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names with at least one active version, sorted."""
     return templates.template_names(_registry(spark, base_dir))
 
 
 def resolve_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The template version each call uses (pinned active, else highest active), or not_found."""
     resolved = templates.resolve_templates(read_table(spark, base_dir, "call_inputs"), _registry(spark, base_dir))
     return resolved.select(
         "id",
@@ -95,6 +100,7 @@ def resolve_templates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def render_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each resolved call's template filled from its variables, with a status and the missing names."""
     resolved = templates.resolve_templates(read_table(spark, base_dir, "call_inputs"), _registry(spark, base_dir))
     rendered = templates.render_templates(resolved)
     return rendered.select("id", F.col("render_status").alias("status"), "rendered", "missing")
@@ -103,28 +109,33 @@ def render_templates(spark: SparkSession, base_dir: str) -> DataFrame:
 def version_comparison(
     spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS, name: str | None = None
 ) -> DataFrame:
+    """Per template version: volume, latency with nearest-rank p95, cost, tokens, feedback and errors, rounded."""
     return experiments.version_comparison(_requests(spark, base_dir), as_of, hours, name)
 
 
 def version_metrics(
     spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS, name: str | None = None
 ) -> DataFrame:
+    """Per template version: successful mean latency, cost with NULL as zero, feedback, errors and tokens."""
     return experiments.version_metrics(_requests(spark, base_dir), as_of, hours, name)
 
 
 def version_delta(
     spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS, name: str | None = None
 ) -> DataFrame:
+    """Per template, its highest minus its lowest version in mean latency, cost and feedback."""
     return experiments.version_delta(experiments.version_metrics(_requests(spark, base_dir), as_of, hours, name))
 
 
 def cost_by_template(
     spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS, name: str | None = None
 ) -> DataFrame:
+    """Per template version: calls, exact cost and token totals, and the share of the template's spend."""
     return experiments.cost_by_template(_requests(spark, base_dir), as_of, hours, name)
 
 
 def template_traffic(spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS) -> DataFrame:
+    """Per template version in the log: calls, last use and registry status."""
     return experiments.template_traffic(_requests(spark, base_dir), _registry(spark, base_dir), as_of, hours)
 
 
@@ -137,6 +148,7 @@ def ab_compare(
     version_a: int | None = None,
     version_b: int | None = None,
 ) -> DataFrame:
+    """For two versions of each template, the winner on latency, cost, error rate and feedback."""
     metrics = experiments.version_metrics(_requests(spark, base_dir), as_of, hours, name)
     return experiments.ab_compare(metrics, version_a, version_b)
 
@@ -150,6 +162,7 @@ def ab_verdict(
     version_a: int | None = None,
     version_b: int | None = None,
 ) -> DataFrame:
+    """Per template, the version that wins more of latency, cost and feedback, or a tie."""
     return experiments.ab_verdict(ab_compare(spark, base_dir, as_of, hours, name, version_a, version_b))
 
 
@@ -162,6 +175,7 @@ def ab_scaled(
     version_a: int | None = None,
     version_b: int | None = None,
 ) -> DataFrame:
+    """Both A/B arms' latency, cost, feedback and error percent on one chart scale."""
     metrics = experiments.version_metrics(_requests(spark, base_dir), as_of, hours, name)
     return experiments.ab_scaled(metrics, version_a, version_b)
 

@@ -24,18 +24,23 @@ def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def metrics_summary(
     spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS, model_name: str | None = None
 ) -> DataFrame:
+    """One-row summary of the window: volume, mean latency, nearest-rank p50/p95, cost, tokens and errors,
+    rounded for an API.
+    """
     return metrics.summary(_requests(spark, base_dir), as_of, hours, model_name)
 
 
 def kpis(
     spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS, model_name: str | None = None
 ) -> DataFrame:
+    """Dashboard key figures of the window, unrounded, with interpolated p50/p95/p99 of successful latency."""
     return metrics.kpis(_requests(spark, base_dir), as_of, hours, model_name)
 
 
 def health_flags(
     spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS, model_name: str | None = None
 ) -> DataFrame:
+    """High mean latency, high total cost and high error rate of the window against the applicable limits."""
     row = metrics.kpis(_requests(spark, base_dir), as_of, hours, model_name)
     return metrics.health_flags(row, read_table(spark, base_dir, "threshold_overrides"), model_name)
 
@@ -48,52 +53,63 @@ def timeseries(
     bucket_minutes: int = 5,
     model_name: str | None = None,
 ) -> DataFrame:
+    """Request metrics per fixed-width bucket (aligned to 2000-01-01 UTC), buckets with requests only."""
     return metrics.timeseries(_requests(spark, base_dir), as_of, hours, bucket_minutes, model_name)
 
 
 def model_breakdown(spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS) -> DataFrame:
+    """Per model as stored: volume, successful mean latency, cost, tokens and errors, busiest first."""
     return metrics.model_breakdown(_requests(spark, base_dir), as_of, hours)
 
 
 def nearest_rank_percentiles(
     spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS
 ) -> DataFrame:
+    """Exact nearest-rank p50/p95/p99 of successful latency per model."""
     return metrics.nearest_rank_by_model(_requests(spark, base_dir), as_of, hours)
 
 
 def approx_latency_percentiles(
     spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS, accuracy: int = 10_000
 ) -> DataFrame:
+    """Sketch p50/p95/p99 of successful latency per model, with exact counts, for very large logs."""
     return metrics.approx_by_model(_requests(spark, base_dir), as_of, hours, accuracy)
 
 
 def latency_histogram(
     spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS, model_name: str | None = None
 ) -> DataFrame:
+    """Forty equal-width bins of successful latency with the mean and p95 on every row."""
     return metrics.latency_histogram(_requests(spark, base_dir), as_of, hours, model_name)
 
 
 def model_share(spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS) -> DataFrame:
+    """Request count and share of all requests per model."""
     return metrics.model_share(_requests(spark, base_dir), as_of, hours)
 
 
 def provider_share(spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS) -> DataFrame:
+    """Request count and share of all requests per stored provider (NULL counted as the default)."""
     return metrics.provider_share(_requests(spark, base_dir), as_of, hours)
 
 
 def latency_impact(spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS) -> DataFrame:
+    """Per minute with both: mean screening latency beside mean successful model latency."""
     return metrics.latency_impact(_requests(spark, base_dir), read_table(spark, base_dir, "guardrail_logs"), as_of, hours)
 
 
 def error_breakdown(spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS) -> DataFrame:
+    """Per model and error message: failed calls, their share of the model's calls, first and last seen."""
     return metrics.error_breakdown(_requests(spark, base_dir), as_of, hours)
 
 
 def models_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct model name in the log, sorted."""
     return metrics.models_seen(_requests(spark, base_dir))
 
 
 def priced_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price list, sorted by model name."""
     return metrics.priced_models(read_table(spark, base_dir, "model_prices"))
 
 

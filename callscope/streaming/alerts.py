@@ -144,6 +144,7 @@ def flush_alerts(
 
 
 def read_outbox(spark: SparkSession, d: str) -> DataFrame:
+    """The outbox of a stream_alerts run folder, with its flushed tail."""
     parts = []
     for sub in ("outbox", "outbox_tail"):
         try:

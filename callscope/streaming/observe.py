@@ -43,4 +43,5 @@ def stream_observe_calls(
 
 
 def read_output(spark: SparkSession, d: str, name: str) -> DataFrame:
+    """One output table (requests, violations or rejects) of a streamed observe run."""
     return spark.read.parquet(f"{d}/{name}").drop("batch_id")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session, set under the warehouse folder when missing."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
