@@ -160,7 +160,9 @@ def observe(
     alert_input = requests.select(
         "id", "timestamp", "model_name", F.col("_elapsed_ms").alias("latency_ms"), "estimated_cost"
     )
-    alerts = alert_cooldown(threshold_alerts(alert_input, overrides), cooldown_seconds)
+    # Folded per alert type without the size check, so building the plan runs no job; the
+    # volume is bounded by the calls being observed. Log-wide alert jobs check type sizes.
+    alerts = alert_cooldown(threshold_alerts(alert_input, overrides), cooldown_seconds, hot_type_breaches=None)
 
     reject_rows = rejects[0]
     for r in rejects[1:]:
