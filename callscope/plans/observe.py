@@ -12,6 +12,8 @@ rows with reasons, never exceptions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +47,15 @@ def observe(
     overrides: DataFrame | None = None,
     policy: ScreeningPolicy = DEFAULT_POLICY,
     cooldown_seconds: int = DEFAULT_COOLDOWN_SECONDS,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Run the write path; returns ``requests``, ``violations``, ``rejects`` and ``alerts`` DataFrames."""
+    """Run the write path; returns ``requests``, ``violations``, ``rejects`` and ``alerts`` DataFrames.
+
+    ``materialize`` (for example a checkpoint) is applied to the screened prompts and
+    the screened replies, the two costly steps every output shares, so writing all
+    four outputs screens each text once.
+    """
+    keep = materialize or (lambda df: df)
     checked = calls.withColumn("_reasons", call_reasons())
     rejects = [_rejects(checked.where(F.size("_reasons") > 0), "validate", F.col("_reasons"))]
     valid = checked.where(F.size("_reasons") == 0).drop("_reasons")
@@ -89,8 +98,8 @@ def observe(
     )
     prompts = templated.unionByName(untemplated)
 
-    screened = scan_input(prompts, "prompt", policy).withColumn("stage", F.lit("input")).withColumnRenamed(
-        "id", "call_id"
+    screened = keep(
+        scan_input(prompts, "prompt", policy).withColumn("stage", F.lit("input")).withColumnRenamed("id", "call_id")
     )
     input_violations = violation_rows(screened)
     rejects.append(
@@ -125,7 +134,7 @@ def observe(
         F.when(has_reply, F.col("_ct")).otherwise(F.lit(0)).cast("bigint").alias("completion_tokens"),
     ).withColumn("_scan_text", F.when(F.col("_response") != F.lit(""), F.col("_response")))
 
-    replied = scan_output(answered, "_scan_text", policy).withColumn("stage", F.lit("output"))
+    replied = keep(scan_output(answered, "_scan_text", policy).withColumn("stage", F.lit("output")))
     output_violations = violation_rows(
         replied.where(F.col("_scan_text").isNotNull()).withColumnRenamed("id", "call_id")
     )

@@ -32,10 +32,10 @@ def observe_calls(
         read_table(spark, base_dir, "model_prices"),
         read_table(spark, base_dir, "threshold_overrides"),
         policy=policy,
+        # Writing four outputs: the screened texts are checkpointed once and shared.
+        materialize=checkpointed if out_dir else None,
     )
     if out_dir:
-        # Screening and joins run once; the four writes read the checkpoint.
-        result = {name: checkpointed(df) for name, df in result.items()}
         write_observation(result, out_dir)
     return result["requests"]
 

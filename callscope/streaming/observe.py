@@ -9,6 +9,7 @@ the union of the batches equals the batch job over all calls.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.operators.guardrails import DEFAULT_POLICY, ScreeningPolicy
@@ -34,9 +35,21 @@ def stream_observe_calls(
     calls = read_stream(spark, base_dir, "call_inputs", max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        result = observe(batch, registry, replies, prices, policy=policy)
-        for name in OUTPUTS:
-            write_batch(result[name], f"{d}/{name}", batch_id)
+        kept: list[DataFrame] = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            # Screened texts are kept for the three writes of this batch; a lost block is
+            # recomputed from the batch, which the stream can replay.
+            kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+            return kept[-1]
+
+        result = observe(batch, registry, replies, prices, policy=policy, materialize=keep)
+        try:
+            for name in OUTPUTS:
+                write_batch(result[name], f"{d}/{name}", batch_id)
+        finally:
+            for df in kept:
+                df.unpersist()
 
     run_available(calls.writeStream.foreachBatch(process), f"{d}/checkpoint")
     return read_output(spark, d, "requests")
