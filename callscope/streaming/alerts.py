@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,26 +80,31 @@ def _fold_and_write(
     everything: bool = False,
 ) -> None:
     candidates = breaches if pending is None else breaches.unionByName(pending)
-    candidates = candidates.dropDuplicates(PENDING_KEYS)
+    # Kept for this batch's writes; a lost block is recomputed from the replayable batch.
+    candidates = candidates.dropDuplicates(PENDING_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
     if everything or clock_us is None:
         final, held = candidates, candidates.limit(0)
     else:
         mark = F.unix_micros("timestamp") < F.lit(clock_us - LATENESS_US)
         final, held = candidates.where(mark), candidates.where(~mark)
-    fired = alert_cooldown(final, cooldown_seconds, last_fired=last)
-    outbox = alert_outbox(fired, channels)
-    spark = breaches.sparkSession
-    if everything:
-        outbox.write.mode("overwrite").parquet(f"{d}/outbox_tail")
-        return
-    write_batch(outbox, f"{d}/outbox", batch_id)
-    new_last = fired.select("alert_type", F.unix_micros("fired_at").alias("last_fired_us"))
-    if last is not None:
-        new_last = new_last.unionByName(last)
-    new_last = new_last.groupBy("alert_type").agg(F.max("last_fired_us").alias("last_fired_us"))
-    write_batch(new_last, f"{d}/state/fired", batch_id)
-    write_batch(held, f"{d}/state/pending", batch_id)
-    write_batch(spark.createDataFrame([(clock_us,)], "clock_us bigint"), f"{d}/state/clock", batch_id)
+    fired = alert_cooldown(final, cooldown_seconds, last_fired=last).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        outbox = alert_outbox(fired, channels)
+        spark = breaches.sparkSession
+        if everything:
+            outbox.write.mode("overwrite").parquet(f"{d}/outbox_tail")
+            return
+        write_batch(outbox, f"{d}/outbox", batch_id)
+        new_last = fired.select("alert_type", F.unix_micros("fired_at").alias("last_fired_us"))
+        if last is not None:
+            new_last = new_last.unionByName(last)
+        new_last = new_last.groupBy("alert_type").agg(F.max("last_fired_us").alias("last_fired_us"))
+        write_batch(new_last, f"{d}/state/fired", batch_id)
+        write_batch(held, f"{d}/state/pending", batch_id)
+        write_batch(spark.createDataFrame([(clock_us,)], "clock_us bigint"), f"{d}/state/clock", batch_id)
+    finally:
+        fired.unpersist()
+        candidates.unpersist()
 
 
 def stream_alerts(
