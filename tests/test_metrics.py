@@ -186,3 +186,19 @@ def test_model_breakdown_keeps_names_as_stored(spark):
     ]
     got = [(r["model_name"], r["request_count"]) for r in metrics.model_breakdown(requests_df(spark, rows), AS_OF, 24).collect()]
     assert got == [("gpt-5 ", 2), ("GPT-5", 1)]
+
+
+def test_value_buckets_are_monotone_on_extreme_values(spark):
+    from pyspark.sql import functions as F
+
+    from callscope.operators.percentiles import value_bucket
+
+    values = [
+        float("-inf"), -1.7976931348623157e308, -1e300, -5.0, -1e-320, -0.0, 0.0, 5e-324, 1e-320,
+        2.2250738585072014e-308, 1.0, 1.5, 2.0, 3.0, 1e300, 1.7976931348623157e308, float("inf"), float("nan"),
+    ]
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v double")
+    buckets = [r["b"] for r in df.select("i", value_bucket(F.col("v")).alias("b")).orderBy("i").collect()]
+    assert all(a <= b for a, b in zip(buckets, buckets[1:]))
+    got = nearest_rank_percentiles(df.withColumn("g", F.lit(1)), ["g"], "v", [1, 50]).first()
+    assert got["p1"] == float("-inf") and got["p50"] == 1e-320
