@@ -38,3 +38,9 @@ def mean_of(c: Column | str, scale: int = 6) -> Column:
     c = col_of(c)
     total = F.sum(c.cast(f"decimal(38,{scale})")).cast("double")
     return F.try_divide(total, F.count(c).cast("double"))
+
+
+def fixed(c: Column | str, places: int) -> Column:
+    """A number as text with exactly ``places`` decimals and no grouping, rounded half-even on
+    the binary value (the way Python's ``f"{x:.6f}"`` rounds)."""
+    return F.regexp_replace(F.format_number(col_of(c), places), ",", "")

@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callscope.functions.numbers import fixed
 from callscope.operators.cooldown import fired_chain
 from callscope.operators.enrich import provider_of, with_thresholds
 
@@ -48,9 +49,9 @@ def _latency_message(value: Column, limit: Column) -> Column:
 def _cost_message(value: Column, limit: Column) -> Column:
     return F.concat(
         F.lit("Request cost $"),
-        F.format_string("%.6f", value),
+        fixed(value, 6),
         F.lit(" — threshold is $"),
-        F.format_string("%.2f", limit),
+        fixed(limit, 2),
     )
 
 
@@ -193,10 +194,10 @@ def alert_cooldown(
 def _detail_map() -> Column:
     lat = F.col("metric") == "latency"
     value = F.when(lat, F.concat(F.format_number("value", 0), F.lit(" ms"))).otherwise(
-        F.concat(F.lit("$"), F.format_string("%.6f", F.col("value")))
+        F.concat(F.lit("$"), fixed("value", 6))
     )
     threshold = F.when(lat, F.concat(F.format_number("threshold", 0), F.lit(" ms"))).otherwise(
-        F.concat(F.lit("$"), F.format_string("%.2f", F.col("threshold")))
+        F.concat(F.lit("$"), fixed("threshold", 2))
     )
     label = F.when(lat, F.lit("Latency")).otherwise(F.lit("Cost"))
     return F.map_from_arrays(

@@ -171,3 +171,15 @@ def test_parallel_chain_equals_the_fold(spark, sf001):
 def test_hot_types_take_the_parallel_path(spark):
     fired = alert_cooldown(breaches(spark, [0, 200, 300, 500, 599, 600]), 300, hot_type_breaches=2).collect()
     assert sorted((r["fired_at"] - T0).total_seconds() for r in fired) == [0, 300, 600]
+
+
+def test_message_numbers_round_like_python_formatting(spark):
+    # 0.0012345 is stored just below the tie, so six places give ...234, as Python prints it.
+    df = spark.createDataFrame(
+        [(1, T0, "m", 1.0, 0.0012345), (2, T0, "m", 5000.5, 0.0)],
+        "id bigint, timestamp timestamp, model_name string, latency_ms double, estimated_cost double",
+    )
+    over = spark.createDataFrame([("m", 5000.0, 0.001)], THRESHOLD_OVERRIDES)
+    got = {(r["request_id"], r["metric"]): r["message"] for r in threshold_alerts(df, over).collect()}
+    assert got[(1, "cost")] == f"Request cost ${0.0012345:.6f} — threshold is ${0.001:.2f}"
+    assert got[(2, "latency")] == f"Request took {5000.5:,.0f}ms — threshold is {5000.0:,.0f}ms"
