@@ -44,3 +44,14 @@ def fixed(c: Column | str, places: int) -> Column:
     """A number as text with exactly ``places`` decimals and no grouping, rounded half-even on
     the binary value (the way Python's ``f"{x:.6f}"`` rounds)."""
     return F.regexp_replace(F.format_number(col_of(c), places), ",", "")
+
+
+def squared_deviation_sum(value: Column, mean: Column, scale: int = 10) -> Column:
+    """Exact sum of (value - mean)^2 over non-NULL values, each square taken in double."""
+    d = value - mean
+    return F.sum((d * d).cast(f"decimal(38,{scale})"))
+
+
+def sample_sd(sum_squares: Column, n: Column) -> Column:
+    """Sample standard deviation from an exact sum of squared deviations; NULL below two values."""
+    return F.when(n > 1, F.sqrt(sum_squares.cast("double") / (n - 1).cast("double")))

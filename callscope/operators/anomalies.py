@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callscope.functions.numbers import mean_of
+from callscope.functions.numbers import mean_of, sample_sd, squared_deviation_sum
 from callscope.operators.series import latency_series
 from callscope.operators.window import DEFAULT_HOURS, AsOf, requests_window
 
@@ -17,6 +17,8 @@ Z_LIMIT = 2.5
 SEVERE_Z = 3.5
 MIN_OK_ROWS = 5
 TOP_N = 20
+# Decimal places kept when summing per-minute means exactly.
+MEAN_SCALE = 10
 
 
 def _z(value: Column, mean: Column, sd: Column) -> Column:
@@ -39,9 +41,13 @@ def bucket_anomalies(
 def minute_anomalies(latency_minutes: DataFrame) -> DataFrame:
     """Outlying minutes of an already computed per-minute latency series."""
     minutes = latency_minutes.select("minute", "avg_latency_ms")
-    stats = minutes.agg(F.avg("avg_latency_ms").alias("m"), F.stddev_samp("avg_latency_ms").alias("s"))
-    joined = _with_one(minutes).join(F.broadcast(_with_one(stats)), "_one")
-    z = _z(F.col("avg_latency_ms"), F.col("m"), F.col("s"))
+    v = F.col("avg_latency_ms")
+    means = minutes.agg(mean_of(v, MEAN_SCALE).alias("m"), F.count(v).alias("k"))
+    with_mean = _with_one(minutes).join(F.broadcast(_with_one(means)), "_one")
+    spread_ = with_mean.groupBy("_one", "m", "k").agg(squared_deviation_sum(v, F.col("m")).alias("_ss"))
+    stats = spread_.select("_one", "m", sample_sd(F.col("_ss"), F.col("k")).alias("s"))
+    joined = _with_one(minutes).join(F.broadcast(stats), "_one")
+    z = _z(v, F.col("m"), F.col("s"))
     return (
         joined.select("minute", "avg_latency_ms", z.alias("z"))
         .where(F.abs(F.col("z")) > Z_LIMIT)
@@ -57,15 +63,29 @@ def scored_requests(
         requests, ["timestamp", "model_name", "latency_ms", "estimated_cost", "is_error"], as_of, hours, model_name
     )
     ok_lat = F.when(~F.col("is_error"), F.col("latency_ms"))
-    stats = df.agg(
+    cost = F.col("estimated_cost")
+    means = df.agg(
         F.count_if(~F.col("is_error")).alias("_ok_rows"),
         mean_of(ok_lat).alias("_lm"),
-        F.stddev_samp(ok_lat).alias("_ls"),
-        mean_of("estimated_cost", 10).alias("_cm"),
-        F.stddev_samp("estimated_cost").alias("_cs"),
+        F.count(ok_lat).alias("_ln"),
+        mean_of(cost, 10).alias("_cm"),
+        F.count(cost).alias("_cn"),
     ).where(F.col("_ok_rows") >= MIN_OK_ROWS)
-    # ``stats`` is one row, so the broadcast is bounded.
-    joined = _with_one(df).join(F.broadcast(_with_one(stats)), "_one")
+    # Two passes over the window: exact means first, then exact sums of squared deviations,
+    # so the deviations do not depend on how partitions are combined. Both are one row.
+    keyed = _with_one(df).join(F.broadcast(_with_one(means)), "_one")
+    spreads = keyed.groupBy("_one", "_lm", "_ln", "_cm", "_cn").agg(
+        squared_deviation_sum(ok_lat, F.col("_lm")).alias("_lss"),
+        squared_deviation_sum(cost, F.col("_cm"), 18).alias("_css"),
+    )
+    stats = spreads.select(
+        "_one",
+        "_lm",
+        sample_sd(F.col("_lss"), F.col("_ln")).alias("_ls"),
+        "_cm",
+        sample_sd(F.col("_css"), F.col("_cn")).alias("_cs"),
+    )
+    joined = _with_one(df).join(F.broadcast(stats), "_one")
     return joined.select(
         "id",
         "timestamp",

@@ -110,14 +110,29 @@ def cost_forecast(
 ) -> DataFrame:
     """Least-squares line through the cumulative cost, extended h = max(6, n // 4) minutes."""
     cum = _cumulative(requests, as_of, hours, model_name).select(
-        "minute", F.col("cumulative_cost").cast("double").alias("y"), F.col("x").cast("double").alias("x")
+        "minute", F.col("cumulative_cost").cast("decimal(24,12)").alias("y"), "x"
+    )
+    # Centred fit from exact sums: with x' = 2x - (n - 1), sum x' = 0 and sum x'^2 = (n^3 - n) / 3,
+    # so b = 2 sum(x' y) / sum(x'^2) and a = mean(y) - b (n - 1) / 2, whatever the row order.
+    ends = cum.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("_sy"), F.max("minute").alias("last")).where(
+        F.col("n") >= 4
+    )
+    # Narrow decimal operands keep the product exact (35 digits, 12 places).
+    centred = (F.lit(2) * F.col("x") - (F.col("n") - 1)).cast("decimal(10,0)")
+    sums = (
+        cum.withColumn("_one", F.lit(1))
+        .join(F.broadcast(ends.withColumn("_one", F.lit(1))), "_one")
+        .groupBy("n", "_sy", "last")
+        .agg(F.sum(centred * F.col("y")).alias("_sxy"))
+    )
+    n = F.col("n").cast("double")
+    b = F.lit(2.0) * F.col("_sxy").cast("double") / ((n * n * n - n) / F.lit(3.0))
+    fit = sums.select(
+        "n",
+        "last",
+        b.alias("b"),
+        (F.col("_sy").cast("double") / n - b * ((n - F.lit(1.0)) / F.lit(2.0))).alias("a"),
     )
-    fit = cum.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_slope("y", "x").alias("b"),
-        F.regr_intercept("y", "x").alias("a"),
-        F.max("minute").alias("last"),
-    ).where(F.col("n") >= 4)
     steps = fit.select(
         "a",
         "b",

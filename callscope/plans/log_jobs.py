@@ -279,22 +279,38 @@ SELECT minute, cost::DOUBLE AS cost,
 FROM d ORDER BY 1"""
 
 COST_FORECAST_SQL = f"""WITH {REQUESTS_WINDOW_SQL}, {_PER_MINUTE_SQL},
-c AS (SELECT minute, (sum(cost) OVER (ORDER BY minute ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE AS y,
-             (row_number() OVER (ORDER BY minute) - 1)::DOUBLE AS x FROM d),
-f AS (SELECT count(*) AS n, regr_slope(y, x) AS b, regr_intercept(y, x) AS a, max(minute) AS last FROM c HAVING count(*) >= 4)
-SELECT s.step::INTEGER AS step, f.last + s.step * INTERVAL 1 MINUTE AS minute, f.a + f.b * (f.n - 1 + s.step) AS forecast_cost
-FROM f, LATERAL (SELECT unnest(range(0, greatest(6, f.n // 4) + 1)) AS step) s ORDER BY 1"""
+c AS (SELECT minute, CAST(sum(cost) OVER (ORDER BY minute ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(24,12)) AS y,
+             row_number() OVER (ORDER BY minute) - 1 AS x FROM d),
+fe AS (SELECT count(*) AS n, sum(y) AS sy, max(minute) AS last FROM c HAVING count(*) >= 4),
+fs AS (SELECT fe.n, fe.sy, fe.last, sum(CAST(2 * c.x - (fe.n - 1) AS DECIMAL(10,0)) * c.y) AS sxy FROM c, fe GROUP BY 1, 2, 3),
+ff AS (SELECT n, last, 2.0 * CAST(sxy AS DOUBLE) / ((CAST(n AS DOUBLE) * CAST(n AS DOUBLE) * CAST(n AS DOUBLE) - CAST(n AS DOUBLE)) / 3.0) AS b,
+             sy FROM fs),
+fg AS (SELECT n, last, b, CAST(sy AS DOUBLE) / CAST(n AS DOUBLE) - b * ((CAST(n AS DOUBLE) - 1.0) / 2.0) AS a FROM ff)
+SELECT t.step::INTEGER AS step, fg.last + t.step * INTERVAL 1 MINUTE AS minute, fg.a + fg.b * CAST(fg.n - 1 + t.step AS DOUBLE) AS forecast_cost
+FROM fg, LATERAL (SELECT unnest(range(0, greatest(6, fg.n // 4) + 1)) AS step) t ORDER BY 1"""
 
 BUCKET_ANOMALIES_SQL = f"""WITH {REQUESTS_WINDOW_SQL},
 l AS (SELECT {minute_sql()} AS minute, {mean_sql('latency_ms')} AS v FROM w {OK_LATENCY_SQL} GROUP BY 1),
-s AS (SELECT avg(v) AS m, stddev_samp(v) AS sd FROM l),
-z AS (SELECT minute, v AS avg_latency_ms, (v - m) / CASE WHEN sd = 0 THEN 1.0 ELSE sd END AS z FROM l, s)
+m AS (SELECT {mean_sql('v', 10)} AS m, count(v) AS k FROM l),
+s AS (SELECT m.m, CASE WHEN m.k > 1 THEN sqrt(CAST(sum(CAST(CAST((l.v - m.m) * (l.v - m.m) AS VARCHAR) AS DECIMAL(38,10))) AS DOUBLE)
+                                       / CAST(m.k - 1 AS DOUBLE)) END AS sd
+      FROM l, m GROUP BY m.m, m.k),
+z AS (SELECT minute, v AS avg_latency_ms, (v - s.m) / CASE WHEN sd = 0 THEN 1.0 ELSE sd END AS z FROM l, s)
 SELECT * FROM z WHERE abs(z) > 2.5 ORDER BY minute"""
 
-_SCORED_SQL = f"""s AS (SELECT count(*) FILTER (WHERE NOT is_error) AS ok_rows,
-              {mean_sql('CASE WHEN NOT is_error THEN latency_ms END')} AS lm,
-              stddev_samp(latency_ms) FILTER (WHERE NOT is_error) AS ls,
-              {mean_sql('estimated_cost', 10)} AS cm, stddev_samp(estimated_cost) AS cs FROM w),
+def _deviation_sql(expr: str, mean: str, scale: int) -> str:
+    return f"sum(CAST(CAST(({expr} - {mean}) * ({expr} - {mean}) AS VARCHAR) AS DECIMAL(38,{scale})))"
+
+
+_OK_LAT = "CASE WHEN NOT is_error THEN latency_ms END"
+
+_SCORED_SQL = f"""m AS (SELECT count(*) FILTER (WHERE NOT is_error) AS ok_rows,
+              {mean_sql(_OK_LAT)} AS lm, count({_OK_LAT}) AS ln,
+              {mean_sql('estimated_cost', 10)} AS cm, count(estimated_cost) AS cn FROM w),
+s AS (SELECT m.ok_rows, m.lm, m.cm,
+             CASE WHEN m.ln > 1 THEN sqrt(CAST({_deviation_sql(_OK_LAT, 'm.lm', 10)} AS DOUBLE) / CAST(m.ln - 1 AS DOUBLE)) END AS ls,
+             CASE WHEN m.cn > 1 THEN sqrt(CAST({_deviation_sql('estimated_cost', 'm.cm', 18)} AS DOUBLE) / CAST(m.cn - 1 AS DOUBLE)) END AS cs
+      FROM w, m GROUP BY m.ok_rows, m.lm, m.ln, m.cm, m.cn),
 z AS (SELECT w.*, CASE WHEN NOT is_error THEN (latency_ms - lm) / CASE WHEN ls = 0 THEN 1.0 ELSE ls END END AS lz,
              (estimated_cost - cm) / CASE WHEN cs = 0 THEN 1.0 ELSE cs END AS cz
       FROM w, s WHERE s.ok_rows >= 5),

@@ -202,3 +202,13 @@ def test_value_buckets_are_monotone_on_extreme_values(spark):
     assert all(a <= b for a, b in zip(buckets, buckets[1:]))
     got = nearest_rank_percentiles(df.withColumn("g", F.lit(1)), ["g"], "v", [1, 50]).first()
     assert got["p1"] == float("-inf") and got["p50"] == 1e-320
+
+
+def test_deviations_and_forecast_do_not_depend_on_partitioning(spark, sf001):
+    from callscope.sources.tables import read_table
+
+    req = read_table(spark, sf001, "llm_requests")
+    for fn in (anomalies.request_anomalies, anomalies.bucket_anomalies, series.cost_forecast):
+        a = sorted(tuple(r) for r in fn(req, None, 720).collect())
+        b = sorted(tuple(r) for r in fn(req.repartition(7, "model_name"), None, 720).collect())
+        assert a == b, fn.__name__
