@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.numbers import mean_of, sample_sd, squared_deviation_sum
-from callscope.operators.series import latency_series
+from callscope.operators.series import latency_means
 from callscope.operators.window import DEFAULT_HOURS, AsOf, requests_window
 
 Z_LIMIT = 2.5
@@ -35,7 +35,7 @@ def bucket_anomalies(
     requests: DataFrame, as_of: AsOf = None, hours: int = DEFAULT_HOURS, model_name: str | None = None
 ) -> DataFrame:
     """Minutes whose mean ok latency is more than 2.5 sample deviations from the mean of all minutes."""
-    return minute_anomalies(latency_series(requests, as_of, hours, model_name))
+    return minute_anomalies(latency_means(requests, as_of, hours, model_name))
 
 
 def minute_anomalies(latency_minutes: DataFrame) -> DataFrame:

@@ -23,12 +23,24 @@ def _minutes(requests: DataFrame, columns: list[str], as_of: AsOf, hours: int, m
     return df.withColumn("minute", minute_of())
 
 
+def _ok_minutes(requests: DataFrame, as_of: AsOf, hours: int, model_name: str | None) -> DataFrame:
+    df = _minutes(requests, ["latency_ms", "is_error"], as_of, hours, model_name)
+    return df.select("minute", ok_latency().alias("v")).where(F.col("v").isNotNull())
+
+
+def latency_means(
+    requests: DataFrame, as_of: AsOf = None, hours: int = DEFAULT_HOURS, model_name: str | None = None
+) -> DataFrame:
+    """Per minute with ok latencies: the mean only (what minute anomalies need)."""
+    ok = _ok_minutes(requests, as_of, hours, model_name)
+    return ok.groupBy("minute").agg(mean_of("v").alias("avg_latency_ms"))
+
+
 def latency_series(
     requests: DataFrame, as_of: AsOf = None, hours: int = DEFAULT_HOURS, model_name: str | None = None
 ) -> DataFrame:
     """Per minute with ok latencies: mean and interpolated p95, ascending."""
-    df = _minutes(requests, ["latency_ms", "is_error"], as_of, hours, model_name)
-    ok = df.select("minute", ok_latency().alias("v")).where(F.col("v").isNotNull())
+    ok = _ok_minutes(requests, as_of, hours, model_name)
     means = ok.groupBy("minute").agg(mean_of("v").alias("avg_latency_ms"))
     p95 = interpolated_percentiles(ok, ["minute"], "v", [0.95], ["p95_latency_ms"])
     return means.join(p95.select("minute", "p95_latency_ms"), "minute").orderBy("minute")
