@@ -87,8 +87,13 @@ def kpis(
     as_of: AsOf = None,
     hours: int = DEFAULT_HOURS,
     model_name: str | None = None,
+    percentiles: bool = True,
 ) -> DataFrame:
-    """Dashboard key figures, unrounded; percentiles interpolated over successful latencies."""
+    """Dashboard key figures, unrounded; percentiles interpolated over successful latencies.
+
+    With ``percentiles`` False the three percentile columns are NULL and cost nothing,
+    for callers such as the health flags that do not read them.
+    """
     df = requests_window(
         requests,
         ["latency_ms", "is_error", "estimated_cost", "total_tokens", "feedback_score"],
@@ -105,10 +110,13 @@ def kpis(
         mean_of("total_tokens").alias("avg_tokens"),
         mean_of("feedback_score").alias("avg_feedback"),
     )
-    pcts = interpolated_percentiles(
-        df.select(ok_latency().alias("v")), [], "v", [0.5, 0.95, 0.99], ["p50", "p95", "p99"]
-    )
-    joined = one_row_key(base).join(one_row_key(pcts), "_one", "left")
+    if percentiles:
+        pcts = interpolated_percentiles(
+            df.select(ok_latency().alias("v")), [], "v", [0.5, 0.95, 0.99], ["p50", "p95", "p99"]
+        )
+        joined = one_row_key(base).join(one_row_key(pcts), "_one", "left")
+    else:
+        joined = base.select("*", *[F.lit(None).cast("double").alias(p) for p in ("p50", "p95", "p99")])
 
     def pick(name: str) -> Column:
         return F.when(F.col("_ok") == 0, F.lit(0.0)).otherwise(F.col(name)).alias(f"{name}_latency_ms")

@@ -41,7 +41,7 @@ def health_flags(
     spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS, model_name: str | None = None
 ) -> DataFrame:
     """High mean latency, high total cost and high error rate of the window against the applicable limits."""
-    row = metrics.kpis(_requests(spark, base_dir), as_of, hours, model_name)
+    row = metrics.kpis(_requests(spark, base_dir), as_of, hours, model_name, percentiles=False)
     return metrics.health_flags(row, read_table(spark, base_dir, "threshold_overrides"), model_name)
 
 
