@@ -168,3 +168,20 @@ def test_landed_table_skips_deduplication_and_prunes_dates(spark, sf001, scratch
     plan = metrics.model_breakdown(landed, as_of, 48)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert "hashpartitioning(id" not in plan
+
+
+def test_old_files_without_newer_columns_read_as_null(spark, sf0001, scratch_dir):
+    from callscope.sources.ingest import landed_requests
+
+    folder = os.path.join(scratch_dir, "tables", "llm_requests.parquet")
+    raw = read_table(spark, sf0001, "llm_requests")
+    old_columns = ["id", "timestamp", "prompt", "response", "model_name", "latency_ms", "prompt_tokens",
+                   "completion_tokens", "error", "is_error", "feedback_score"]
+    raw.where(F.col("id") % 2 == 0).select(*old_columns).write.parquet(folder)
+    raw.where(F.col("id") % 2 == 1).write.mode("append").parquet(folder)
+    both = read_table(spark, os.path.join(scratch_dir, "tables"), "llm_requests")
+    assert both.columns == raw.columns
+    old_rows = both.where(F.col("id") % 2 == 0)
+    assert old_rows.where(F.col("provider").isNotNull() | F.col("total_tokens").isNotNull()).count() == 0
+    landed, _ = landed_requests(both)
+    assert landed.count() == raw.select("id").distinct().count()
