@@ -151,7 +151,11 @@ def test_streamed_percentiles_are_input_values_near_the_rank(spark, sf001):
     assert len(got) == len(per)
     for r in got:
         values = sorted(per[(r["bucket_start"], r["model_name"])])
-        assert r["n"] == len(values) and r["p95_latency_ms"] in values
+        n = len(values)
+        assert r["n"] == n and r["p95_latency_ms"] in values
+        exact = max(1, -(-n * 95 // 100))
+        ranks = [i + 1 for i, x in enumerate(values) if x == r["p95_latency_ms"]]
+        assert min(abs(k - exact) for k in ranks) <= max(1, 0.01 * n)
 
 
 def test_landed_table_skips_deduplication_and_prunes_dates(spark, sf001, scratch_dir):
