@@ -1,8 +1,7 @@
 """Where streaming jobs keep checkpoints and tables, and how their bucket tables are read.
 
-State goes under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
-When the session has none (a local run), one is set under the SQL warehouse
-folder. Each run takes its own new subfolder unless the caller passes one, which
+State goes under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``;
+only a local session may leave it unset. Each run takes its own new subfolder unless the caller passes one, which
 is how a stopped job is restarted from its checkpoint.
 """
 
@@ -14,15 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set under the warehouse folder when missing."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        root = os.path.join(warehouse.replace("file:", ""), "_checkpoints")
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+from callscope.sources.shared import shared_root
 
 
 def run_dir(spark: SparkSession, job: str, given: str | None = None) -> str:
