@@ -52,45 +52,58 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(logit + self.bias, -30, 30))))
 
 
-def train(texts: list[str], labels: list[int], dims: int = 8, epochs: int = 60, rate: float = 0.3, common: float = 1e-2, seed: int = 7) -> ToxicityModel:
-    """Train embeddings and classifier by gradient steps over all documents (Adagrad)."""
+def train(
+    texts: list[str], labels: list[int], dims: int = 4, epochs: int = 200, rate: float = 1.0, common: float = 0.3, seed: int = 7
+) -> ToxicityModel:
+    """Train embeddings and classifier by gradient steps over all documents (Adagrad).
+
+    ``common`` slows down n-grams that few documents have, which could otherwise learn
+    those documents by heart. In the first steps a document counts as a whole, until
+    toxic words stand out; then its worst window stands for it.
+    """
     rng = np.random.default_rng(seed)
     vocabulary: dict[str, int] = {}
-    docs = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in WORD.findall(t.lower())], np.int64) for t in texts]
+    docs = [[vocabulary.setdefault(w, len(vocabulary)) for w in WORD.findall(t.lower())] for t in texts]
+    used = [(d, t) for d, t in zip(docs, labels) if d]
+    if not used:
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), -2.0)
+    words = np.concatenate([np.array(d) for d, _ in used])
+    target, lengths = np.array([t for _, t in used], float), np.array([len(d) for d, _ in used])
+    ends = np.cumsum(lengths)
+    windows = np.concatenate([np.arange(e - n, e, WINDOW) for e, n in zip(ends, lengths)])
+    sizes = np.diff(np.append(windows, ends[-1]))
+    per_doc = -(-lengths // WINDOW)
+    first = np.cumsum(per_doc) - per_doc
     grams = [subwords(w) for w in vocabulary]
-    sizes = np.array([len(g) for g in grams] or [1])
-    flat = np.concatenate([np.array(g) for g in grams]) if grams else np.zeros(1, np.int64)
-    starts = np.cumsum(sizes) - sizes
-    target = np.array(labels, float)
+    counts = np.array([len(g) for g in grams])
+    flat, starts = np.concatenate([np.array(g) for g in grams]), np.cumsum(counts) - counts
+
     vectors = rng.normal(0, 0.1, (BUCKETS, dims))
     softmax = rng.normal(0, 0.5, (dims, 2))
-    bias, squares, softmax_squares = -2.0, np.full((BUCKETS, 1), float(common)), 1e-3
+    bias, squares, softmax_squares = -2.0, np.full(BUCKETS, float(common)), 1.0
     for epoch in range(epochs):
-        words = np.add.reduceat(vectors[flat], starts) / sizes[:, None]
-        scores = words @ (softmax[:, 1] - softmax[:, 0])
-        word_pull, pull = np.zeros(len(sizes)), np.zeros(dims)
-        errors = np.zeros(len(docs))
-        for i, doc in enumerate(docs):
-            if not len(doc):
-                continue
-            if epoch < epochs // 6:  # first steps: the whole document, until insults stand out
-                own, logit, share = doc, float(scores[doc].mean()), 1 / len(doc)
-            else:
-                at, logit = worst_window(scores[doc])
-                own = doc[at * WINDOW : (at + 1) * WINDOW]
-                share = 1 / max(len(own), WINDOW // 2)
-            errors[i] = 1 / (1 + np.exp(-np.clip(logit + bias, -30, 30))) - target[i]
-            np.add.at(word_pull, own, errors[i] * share)
-        pull = word_pull @ words
         direction = softmax[:, 1] - softmax[:, 0]
-        by_bucket = np.bincount(flat, np.repeat(word_pull / sizes, sizes), BUCKETS)[:, None]
+        scores = (np.add.reduceat((vectors @ direction)[flat], starts) / counts)[words]
+        if epoch < epochs // 10:
+            at, size, share = ends - lengths, lengths, lengths
+        else:
+            means = np.add.reduceat(scores, windows) / sizes.clip(WINDOW // 2)
+            order = np.lexsort((-means, np.repeat(np.arange(len(lengths)), per_doc)))
+            at, size = windows[order[first]], sizes[order[first]]
+            share = size.clip(WINDOW // 2)
+        own = np.repeat(at - np.cumsum(size) + size, size) + np.arange(size.sum())
+        doc = np.repeat(np.arange(len(size)), size)
+        logits = np.bincount(doc, scores[own]) / share + bias
+        errors = 1 / (1 + np.exp(-np.clip(logits, -30, 30))) - target
+        pull = np.bincount(words[own], (errors / share)[doc], len(counts)) / counts
+        by_bucket = np.bincount(flat, np.repeat(pull, counts), BUCKETS)
+        along = by_bucket @ vectors
         squares += by_bucket**2
-        vectors -= rate * by_bucket / np.sqrt(squares) * direction
-        softmax_squares += float(pull @ pull)
-        step = rate * pull / np.sqrt(softmax_squares)
-        softmax[:, 1] -= step / 2
-        softmax[:, 0] += step / 2
-        bias -= 2 * errors.mean()
+        vectors -= rate * (by_bucket / np.sqrt(squares))[:, None] * direction
+        softmax_squares += float(along @ along)
+        step = rate * along / np.sqrt(softmax_squares) / 2
+        softmax += np.stack([step, -step], axis=1)
+        bias -= errors.mean()
     return ToxicityModel((vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), bias)
 
 
