@@ -19,28 +19,24 @@ from pyspark.sql import functions as F
 DIGITS = 4
 
 
-# Exponential variates by an 8-bit number; two of them add up to a gamma variate.
-EXPONENTIAL = [-math.log((i + 0.5) / 256) for i in range(256)]
+def _uniform(bits: Column, shift: int) -> Column:
+    """One of three uniform variates in (0, 1) of 21 bits each from a hash."""
+    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / float(1 << 21)
 
 
-def _gamma(bits: Column, shift: int) -> Column:
-    table = F.array(*[F.lit(x) for x in EXPONENTIAL])
-    one, two = (F.shiftrightunsigned(bits, s).bitwiseAND(F.lit(255)).cast("int") for s in (shift, shift + 8))
-    return F.get(table, one) + F.get(table, two)
-
-
-def sample_value(term: Column, count: Column, log_count: Column, slot: int) -> Column:
-    """The logarithm of a word's sample in one slot, from the word's hash and its count.
+def sample_value(term: Column, log_count: Column, slot: int) -> Column:
+    """The logarithm of a word's sample in one slot, from the word's hash and the logarithm of its count.
 
     Words agree in it if and only if they are the same and their counts fall on the
     same step of the word's quantisation, so the value itself identifies the sample.
-    The hash gives a rate and a scale, both gamma variates, and an offset.
+    The hashes give a rate and a scale, both gamma variates, and an offset.
     """
-    bits = F.xxhash64(term, F.lit(slot))
-    rate = _gamma(bits, 0)
-    offset = F.shiftrightunsigned(bits, 32).cast("double") / float(1 << 32)
-    step = F.when(count == 1, F.lit(0.0)).otherwise(F.floor(log_count / rate + offset).cast("double"))
-    return F.ln(_gamma(bits, 16)) - rate * (step - offset + 1.0)
+    one = F.xxhash64(term, F.lit(slot))
+    two = F.xxhash64(one)
+    rate = -F.ln(_uniform(one, 0) * _uniform(one, 21))
+    scale = -F.ln(_uniform(two, 0) * _uniform(two, 21))
+    offset = _uniform(one, 42)
+    return F.ln(scale) - rate * (F.floor(log_count / rate + offset) - offset + 1)
 
 
 def fingerprints(texts: DataFrame, keys: list[str], slots: int = 32) -> DataFrame:
@@ -55,8 +51,8 @@ def fingerprints(texts: DataFrame, keys: list[str], slots: int = 32) -> DataFram
         spaced = F.replace(spaced, F.lit(space), F.lit(" "))
     words = texts.select(*keys, F.explode(F.split(spaced, " ")).alias("word")).where("word != ''")
     counts = words.select(*keys, F.xxhash64("word").alias("term")).groupBy(*keys, "term").count()
-    weighted = counts.select(*keys, "term", "count", F.ln("count").alias("log_count"))
-    columns = F.col("term"), F.col("count"), F.col("log_count")
+    weighted = counts.select(*keys, "term", F.ln("count").alias("log_count"))
+    columns = F.col("term"), F.col("log_count")
     lowest = weighted.groupBy(*keys).agg(*[F.min(sample_value(*columns, k)).alias(f"slot_{k}") for k in range(slots)])
     entries = [
         F.lower(F.lpad(F.hex(F.xxhash64(f"slot_{k}").bitwiseAND(F.lit(16**DIGITS - 1))), DIGITS, "0")) for k in range(slots)
