@@ -13,6 +13,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from callscope.sources.shared import checkpointed
 
@@ -31,7 +32,7 @@ def _longer(ranked: DataFrame, step: int) -> DataFrame:
     return _ranked(ranked.withColumnRenamed("rank", "prefix").join(ahead, ["doc", "seq"]), ["prefix", "next"])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
     def cut(text, numbers):
         if text is None or numbers is None:
