@@ -53,7 +53,7 @@ class ToxicityModel:
 
 
 def train(
-    texts: list[str], labels: list[int], dims: int = 4, epochs: int = 200, rate: float = 1.0, common: float = 0.3, seed: int = 7
+    texts: list[str], labels: list[int], dims: int = 4, epochs: int = 100, rate: float = 1.0, common: float = 0.3, seed: int = 7
 ) -> ToxicityModel:
     """Train embeddings and classifier by gradient steps over all documents (Adagrad).
 
@@ -63,20 +63,20 @@ def train(
     """
     rng = np.random.default_rng(seed)
     vocabulary: dict[str, int] = {}
-    docs = [[vocabulary.setdefault(w, len(vocabulary)) for w in WORD.findall(t.lower())] for t in texts]
-    used = [(d, t) for d, t in zip(docs, labels) if d]
+    docs = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in WORD.findall(t.lower())], np.int32) for t in texts]
+    used = [(d, t) for d, t in zip(docs, labels) if len(d)]
     if not used:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -2.0)
-    words = np.concatenate([np.array(d) for d, _ in used])
+    words = np.concatenate([d for d, _ in used])
     target, lengths = np.array([t for _, t in used], float), np.array([len(d) for d, _ in used])
     ends = np.cumsum(lengths)
     windows = np.concatenate([np.arange(e - n, e, WINDOW) for e, n in zip(ends, lengths)])
     sizes = np.diff(np.append(windows, ends[-1]))
     per_doc = -(-lengths // WINDOW)
     first = np.cumsum(per_doc) - per_doc
-    grams = [subwords(w) for w in vocabulary]
+    grams = [np.array(subwords(w), np.int32) for w in vocabulary]
     counts = np.array([len(g) for g in grams])
-    flat, starts = np.concatenate([np.array(g) for g in grams]), np.cumsum(counts) - counts
+    flat, starts = np.concatenate(grams), np.cumsum(counts) - counts
 
     vectors = rng.normal(0, 0.1, (BUCKETS, dims))
     softmax = rng.normal(0, 0.5, (dims, 2))

@@ -212,8 +212,13 @@ def test_toxicity_finds_misspelt_insults():
             own[rng.randrange(60)] = rng.choice(insults)
         return " ".join(own)
 
-    labels = [i % 3 == 0 for i in range(300)]
+    labels = [i % 3 == 0 for i in range(1500)]
     model = toxicity.train([text(t) for t in labels], list(map(int, labels)))
-    score = lambda t: toxicity.worst_window(np.array([model.weights[toxicity.subwords(w)].mean() for w in t.split()]))[1]
-    usual = np.quantile([score(text(False)) for _ in range(50)], 0.9)
-    assert all(score(text(False) + f" {w}") > usual for w in ("blokhead", "numbskul", "nitwited"))
+
+    def score(held_out: str) -> float:
+        weights = np.array([model.weights[toxicity.subwords(w)].mean() for w in held_out.split()])
+        return model.probability(toxicity.worst_window(weights)[1])
+
+    assert np.mean([(score(text(t)) >= 0.3) == t for t in [True, False] * 50]) >= 0.95
+    misspelt = [" ".join([*text(False).split()[:-1], w]) for w in ("blokhead", "numbskul", "nitwited")]
+    assert all(score(t) >= 0.3 for t in misspelt)
