@@ -127,7 +127,7 @@ def _cooldown_fold(cooldown_us: int):
                 while i < len(times):
                     keep[positions[i]] = True
                     last = int(times[i])
-                    i = int(np.searchsorted(times, last + cooldown_us, side="left"))
+                    i = max(i + 1, int(np.searchsorted(times, last + cooldown_us, side="left")))
                 if last is not None:
                     last_fired[alert_type] = last
             yield pdf[keep]

@@ -191,7 +191,10 @@ def ab_verdict(compared: DataFrame) -> DataFrame:
 
 
 def ab_scaled(metrics: DataFrame, version_a: int | None = None, version_b: int | None = None) -> DataFrame:
-    """Eight rows per template: each arm's latency, cost x 1e6, feedback x 10 and error percent."""
+    """Eight rows per template: each arm's latency, cost x 1e6, feedback x 10 and error percent.
+
+    Templates that lack one of the two versions have no rows.
+    """
     pairs = ab_pairs(metrics, version_a, version_b)
     arms = pairs.select(
         "template_name",
@@ -202,7 +205,8 @@ def ab_scaled(metrics: DataFrame, version_a: int | None = None, version_b: int |
             )
         ),
     )
-    vals = arms.join(metrics, ["template_name", "version"])
+    found = F.count("*").over(Window.partitionBy("template_name"))
+    vals = arms.join(metrics, ["template_name", "version"]).withColumn("_arms", found).where("_arms = 2")
     error_pct = F.col("errors").cast("double") / F.greatest(F.col("request_count"), F.lit(1)).cast("double") * 100.0
     measures = F.array(
         F.struct(F.lit("latency").alias("measure"), F.col("avg_latency_ms").cast("double").alias("value")),
