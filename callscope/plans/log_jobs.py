@@ -8,6 +8,7 @@ from callscope.operators import anomalies, series, views
 from callscope.operators.spans import DEFAULT_MAX_TOKENS, request_spans
 from callscope.operators.window import AsOf, once
 from callscope.plans.request_metrics import REQUESTS_WINDOW_SQL, WHOLE_LOG_HOURS, interpolated_sql, mean_sql, minute_sql
+from callscope.schemas import TABLES
 from callscope.sources import ingest
 from callscope.sources.tables import read_table
 
@@ -19,6 +20,29 @@ def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "llm_requests")
 
 
+def conform_old_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The request log with its older files, every stored row in the current columns.
+
+    Columns are matched by name; those that older files lack are NULL. Nothing is
+    derived, merged or dropped.
+    """
+    parts = [read_table(spark, base_dir, name, TABLES["llm_requests"]) for name in ("request_log_v1", "request_log_v2")]
+    return parts[0].unionByName(parts[1]).unionByName(_requests(spark, base_dir))
+
+
+CONFORM_OLD_LOGS_SQL = """
+WITH logs AS (
+    SELECT * FROM llm_requests
+    UNION ALL BY NAME SELECT * FROM request_log_v1
+    UNION ALL BY NAME SELECT * FROM request_log_v2
+)
+SELECT id, timestamp, prompt, response, model_name, latency_ms, prompt_tokens, completion_tokens, total_tokens,
+       estimated_cost, error, is_error, feedback_score, response_length, provider, trace_id, prompt_template_id,
+       prompt_template_name, prompt_template_version, prompt_variables
+FROM logs
+"""
+
+
 def request_view(
     spark: SparkSession, base_dir: str, as_of: AsOf = None, hours: int = WHOLE_LOG_HOURS, model_name: str | None = None
 ) -> DataFrame:

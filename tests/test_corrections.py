@@ -12,7 +12,9 @@ import pandas as pd
 from callscope.operators.alerts import _cooldown_fold
 from callscope.operators.experiments import ab_scaled
 from callscope.operators.feedback import parse_judgements
+from callscope.plans import log_jobs
 from callscope.sources.ingest import write_partitioned, write_quarantine
+from tests.conftest import duck, duck_rows, spark_rows
 
 
 def test_deliveries_add_up(spark, scratch_dir):
@@ -43,3 +45,8 @@ def test_missing_version_gives_no_rows(spark):
     schema = "template_name string, version int, request_count bigint, avg_latency_ms double, avg_cost double, avg_feedback double, errors bigint"
     metrics = spark.createDataFrame(rows, schema)
     assert ab_scaled(metrics, 1, 99).count() == 0 and ab_scaled(metrics, 1, 2).count() == 8
+
+
+def test_old_logs_in_current_columns(spark, sf001):
+    got = spark_rows(log_jobs.conform_old_logs(spark, sf001))
+    assert got == duck_rows(duck(sf001), log_jobs.CONFORM_OLD_LOGS_SQL)
