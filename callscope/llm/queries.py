@@ -74,7 +74,7 @@ def _held_out(doc_id: Column) -> Column:
 def toxicity_model(spark: SparkSession, base_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model of a folder, trained on its labels outside the held-out quarter of ids."""
     labels = _table(spark, base_dir, "labels").where(~_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return toxicity.fit_toxicity(_table(spark, base_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_toxicity(_table(spark, base_dir, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,18 +19,28 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.segments import RecentCache
-
 WORD = re.compile(r"\w+")
-BUCKETS = 1 << 17
+BUCKET_BITS = 17
+BUCKETS = 1 << BUCKET_BITS
+MIX = np.uint64(0x9E3779B97F4A7C15)
+KNOWN_WORDS = 500_000
 WINDOW = 16
 
 
-def subwords(word: str) -> list[int]:
-    """Buckets of a word and of its character 3- to 6-grams, with marks at both ends."""
-    marked = f"<{word[:40]}>"
-    grams = [marked[i : i + n] for n in (3, 4, 5, 6) for i in range(len(marked) - n + 1)]
-    return [crc32(g.encode()) % BUCKETS for g in [marked, *grams]]
+def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of words and of their character 3- to 6-grams, with marks at both ends, and each bucket's word number."""
+    marked = [f"<{w[:40]}>" for w in words]
+    letters = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    word = np.repeat(np.arange(len(marked)), [len(m) for m in marked])
+    found = [np.array([crc32(m.encode("utf-8", "surrogatepass")) for m in marked], np.uint64)]
+    owners, hashes = [np.arange(len(marked))], letters
+    for n in range(2, 7):
+        hashes = hashes[:-1] * MIX + letters[n - 1 :]
+        if n > 2:
+            inside = word[: len(hashes)] == word[n - 1 :]
+            found.append(hashes[inside])
+            owners.append(word[: len(hashes)][inside])
+    return (np.concatenate(found) * MIX >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), np.concatenate(owners)
 
 
 def worst_window(scores: np.ndarray) -> tuple[int, float]:
@@ -48,6 +58,10 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        buckets, owners = subwords(words)
+        return np.bincount(owners, self.weights[buckets], len(words)) / np.bincount(owners, minlength=len(words))
+
     def probability(self, logit: float) -> float:
         return float(1 / (1 + np.exp(-np.clip(logit + self.bias, -30, 30))))
 
@@ -74,16 +88,15 @@ def train(
     sizes = np.diff(np.append(windows, ends[-1]))
     per_doc = -(-lengths // WINDOW)
     first = np.cumsum(per_doc) - per_doc
-    grams = [np.array(subwords(w), np.int32) for w in vocabulary]
-    counts = np.array([len(g) for g in grams])
-    flat, starts = np.concatenate(grams), np.cumsum(counts) - counts
+    flat, owners = subwords(list(vocabulary))
+    counts = np.bincount(owners)
 
     vectors = rng.normal(0, 0.1, (BUCKETS, dims))
     softmax = rng.normal(0, 0.5, (dims, 2))
     bias, squares, softmax_squares = -2.0, np.full(BUCKETS, float(common)), 1.0
     for epoch in range(epochs):
         direction = softmax[:, 1] - softmax[:, 0]
-        scores = (np.add.reduceat((vectors @ direction)[flat], starts) / counts)[words]
+        scores = (np.bincount(owners, (vectors @ direction)[flat]) / counts)[words]
         if epoch < epochs // 10:
             at, size, share = ends - lengths, lengths, lengths
         else:
@@ -96,7 +109,7 @@ def train(
         logits = np.bincount(doc, scores[own]) / share + bias
         errors = 1 / (1 + np.exp(-np.clip(logits, -30, 30))) - target
         pull = np.bincount(words[own], (errors / share)[doc], len(counts)) / counts
-        by_bucket = np.bincount(flat, np.repeat(pull, counts), BUCKETS)
+        by_bucket = np.bincount(flat, pull[owners], BUCKETS)
         along = by_bucket @ vectors
         squares += by_bucket**2
         vectors -= rate * (by_bucket / np.sqrt(squares))[:, None] * direction
@@ -107,15 +120,22 @@ def train(
     return ToxicityModel((vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), bias)
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 4000, max_chars: int = 100_000) -> ToxicityModel:
-    """A model from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, max_rows: int = 4000, max_chars: int = 100_000
+) -> ToxicityModel:
+    """A model from documents (``doc_id``, ``text``) and their labels (``doc_id``, ``toxic``: 0 or 1).
 
     Training takes place on the driver, on at most ``max_rows`` rows with texts of at
-    most ``max_chars`` characters, picked by a hash of the id. Rows with a NULL text or
-    label are left out. Without usable rows every text scores the same low value.
+    most ``max_chars`` characters, picked by a hash of id and text. Rows are picked
+    without their texts, which are then fetched for these rows alone. Rows with a NULL
+    text or label are left out. Without usable rows every text scores the same low value.
     """
-    usable = labelled.where(F.col("toxic").isNotNull() & (F.length("text") <= max_chars))
-    rows = usable.select("text", "toxic", F.xxhash64("doc_id", "text").alias("pick")).orderBy("pick").limit(max_rows).collect()
+    keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("pick"))
+    usable = keyed.where(F.length("text") <= max_chars).select("doc_id", "pick")
+    known = usable.join(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id")
+    picked = known.orderBy("pick", "toxic").limit(max_rows)
+    rows = keyed.join(F.broadcast(picked), ["doc_id", "pick"]).select("text", "toxic", "pick").limit(max_rows).collect()
+    rows.sort(key=lambda r: (r["pick"], r["toxic"]))
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])
 
 
@@ -131,13 +151,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "
     @F.pandas_udf("double")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = shared.value
-        by_word = RecentCache(lambda word: float(own.weights[subwords(word)].mean()))
+        known: dict[str, float] = {}
 
         def score(text: str | None) -> float:
             words = WORD.findall((text or "").lower())
             if not words:
                 return own.probability(0.0)
-            return own.probability(worst_window(np.fromiter(map(by_word.__getitem__, words), float, len(words)))[1])
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            if new := [w for w in set(words) if w not in known]:
+                known.update(zip(new, own.word_scores(new).tolist()))
+            return own.probability(worst_window(np.fromiter(map(known.__getitem__, words), float, len(words)))[1])
 
         for texts in batches:
             yield pd.Series([score(t) for t in texts], dtype="float64")
