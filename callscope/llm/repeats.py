@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GRAM = 24
-CHUNK = 1 << 20
+CHUNK = 1 << 16  # small enough for the arrays of one chunk to stay in the processor cache
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MESSAGE = "block bigint, pass int, bucket bigint, keys binary, owners binary"
 

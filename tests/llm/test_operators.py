@@ -106,6 +106,8 @@ def test_crowded_posting_lists_lose_no_link(spark):
 
 def test_repeated_passages_equal_brute_force(spark):
     rows = random_texts(150) + [(5001, None), (5002, "a" * 300), (5003, "a" * 200 + "b")]
+    numbers = " ".join(map(str, range(15_000)))  # longer than the stretch hashed at once
+    rows += [(5004, numbers), (5005, "x" + numbers[30_000:80_000])]
     first, want = {}, {}
     for i, t in sorted(rows):
         data = (t or "").encode()
@@ -216,7 +218,7 @@ def test_toxicity_finds_misspelt_insults():
     model = toxicity.train([text(t) for t in labels], list(map(int, labels)))
 
     def score(held_out: str) -> float:
-        weights = np.array([model.weights[toxicity.subwords(w)].mean() for w in held_out.split()])
+        weights = model.word_scores(held_out.split())
         return model.probability(toxicity.worst_window(weights)[1])
 
     assert np.mean([(score(text(t)) >= 0.3) == t for t in [True, False] * 50]) >= 0.95
