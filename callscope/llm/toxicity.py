@@ -127,14 +127,15 @@ def fit_toxicity(
 
     Training takes place on the driver, on at most ``max_rows`` rows with texts of at
     most ``max_chars`` characters, picked by a hash of id and text. Rows are picked
-    without their texts, which are then fetched for these rows alone. Rows with a NULL
-    text or label are left out. Without usable rows every text scores the same low value.
+    without their texts, which are then fetched for these rows alone. Repeated rows count
+    once; rows with a NULL id, text or label are left out. Without usable rows every text scores the same low value.
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("pick"))
     usable = keyed.where(F.length("text") <= max_chars).select("doc_id", "pick")
-    known = usable.join(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id")
+    known = usable.join(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id").distinct()
     picked = known.orderBy("pick", "toxic").limit(max_rows)
-    rows = keyed.join(F.broadcast(picked), ["doc_id", "pick"]).select("text", "toxic", "pick").limit(max_rows).collect()
+    fetched = keyed.join(F.broadcast(picked), ["doc_id", "pick"]).select("text", "toxic", "pick")
+    rows = fetched.dropDuplicates(["pick", "toxic"]).collect()
     rows.sort(key=lambda r: (r["pick"], r["toxic"]))
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])
 

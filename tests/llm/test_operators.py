@@ -224,3 +224,12 @@ def test_toxicity_finds_misspelt_insults():
     assert np.mean([(score(text(t)) >= 0.3) == t for t in [True, False] * 50]) >= 0.95
     misspelt = [" ".join([*text(False).split()[:-1], w]) for w in ("blokhead", "numbskul", "nitwited")]
     assert all(score(t) >= 0.3 for t in misspelt)
+
+
+def test_toxicity_training_takes_odd_and_empty_tables(spark, odd, empty):
+    labels = spark.createDataFrame([(i, n % 2) for n, (i, _) in enumerate(ODD)] + [(None, 1), (1, None)], "doc_id bigint, toxic int")
+    for documents in (odd.union(odd), empty):
+        model = toxicity.fit_toxicity(documents, labels)
+        assert 0 <= model.probability(0.0) <= 1
+    once, twice = (toxicity.fit_toxicity(d, labels) for d in (odd, odd.union(odd)))
+    assert (once.weights == twice.weights).all()
