@@ -12,7 +12,12 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sentences of full licence texts and of standard file headers.
+# A sentence ends at punctuation before white space, but not inside "v. 2.0".
+SENTENCE_END = r"(?<=[.;:!?])(?!(?<=\b[vV]\.)\s+\d)\s+"
+# Comment signs may stand on a line between paragraphs.
+BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
+
+# Sentences of full licence texts and of standard file headers, each without a sentence end inside.
 TEXT_SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
@@ -23,8 +28,11 @@ TEXT_SENTENCES = {
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "apache-file": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-use": "you may not use this file except in compliance with the License.",
-    "gpl-3-file": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "gpl-2-file": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;",
+    "gpl-2-version": "either version 2 of the License, or (at your option) any later version.",
+    "gpl-3-version": "either version 3 of the License, or (at your option) any later version.",
+    "gpl-2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
+    "gpl-3-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "mpl-2-file": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
@@ -60,8 +68,10 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-file", "apache-use"]),
-    ("GPL-3.0", ["gpl-3-file"]),
-    ("GPL-2.0", ["gpl-2-file"]),
+    ("GPL-3.0", ["gpl-3-terms"]),
+    ("GPL-3.0", ["gpl-terms", "gpl-3-version"]),
+    ("GPL-2.0", ["gpl-2-terms"]),
+    ("GPL-2.0", ["gpl-terms", "gpl-2-version"]),
     ("MPL-2.0", ["mpl-2-file"]),
     *[(licence, [f"notice-{licence}"]) for licence in NOTICE_NAMES],
 ]
@@ -95,7 +105,7 @@ def sentence_ids(text: Column) -> Column:
         notice = F.when(name.startswith("\x01"), names[F.substring(name, 2, 200)])
         return F.coalesce(full[plain], notice)
 
-    sentences = F.split(text, r"(?<=[.;:!?])\s+|\n\s*\n")
+    sentences = F.split(text, f"{SENTENCE_END}|{BLANK_LINE}")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(HINT))
     by_sentence = F.array_compact(F.transform(sentences, identify))
     by_line = F.array_compact(F.transform(lines, identify))

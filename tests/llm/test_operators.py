@@ -8,6 +8,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import textwrap
 from zlib import crc32
 
 import numpy as np
@@ -233,3 +235,65 @@ def test_toxicity_training_takes_odd_and_empty_tables(spark, odd, empty):
         assert 0 <= model.probability(0.0) <= 1
     once, twice = (toxicity.fit_toxicity(d, labels) for d in (odd, odd.union(odd)))
     assert (once.weights == twice.weights).all()
+
+
+HEADERS = {
+    "MIT": """
+        Permission is hereby granted, free of charge, to any person obtaining a copy
+        of this software and associated documentation files (the "Software"), to deal
+        in the Software without restriction, including without limitation the rights
+        to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+        copies of the Software, and to permit persons to whom the Software is
+        furnished to do so, subject to the following conditions:
+
+        The above copyright notice and this permission notice shall be included in all
+        copies or substantial portions of the Software.""",
+    "ISC": """
+        Permission to use, copy, modify, and/or distribute this software for any
+        purpose with or without fee is hereby granted, provided that the above
+        copyright notice and this permission notice appear in all copies.""",
+    "BSD-2-Clause": """
+        Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:
+
+        1. Redistributions of source code must retain the above copyright notice, this
+           list of conditions and the following disclaimer.
+
+        2. Redistributions in binary form must reproduce the above copyright notice,
+           this list of conditions and the following disclaimer in the documentation
+           and/or other materials provided with the distribution.""",
+    "Apache-2.0": """
+        Licensed under the Apache License, Version 2.0 (the "License");
+        you may not use this file except in compliance with the License.
+        You may obtain a copy of the License at""",
+    "GPL-3.0": """
+        This program is free software: you can redistribute it and/or modify
+        it under the terms of the GNU General Public License as published by
+        the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.""",
+    "GPL-2.0": """
+        This program is free software; you can redistribute it and/or modify
+        it under the terms of the GNU General Public License as published by
+        the Free Software Foundation; either version 2 of the License, or
+        (at your option) any later version.""",
+    "MPL-2.0": """
+        This Source Code Form is subject to the terms of the Mozilla Public
+        License, v. 2.0. If a copy of the MPL was not distributed with this
+        file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+}
+HEADERS["BSD-3-Clause"] = HEADERS["BSD-2-Clause"] + """
+
+        3. Neither the name of the copyright holder nor the names of its
+           contributors may be used to endorse or promote products derived from
+           this software without specific prior written permission."""
+
+
+def test_licence_headers_as_they_are_wrapped(spark):
+    assert all(len(re.split(licenses.SENTENCE_END, s)) == 1 for s in licenses.TEXT_SENTENCES.values())
+    assert {licence for licence, ids in licenses.RULES if not ids[0].startswith("notice-")} == set(HEADERS)
+    names, rows = list(HEADERS), []
+    for n, header in enumerate(HEADERS.values()):
+        plain = f"Copyright (C) 2020 X\n{textwrap.dedent(header)}\n\nint x;"
+        rows += [(3 * n, plain), (3 * n + 1, textwrap.indent(plain, "# ", lambda line: True)), (3 * n + 2, textwrap.indent(plain, " * ", lambda line: True))]
+    got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(table(spark, rows)).collect()}
+    assert got == {i: [names[i // 3]] for i, _ in rows}
