@@ -23,13 +23,13 @@ SUFFIX = ["doc", "seq", "place"]
 def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     """Suffixes whose ``keys`` occur more than once, with ``rank``: the place of the group's first member."""
     groups = suffixes.groupBy(*keys).agg(F.count("*").alias("n"), F.min("place").alias("rank")).where("n > 1").drop("n")
-    return checkpointed(suffixes.join(groups, keys).drop(*keys))
+    return suffixes.join(groups, keys).drop(*keys)
 
 
 def _longer(ranked: DataFrame, step: int) -> DataFrame:
     """Suffixes ranked by a prefix that is ``step`` lines longer."""
     ahead = ranked.select("doc", (F.col("seq") - step).alias("seq"), F.col("rank").alias("next"))
-    return _ranked(ranked.withColumnRenamed("rank", "prefix").join(ahead, ["doc", "seq"]), ["prefix", "next"])
+    return checkpointed(_ranked(ranked.withColumnRenamed("rank", "prefix").join(ahead, ["doc", "seq"]), ["prefix", "next"]))
 
 
 @F.pandas_udf(StringType())
@@ -44,7 +44,11 @@ def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
 
 
 def removed_lines(keyed: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """``doc`` and ``removed``, its line numbers to remove, for rows with ``doc``, ``id`` and ``text``."""
+    """``doc`` and ``removed``, its line numbers to remove, for rows with ``doc``, ``id`` and ``text``.
+
+    Rows with the same ``doc`` are merged before their lines are joined with each other:
+    once only repeated lines are left, which are fewer and shorter than the texts.
+    """
     numbered = F.transform(
         F.split("text", "\n"), lambda line, i: F.struct(i.alias("line"), F.trim(line).alias("words"))
     )
@@ -62,6 +66,7 @@ def removed_lines(keyed: DataFrame, min_lines: int, min_chars: int) -> DataFrame
         ),
         ["hash", "hash2"],
     )
+    first = checkpointed(first.distinct())
     ranked, depth = first.select(*SUFFIX, "rank"), 1
     while depth < min_lines:
         step = min(depth, min_lines - depth)

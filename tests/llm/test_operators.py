@@ -10,6 +10,8 @@ import os
 import random
 import re
 import textwrap
+from collections import Counter
+from threading import Timer
 from zlib import crc32
 
 import numpy as np
@@ -297,3 +299,15 @@ def test_licence_headers_as_they_are_wrapped(spark):
         rows += [(3 * n, plain), (3 * n + 1, textwrap.indent(plain, "# ", lambda line: True)), (3 * n + 2, textwrap.indent(plain, " * ", lambda line: True))]
     got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(table(spark, rows)).collect()}
     assert got == {i: [names[i // 3]] for i, _ in rows}
+
+
+def test_line_runs_of_a_row_delivered_a_thousand_times(spark):
+    text = "one\ntwo\nthree\nfour\nfive"
+    rows = [(1, "zero\n" + text)] + [(2, text + "\nsix")] * 1000 + [(None, text)] * 1000
+    stop = Timer(120, spark.sparkContext.cancelAllJobs)
+    stop.start()
+    try:
+        got = Counter(map(tuple, line_dedup.dedup_lines(table(spark, rows)).select("doc_id", "text", "n_removed").collect()))
+    finally:
+        stop.cancel()
+    assert got == {(1, rows[0][1], 0): 1, (2, "six", 5): 1000, (None, "", 5): 1000}
