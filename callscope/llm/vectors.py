@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from callscope.llm.components import connected_components
 from callscope.sources.shared import checkpointed
 
-VISIT = "id bigint, home int, cell int, lives boolean, visits array<int>, vector array<float>"
+VISIT = "id bigint, length int, home int, cell int, lives boolean, visits array<int>, vector array<float>"
 
 
 def _distances(points: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -118,57 +118,64 @@ def near_vectors(
 ) -> DataFrame:
     """Per vector: ``id_col``, ``n_links`` (vectors at ``cosine`` or more) and ``component_id``.
 
-    ``component_id`` is the smallest id reachable over links. The codebooks are fitted on
-    the driver from at most ``sample_rows`` vectors, picked by a hash of the id; all
-    vectors are indexed. ``recall`` is the share of pairs at exactly ``cosine`` that the
+    ``component_id`` is the smallest id reachable over links. Vectors are compared with
+    those of the same length, and each length has an index of its own. Its codebooks are
+    fitted on the driver from at most ``sample_rows`` vectors, picked by a hash of the id;
+    all vectors are indexed. A length with at most ``block_rows`` vectors is one cell. ``recall`` is the share of pairs at exactly ``cosine`` that the
     visits must reach; closer pairs are found more often. A crowded cell is verified in
     blocks of about ``block_rows`` residents by as many visitors.
 
-    Vectors that are NULL, empty, zero, of another length than the longest, or that hold
-    NULL or non-finite numbers link with nothing, and neither do rows with a NULL id.
+    Vectors that are NULL, empty, zero, or that hold NULL or non-finite numbers link with
+    nothing, and neither do rows with a NULL id.
     Rows with the same id are one vector and do not link with each other. An empty table
     gives an empty result. Other columns are ignored.
     """
     given = embeddings.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<float>").alias("vector"))
-    length = given.agg(F.max(F.size("vector"))).first()[0] or 0
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     nonzero = F.exists("vector", lambda x: x != 0)
-    usable = given.where(F.col("id").isNotNull() & (F.size("vector") == length) & finite & nonzero)
-    sample = usable.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toPandas()["vector"]
+    usable = given.where(F.col("id").isNotNull() & finite & nonzero).withColumn("length", F.size("vector"))
+    counts = {r["length"]: r["count"] for r in usable.groupBy("length").count().collect()}
     ids = given.select("id")
-    if len(sample) < 2 or length < 2:
+    if max(counts.values(), default=0) < 2:
         return ids.select(F.col("id").alias(id_col), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
-    size = min(256, max(4, round(math.sqrt(usable.count() / 200))))
-    index = embeddings.sparkSession.sparkContext.broadcast(MultiIndex(_unit(sample), size, cosine, recall))
+
+    def fitted(length: int) -> MultiIndex:
+        own = usable.where(F.col("length") == length).orderBy(F.xxhash64("id"), "id")
+        size = min(256, max(4, round(math.sqrt(counts[length] / 200))))
+        return MultiIndex(_unit(own.limit(sample_rows).select("vector").toPandas()["vector"]), size, cosine, recall)
+
+    indexes = embeddings.sparkSession.sparkContext.broadcast({n: fitted(n) for n, count in counts.items() if count > block_rows})
 
     def visiting(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for start in range(0, len(rows), 2048):
-                part = rows.iloc[start : start + 2048]
-                cells = index.value.cells(_unit(part["vector"]))
-                part = part.assign(home=[c[0] for c in cells], visits=cells)
-                yield part.assign(cell=part["home"], lives=True)
-                yield part.assign(cell=cells, lives=False).explode("cell").astype({"cell": "int32"})
+            for length, alike in rows.groupby("length"):
+                index = indexes.value.get(length)
+                for start in range(0, len(alike), 2048):
+                    part = alike.iloc[start : start + 2048]
+                    cells = index.cells(_unit(part["vector"])) if index else [[0]] * len(part)
+                    part = part.assign(home=[c[0] for c in cells], visits=cells)
+                    yield part.assign(cell=part["home"], lives=True)
+                    yield part.assign(cell=cells, lives=False).explode("cell").astype({"cell": "int32"})
 
     visits = usable.mapInPandas(visiting, VISIT)
-    sizes = visits.groupBy("cell").agg(F.count_if("lives").alias("living"), F.count_if(~F.col("lives")).alias("guests"))
+    sizes = visits.groupBy("length", "cell").agg(F.count_if("lives").alias("living"), F.count_if(~F.col("lives")).alias("guests"))
     parts = sizes.where("living > 0").select(
-        "cell", *[F.ceil(F.col(c) / block_rows).cast("int").alias(c) for c in ("living", "guests")]
+        "length", "cell", *[F.ceil(F.col(c) / block_rows).cast("int").alias(c) for c in ("living", "guests")]
     )
     own = F.pmod(F.xxhash64("id"), F.when(F.col("lives"), F.col("living")).otherwise(F.col("guests"))).cast("int")
     across = F.explode(F.sequence(F.lit(0), F.when(F.col("lives"), F.col("guests")).otherwise(F.col("living")) - 1))
     blocks = (
-        visits.join(parts, "cell")
+        visits.join(parts, ["length", "cell"])
         .select("*", own.alias("own"), across.alias("other"))
         .withColumn("block", F.when(F.col("lives"), F.struct("own", "other")).otherwise(F.struct(F.col("other").alias("own"), F.col("own").alias("other"))))
     )
     found = checkpointed(
-        blocks.groupBy("cell", "block").applyInPandas(lambda rows: _links(rows, cosine), "id bigint, root bigint, n bigint")
+        blocks.groupBy("length", "cell", "block").applyInPandas(lambda rows: _links(rows, cosine), "id bigint, root bigint, n bigint")
     )
-    counts = found.groupBy("id").agg(F.sum("n").alias("n_links"))
+    links = found.groupBy("id").agg(F.sum("n").alias("n_links"))
     groups = connected_components(found.select("id", "root")).withColumnRenamed("node", "id")
     return (
-        ids.join(counts, "id", "left")
+        ids.join(links, "id", "left")
         .join(groups, "id", "left")
         .select(
             F.col("id").alias(id_col),

@@ -311,3 +311,18 @@ def test_line_runs_of_a_row_delivered_a_thousand_times(spark):
     finally:
         stop.cancel()
     assert got == {(1, rows[0][1], 0): 1, (2, "six", 5): 1000, (None, "", 5): 1000}
+
+
+def test_vectors_of_other_lengths_do_not_disturb(spark):
+    rng = np.random.default_rng(8)
+    data = []
+    for length in (16, 9, 1):
+        rows = rng.normal(size=(60, length))
+        data += [(len(data) + i, r.tolist()) for i, r in enumerate([*rows, *rows])]
+    stray = [(900, [float("nan")] * 17), (901, [1.0] * 18)]
+    frame = spark.createDataFrame(data + stray, "vec_id bigint, embedding array<float>")
+    for block_rows in (32, 1024):
+        got = {r[0]: r for r in vectors.near_vectors(frame, block_rows=block_rows).collect()}
+        assert all(got[i]["component_id"] == got[i + 60]["component_id"] <= i for start in (0, 120, 240) for i in range(start, start + 60))
+        assert all(got[i]["component_id"] >= start for start in (0, 120, 240) for i in range(start, start + 120))
+        assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i for i in (900, 901))
