@@ -17,7 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callscope.functions.text import is_empty_or_null
 from callscope.operators.enrich import provider_of
+from callscope.operators.templates import render_templates, resolve_templates
 
 DEFAULT_MAX_TOKENS = 1024
 REPLY_COLUMNS = "response string, prompt_tokens bigint, completion_tokens bigint, elapsed_ms double, error string"
@@ -27,6 +29,21 @@ REPLY_COLUMNS = "response string, prompt_tokens bigint, completion_tokens bigint
 Client = Callable[[str, str, str, str | None, int, str | None], tuple[str, int, int]]
 
 
+def with_prompts(calls: DataFrame, registry: DataFrame) -> DataFrame:
+    """The calls that have a prompt to send: the rendered template they name, else the prompt they came with."""
+    resolved = resolve_templates(calls, registry)
+    filled = F.col("rendered").isNotNull()
+    rendered = render_templates(resolved).withColumns(
+        {
+            "prompt": F.coalesce("rendered", "prompt"),
+            "system": F.when(filled, F.col("system_prompt")).otherwise(F.col("system")),
+        }
+    )
+    parts = [calls.where(is_empty_or_null("template_name")), resolved.where(F.col("status") != "ok"), rendered]
+    plain, unresolved, templated = (part.select(*calls.columns) for part in parts)
+    return plain.union(unresolved).union(templated).where(F.col("prompt").isNotNull())
+
+
 def _complete_partition(client_factory: Callable[[], Client], max_tokens: int, concurrency: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()

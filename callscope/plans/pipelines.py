@@ -6,13 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callscope.operators import anomalies, experiments, metrics, series, violations
 from callscope.operators.guardrails import DEFAULT_POLICY, ScreeningPolicy
 from callscope.operators.window import AsOf, matching, once, within
 from callscope.plans.ab_tests import run_ab_tests as _run_ab_tests
-from callscope.plans.inference import recorded_completions
+from callscope.plans.inference import recorded_completions, with_prompts
 from callscope.plans.observe import checkpointed, observe, write_observation
 from callscope.plans.request_metrics import WHOLE_LOG_HOURS
 from callscope.sources.tables import read_table
@@ -41,11 +40,11 @@ def observe_calls(
 
 
 def complete_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replies for every call with a prompt, from the recorded reply table (no live model here).
+    """Replies for every call with a prompt of its own or from a template, from the recorded reply table (no live model here).
 
     With a live model use :func:`callscope.plans.inference.complete` with a client factory.
     """
-    calls = read_table(spark, base_dir, "call_inputs").where(F.col("prompt").isNotNull())
+    calls = with_prompts(read_table(spark, base_dir, "call_inputs"), read_table(spark, base_dir, "prompt_templates"))
     return recorded_completions(calls, read_table(spark, base_dir, "model_replies"))
 
 

@@ -6,7 +6,9 @@ from __future__ import annotations
 import datetime as dt
 
 from callscope.plans.ab_tests import run_ab_tests
-from callscope.plans.inference import complete, recorded_completions
+from callscope.plans.inference import complete, recorded_completions, with_prompts
+from callscope.plans.pipelines import complete_prompts
+from callscope.sources.tables import read_table
 from callscope.schemas import AB_REQUESTS, LLM_REQUESTS, PROMPT_TEMPLATES
 
 
@@ -53,3 +55,33 @@ def test_ab_arms_through_a_client(spark):
     row = run_ab_tests(ab, registry, log, model_name="gpt-4o", client_factory=stub_factory).first()
     assert row["version_a"] == 1 and row["status_a"] == "ok" and row["error_rate_a"] == 0.0
     assert row["version_b"] == 2 and row["status_b"] == "rejected" and row["reason_b"] == "missing_variable"
+
+
+def test_calls_that_only_name_a_template_are_completed(spark):
+    # Made-up calls and templates.
+    registry = spark.createDataFrame(
+        [(1, "greet", 1, "Hello {name}", "be kind", True)],
+        "id bigint, name string, version int, content string, system_prompt string, is_active boolean",
+    )
+    calls = spark.createDataFrame(
+        [
+            (1, "plain", None, None, None, None),
+            (2, None, None, "greet", None, '{"name": "Ann"}'),
+            (3, "own", None, "greet", None, '{"name": "Bo"}'),
+            (4, "own", "mine", "absent", None, None),
+            (5, "own", "mine", "greet", None, None),
+            (6, None, None, "greet", None, None),
+            (7, None, None, None, None, None),
+        ],
+        "id bigint, prompt string, system string, template_name string, template_version int, variables_json string",
+    )
+    got = {r["id"]: (r["prompt"], r["system"]) for r in with_prompts(calls, registry).collect()}
+    assert got == {
+        1: ("plain", None), 2: ("Hello Ann", "be kind"), 3: ("Hello Bo", "be kind"), 4: ("own", "mine"), 5: ("own", "mine"),
+    }
+
+
+def test_registered_completion_answers_templated_calls(spark, sf001):
+    calls = {r["id"]: r for r in read_table(spark, sf001, "call_inputs").collect()}
+    answered = [r["call_id"] for r in complete_prompts(spark, sf001).collect()]
+    assert {i for i, r in calls.items() if r["prompt"] is not None} < set(answered)
