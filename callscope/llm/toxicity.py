@@ -25,11 +25,20 @@ BUCKETS = 1 << BUCKET_BITS
 MIX = np.uint64(0x9E3779B97F4A7C15)
 KNOWN_WORDS = 500_000
 WINDOW = 16
+PIECE, OVERLAP = 40, 5  # every 6-gram of a longer run lies whole in one of its pieces
+
+
+def words_of(text: str) -> list[str]:
+    """Lower-cased words of a text; a longer run of letters, as in scripts without spaces, gives overlapping pieces."""
+    found = WORD.findall(text.lower())
+    if max(map(len, found), default=0) <= PIECE:
+        return found
+    return [w[i : i + PIECE] for w in found for i in range(0, max(len(w) - OVERLAP, 1), PIECE - OVERLAP)]
 
 
 def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of words and of their character 3- to 6-grams, with marks at both ends, and each bucket's word number."""
-    marked = [f"<{w[:40]}>" for w in words]
+    marked = [f"<{w}>" for w in words]
     letters = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     word = np.repeat(np.arange(len(marked)), [len(m) for m in marked])
     found = [np.array([crc32(m.encode("utf-8", "surrogatepass")) for m in marked], np.uint64)]
@@ -77,7 +86,7 @@ def train(
     """
     rng = np.random.default_rng(seed)
     vocabulary: dict[str, int] = {}
-    docs = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in WORD.findall(t.lower())], np.int32) for t in texts]
+    docs = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words_of(t)], np.int32) for t in texts]
     used = [(d, t) for d, t in zip(docs, labels) if len(d)]
     if not used:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -2.0)
@@ -155,7 +164,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "
         known: dict[str, float] = {}
 
         def score(text: str | None) -> float:
-            words = WORD.findall((text or "").lower())
+            words = words_of(text or "")
             if not words:
                 return own.probability(0.0)
             if len(known) > KNOWN_WORDS:

@@ -326,3 +326,22 @@ def test_vectors_of_other_lengths_do_not_disturb(spark):
         assert all(got[i]["component_id"] == got[i + 60]["component_id"] <= i for start in (0, 120, 240) for i in range(start, start + 60))
         assert all(got[i]["component_id"] >= start for start in (0, 120, 240) for i in range(start, start + 120))
         assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i for i in (900, 901))
+
+
+def test_toxicity_reads_runs_without_spaces_to_their_end(spark):
+    run = "".join(random.Random(9).choice("abcdefghijklm") for _ in range(100))
+    pieces = toxicity.words_of(f"{run} short {run[:40]}")
+    assert pieces[-2:] == ["short", run[:40]] and max(map(len, pieces)) <= 40
+    assert {run[i : i + 6] for i in range(95)} <= {p[i : i + 6] for p in pieces[:-2] for i in range(len(p) - 5)}
+
+    rng = random.Random(10)
+    words = ["".join(rng.choice("abcdefghijklm") for _ in range(6)) for _ in range(100)]
+
+    def text(toxic):
+        return "".join([rng.choice(words) for _ in range(12)] + ["numbskull" if toxic else rng.choice(words)])
+
+    labels = [i % 3 == 0 for i in range(900)]
+    model = toxicity.train([text(t) for t in labels], list(map(int, labels)))
+    held_out = table(spark, [(i, text(i % 2 == 0)) for i in range(60)])
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(held_out, model).collect()}
+    assert np.mean([(s >= 0.3) == (i % 2 == 0) for i, s in scores.items()]) >= 0.95
