@@ -1,7 +1,9 @@
 """Prepares a document corpus for training: five stages, each written before the next reads it.
 
 A stage takes the session, the documents its predecessor kept, and the folder of the
-tables. All but the last return documents in the columns they came in.
+tables. All but the last return documents in the columns they came in. The first
+adds ``row_key``, a number of its own for every row, by which later stages tell rows
+apart that share an id or have none.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import line_dedup, packing, queries, repeats, simhash, toxicity
-from callscope.sources.shared import shared_root
+from callscope.sources.shared import checkpointed, shared_root
 from callscope.sources.tables import table_path
 
+ROW = "row_key"
+
 
 def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of documents, the character count brought up to date with the text."""
@@ -24,9 +28,10 @@ def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below the rejection limit."""
+    """Documents whose toxicity score is below the rejection limit, each row with its key."""
     scored = toxicity.score_toxicity(docs, queries.toxicity_model(spark, sf_dir), score_col="toxicity_score")
-    return scored.where(F.col("toxicity_score") < queries.TOXIC_FROM).select(*[f"`{c}`" for c in docs.columns])
+    kept = scored.where(F.col("toxicity_score") < queries.TOXIC_FROM)
+    return kept.select(*[f"`{c}`" for c in docs.columns if c != ROW], F.monotonically_increasing_id().alias(ROW))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +41,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs, width=4, max_bits=4)
-    firsts = groups.where("doc_id = component_id OR component_id IS NULL").select("doc_id").distinct()
-    return docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["doc_id"]), "left_semi")
+    """The first row of every group of near duplicates: smallest id, then smallest key; NULL ids come last.
+
+    The rows kept get new keys in this order.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW).alias("place")
+    groups = simhash.near_duplicates(docs.select(place, "text"), width=4, max_bits=4, id_col="place")
+    firsts = groups.where(F.col("place")[ROW] == F.col("component_id")[ROW]).orderBy("place")
+    keys = checkpointed(firsts.select(F.col("place")[ROW].alias(ROW), F.monotonically_increasing_id().alias("new_key")))
+    return docs.join(keys, ROW).select(*[F.col("new_key").alias(c) if c == ROW else F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,10 +57,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     What is left of a character that was cut in the middle goes too.
     """
-    cut = repeats.remove_repeats(docs, size=50).where("n_removed > 0").select(
-        "doc_id", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("kept")
+    cut = repeats.remove_repeats(docs, size=50, id_col=ROW).where("n_removed > 0").select(
+        ROW, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("kept")
     )
-    joined = docs.join(cut, "doc_id", "left").where("kept IS NULL OR trim(kept) != ''")
+    joined = docs.join(cut, ROW, "left").where("kept IS NULL OR trim(kept) != ''")
     return _with_length(joined.withColumn("text", F.coalesce("kept", "text")), docs.columns)
 
 
