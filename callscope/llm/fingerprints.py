@@ -84,9 +84,10 @@ def _neighbours(documents: DataFrame, id_col: str, text_col: str, bucket_rows: i
     if cuts:  # every cut is the id of a document, so no bucket is empty
         placed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="at", outputCol="bucket").transform(rows)
     else:
-        placed = rows.withColumn("bucket", F.lit(0.0))
+        placed = rows.withColumn("bucket", F.lit(0))
+    placed = placed.withColumn("bucket", F.col("bucket").cast("int"))  # Spark reuses a partitioning by whole numbers only
     last, firsts = len(cuts), [least, *cuts]
-    before = F.when(F.col("bucket") > 0, F.col("bucket") - 1).otherwise(F.lit(float(last)))
+    before = F.when(F.col("bucket") > 0, F.col("bucket") - 1).otherwise(F.lit(last))
     own, guest = F.struct("bucket", F.lit(False).alias("guest")), F.struct(before.alias("bucket"), F.lit(True).alias("guest"))
     places = F.when(F.col("at").isin(firsts), F.array(own, guest)).otherwise(F.array(own))
     in_order = Window.partitionBy("bucket").orderBy("guest", "id", F.xxhash64("text"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import (
+    backoff_scores,
     bpe_codec,
     fingerprints,
     licenses,
@@ -100,3 +101,11 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def fingerprinted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
     return fingerprints.fingerprint_edits(_table(spark, base_dir, "documents"))
+
+
+def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a word-pair model learnt from six sevenths of them."""
+    documents = _table(spark, base_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scores = backoff_scores.backoff_scores(documents, learn=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
