@@ -26,7 +26,7 @@ from callscope.llm.segments import RecentCache
 
 START, END = (xxhash.xxh64_intdigest(mark) for mark in (b" start", b" end"))  # no word holds a space
 DISCOUNTED = 5  # counts up to this one are discounted
-TEXT_AT_ONCE = 8_000_000  # bytes whose pairs are packed together
+TEXT_AT_ONCE = 6_000_000  # bytes whose pairs are packed together
 SPACES = "[\\x20\\x09-\\x0D]+"
 NUMBERS = {"first": "uint64", "second": "uint64", "learnt": "uint32", "times": "uint32", "docs": "uint16", "sizes": "uint32"}
 
@@ -107,11 +107,15 @@ class Share:
     """The distinct pairs of one share with their counts, and which of them each packed pair is."""
 
     def __init__(self, rows: pd.DataFrame):
-        self.contexts, first = np.unique(numbers(rows["first"], "uint64"), return_inverse=True)
-        self.words, second = np.unique(numbers(rows["second"], "uint64"), return_inverse=True)
-        pairs, self.which = np.unique(first * len(self.words) + second, return_inverse=True)
-        self.context, self.word = np.divmod(pairs, max(1, len(self.words)))
-        self.counts = np.bincount(self.which, numbers(rows["learnt"], "uint32"), len(pairs)).astype("int64")
+        self.contexts, pair = np.unique(numbers(rows.pop("first"), "uint64"), return_inverse=True)
+        self.words, second = np.unique(numbers(rows.pop("second"), "uint64"), return_inverse=True)
+        pair *= len(self.words)
+        pair += second
+        del second
+        pairs, which = np.unique(pair, return_inverse=True)
+        self.which = which.astype("int32")
+        self.context, self.word = (part.astype("int32") for part in np.divmod(pairs, len(self.words)))
+        self.counts = np.bincount(self.which, numbers(rows.pop("learnt"), "uint32"), len(pairs)).astype("int64")
 
     def sums(self, word_counts: np.ndarray, pair_stats: np.ndarray, word_stats: np.ndarray) -> np.ndarray:
         """Per context: occurrences, what remains of them, and the probability without context of the words seen after it."""
@@ -183,12 +187,17 @@ def score_share(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     known = word_counts[own.word] > 0
     base = np.log10((word_counts[own.word] + 1) / (word_stats[0] + word_stats[1] + 1))
 
-    times = numbers(rows["times"], "uint32").astype("int64")
-    occurring = np.repeat(own.which, times)
-    doc = numbers(rows["docs"], "uint16") + np.repeat(rows["base"].to_numpy(), rows["docs"].str.len() // 2)
-    docs, at = np.unique(doc, return_inverse=True)
+    occurring = np.repeat(own.which, numbers(rows["times"], "uint32"))
+    del own
+    doc = numbers(rows["docs"], "uint16").astype("int32")
+    # Documents are numbered within each packed row; here they get places one after another.
+    ends = np.cumsum(rows["docs"].str.len().to_numpy() // 2)
+    held = np.maximum.reduceat(doc, np.r_[0, ends[:-1]]) + 1
+    doc += np.repeat(np.cumsum(held) - held, np.diff(ends, prepend=0)).astype("int32")
+    present = np.flatnonzero(np.bincount(doc))
+    places = (np.repeat(rows["base"].to_numpy(), held) + _runs(held))[present]
     columns = {"n_known": known, "base_score": base, "score": score}
-    scored = pd.DataFrame({"row": docs, **{name: np.bincount(at, v[occurring]) for name, v in columns.items()}})
+    scored = pd.DataFrame({"row": places, **{name: np.bincount(doc, v[occurring])[present] for name, v in columns.items()}})
     described = rows[rows["ids"].notna()]
     facts = pd.DataFrame(
         {
@@ -215,7 +224,7 @@ def _split_contexts(documents: DataFrame, count: int, shares: int, sample_rows:
 
 
 def backoff_scores(
-    documents: DataFrame, learn: Column, share_bytes: int = 24_000_000, sample_rows: int = 2000, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, learn: Column, share_bytes: int = 16_000_000, sample_rows: int = 2000, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The log10 probability of every text under a model learnt from the documents that satisfy ``learn``.
 
