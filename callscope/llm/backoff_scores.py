@@ -26,7 +26,7 @@ from callscope.llm.segments import RecentCache
 
 START, END = (xxhash.xxh64_intdigest(mark) for mark in (b" start", b" end"))  # no word holds a space
 DISCOUNTED = 5  # counts up to this one are discounted
-TEXT_AT_ONCE = 6_000_000  # bytes whose pairs are packed together
+TEXT_AT_ONCE = 4_000_000  # bytes whose pairs are packed together
 SPACES = "[\\x20\\x09-\\x0D]+"
 NUMBERS = {"first": "uint64", "second": "uint64", "learnt": "uint32", "times": "uint32", "docs": "uint16", "sizes": "uint32"}
 
@@ -64,6 +64,12 @@ def word_probabilities(counts: np.ndarray, stats: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, discounted(counts, stats) / whole, 1 - mass / whole)
 
 
+def placed(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order and the place of each value among them, in little memory."""
+    distinct = np.unique(values)
+    return distinct, np.searchsorted(distinct, values).astype("int32")
+
+
 def _runs(lengths: np.ndarray) -> np.ndarray:
     """0, 1, ... for every length in turn."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -75,14 +81,20 @@ def pack_pairs(docs: pd.DataFrame, word_numbers: RecentCache, shares: int, split
     A pair stands once with its occurrences (``times``), those to learn from (``learnt``) and the
     documents of all occurrences. The first output row also describes the documents.
     """
-    lists = [[START, *map(word_numbers.__getitem__, text.lower().split()), END] for text in docs["text"]]
-    sizes = np.array([len(words) for words in lists])
-    words = np.fromiter(chain.from_iterable(lists), "uint64", sizes.sum())
+    lists = [np.fromiter(chain([START], map(word_numbers.__getitem__, text.lower().split()), [END]), "uint64") for text in docs["text"]]
+    sizes, words = np.array([len(words) for words in lists]), np.concatenate(lists)
+    del lists
     names, at = np.unique(words, return_inverse=True)
     inner = np.flatnonzero(words[1:] != START)
     pair = at[inner] * len(names) + at[inner + 1]
-    order = np.argsort(pair, kind="stable")
-    pair, doc = pair[order], np.repeat(np.arange(len(docs)), sizes)[inner][order]
+    del words, at
+    # Sorted by pair, then document, in one number: both are small enough, as the texts are.
+    pair *= len(docs)
+    pair += np.repeat(np.arange(len(docs), dtype="int32"), sizes)[inner]
+    del inner
+    pair.sort()
+    doc = (pair % len(docs)).astype("uint16")
+    pair //= len(docs)
     starts = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]])
     times = np.diff(np.r_[starts, len(pair)])
     learnt = np.add.reduceat(docs["learn"].to_numpy(bool)[doc].astype("int64"), starts)
@@ -107,13 +119,12 @@ class Share:
     """The distinct pairs of one share with their counts, and which of them each packed pair is."""
 
     def __init__(self, rows: pd.DataFrame):
-        self.contexts, pair = np.unique(numbers(rows.pop("first"), "uint64"), return_inverse=True)
-        self.words, second = np.unique(numbers(rows.pop("second"), "uint64"), return_inverse=True)
-        pair *= len(self.words)
-        pair += second
+        self.contexts, pair = placed(numbers(rows.pop("first"), "uint64"))
+        self.words, second = placed(numbers(rows.pop("second"), "uint64"))
+        pair = pair * np.int64(len(self.words)) + second
         del second
-        pairs, which = np.unique(pair, return_inverse=True)
-        self.which = which.astype("int32")
+        pairs, self.which = placed(pair)
+        del pair
         self.context, self.word = (part.astype("int32") for part in np.divmod(pairs, len(self.words)))
         self.counts = np.bincount(self.which, numbers(rows.pop("learnt"), "uint32"), len(pairs)).astype("int64")
 
