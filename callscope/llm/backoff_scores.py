@@ -198,27 +198,34 @@ def score_share(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     known = word_counts[own.word] > 0
     base = np.log10((word_counts[own.word] + 1) / (word_stats[0] + word_stats[1] + 1))
 
-    occurring = np.repeat(own.which, numbers(rows["times"], "uint32"))
-    del own
-    doc = numbers(rows["docs"], "uint16").astype("int32")
-    # Documents are numbered within each packed row; here they get places one after another.
-    ends = np.cumsum(rows["docs"].str.len().to_numpy() // 2)
-    held = np.maximum.reduceat(doc, np.r_[0, ends[:-1]]) + 1
-    doc += np.repeat(np.cumsum(held) - held, np.diff(ends, prepend=0)).astype("int32")
-    present = np.flatnonzero(np.bincount(doc))
-    places = (np.repeat(rows["base"].to_numpy(), held) + _runs(held))[present]
-    columns = {"n_known": known, "base_score": base, "score": score}
-    scored = pd.DataFrame({"row": places, **{name: np.bincount(doc, v[occurring])[present] for name, v in columns.items()}})
-    described = rows[rows["ids"].notna()]
-    facts = pd.DataFrame(
+    ends = np.cumsum(numbers(rows["times"], NUMBERS["times"]).astype("int64"))
+    starts, scored, first = np.r_[0, ends], [], 0
+    for times, docs in zip(rows["times"], rows["docs"]):
+        size, doc = len(times) // 4, np.frombuffer(docs, NUMBERS["docs"])
+        pairs = np.repeat(own.which[first : first + size], np.diff(starts[first : first + size + 1]))
+        first += size
+        present = np.flatnonzero(np.bincount(doc))
+        sums = [np.bincount(doc, values[pairs])[present].tobytes() for values in (known, base, score)]
+        scored.append((present.astype(NUMBERS["docs"]).tobytes(), *sums))
+    parts = pd.DataFrame(scored, columns=["docs", "known", "base_scores", "scores"])
+    return rows[["base", "sizes", "ids"]].reset_index(drop=True).join(parts).assign(train_tokens=word_stats[0])
+
+
+def total_scores(parts: pd.DataFrame) -> pd.DataFrame:
+    """The scores of the documents that were packed together, added up over all shares."""
+    described = parts[parts["ids"].notna()].iloc[0]
+    doc, ids = numbers(parts["docs"], NUMBERS["docs"]), described["ids"]
+    known, base, score = (np.bincount(doc, numbers(parts[c], "float64"), len(ids)) for c in ("known", "base_scores", "scores"))
+    return pd.DataFrame(
         {
-            "row": np.repeat(described["base"].to_numpy(), described["ids"].map(len)) + _runs(described["ids"].map(len).to_numpy("int64")),
-            "id": pd.Series([i for ids in described["ids"] for i in ids], dtype=object),
-            "n_tokens": numbers(described["sizes"].dropna(), NUMBERS["sizes"]),
-            "train_tokens": word_stats[0],
+            "id": pd.Series(list(ids), dtype=object),
+            "n_tokens": np.frombuffer(described["sizes"], NUMBERS["sizes"]).astype("int64"),
+            "n_known": known.astype("int64"),
+            "train_tokens": described["train_tokens"],
+            "base_score": base,
+            "score": score,
         }
     )
-    return pd.concat([facts, scored.assign(id=None, n_tokens=0, train_tokens=0)]).fillna({c: 0 for c in columns}).astype({"n_known": "int64"})
 
 
 def _split_contexts(documents: DataFrame, count: int, shares: int, sample_rows: int) -> dict[int, int]:
@@ -289,10 +296,9 @@ def backoff_scores(
         informed = informed.crossJoin(F.broadcast(gathered))
     else:
         informed = informed.withColumn("split", F.array().cast("array<struct<context: bigint, s0: double, s1: double, s2: double>>"))
-    scored = pairs.groupBy("share").cogroup(informed.groupBy("share")).applyInPandas(
-        score_share, "row bigint, id string, n_tokens bigint, train_tokens bigint, n_known bigint, base_score double, score double"
+    parts = "base bigint, sizes binary, ids array<string>, docs binary, known binary, base_scores binary, scores binary, train_tokens bigint"
+    scored = pairs.groupBy("share").cogroup(informed.groupBy("share")).applyInPandas(score_share, parts)
+    totals = scored.groupBy("base").applyInPandas(
+        total_scores, "id string, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     )
-    return scored.groupBy("row").agg(
-        F.first("id", ignorenulls=True).cast(documents.schema[id_col].dataType).alias(id_col),
-        *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "train_tokens", "base_score", "score")],
-    ).drop("row")
+    return totals.select(F.col("id").cast(documents.schema[id_col].dataType).alias(id_col), *totals.columns[1:])
