@@ -94,6 +94,7 @@ def _neighbours(documents: DataFrame, id_col: str, text_col: str, bucket_rows: i
     return (
         placed.withColumn("place", F.explode(places))
         .select("place.*", "id", "text")
+        .repartition(buckets, "bucket")  # so that few buckets, and the word counts of few, share a task's memory
         .withColumn("row", F.row_number().over(in_order))
         .withColumn("next", F.lead("text").over(in_order))
     )
