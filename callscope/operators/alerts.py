@@ -206,18 +206,32 @@ def _detail_map() -> Column:
     )
 
 
+def _slack_block(kind: str, text: Column | None = None, fields: Column | None = None) -> Column:
+    """A message block; all have one type, as an array needs, and JSON leaves out what is NULL."""
+    text_type, list_type = "struct<type: string, text: string>", "array<struct<type: string, text: string>>"
+    return F.struct(
+        F.lit(kind).alias("type"),
+        (F.lit(None) if text is None else text).cast(text_type).alias("text"),
+        (F.lit(None) if fields is None else fields).cast(list_type).alias("fields"),
+    )
+
+
 def _body(channel: Column) -> Column:
     """The channel's JSON message; delivery credentials are never part of a row."""
     details = F.col("_details")
     fields = F.transform(F.map_entries(details), lambda e: F.struct(e["key"].alias("name"), e["value"].alias("value")))
+
+    def markdown(text: Column) -> Column:
+        return F.struct(F.lit("mrkdwn").alias("type"), text.alias("text"))
+
     slack = F.to_json(
         F.struct(
             F.lit("LLM monitoring alert").alias("text"),
             F.array(
-                F.struct(F.lit("header").alias("type"), F.col("title").alias("text")),
-                F.struct(F.lit("section").alias("type"), F.col("message").alias("text")),
+                _slack_block("header", F.struct(F.lit("plain_text").alias("type"), F.col("title").alias("text"))),
+                _slack_block("section", markdown(F.col("message"))),
+                _slack_block("section", fields=F.transform(F.map_entries(details), lambda e: markdown(F.concat(F.lit("*"), e["key"], F.lit("*\n"), e["value"])))),
             ).alias("blocks"),
-            fields.alias("fields"),
         )
     )
     discord_color = F.when(F.col("color") == "danger", F.lit(0xF43F5E)).when(F.col("color") == "warning", F.lit(0xF59E0B)).otherwise(F.lit(0x6366F1))
@@ -246,17 +260,20 @@ def _body(channel: Column) -> Column:
             ).alias("payload"),
         )
     )
-    teams = F.to_json(
-        F.struct(
-            F.lit("AdaptiveCard").alias("type"),
-            F.lit("1.4").alias("version"),
-            F.array(
-                F.struct(F.lit("TextBlock").alias("type"), F.col("title").alias("text")),
-                F.struct(F.lit("TextBlock").alias("type"), F.col("message").alias("text")),
-            ).alias("body"),
-            F.transform(F.map_entries(details), lambda e: F.struct(e["key"].alias("title"), e["value"].alias("value"))).alias("facts"),
-        )
+    facts = F.transform(F.map_entries(details), lambda e: F.struct(e["key"].alias("title"), e["value"].alias("value")))
+    no_facts = F.lit(None).cast("array<struct<title: string, value: string>>")
+    block = F.lit("TextBlock").alias("type")
+    card = F.struct(
+        F.lit("AdaptiveCard").alias("type"),
+        F.lit("1.4").alias("version"),
+        F.array(
+            F.struct(block, F.col("title").alias("text"), no_facts.alias("facts")),
+            F.struct(block, F.col("message").alias("text"), no_facts.alias("facts")),
+            F.struct(F.lit("FactSet").alias("type"), F.lit(None).cast("string").alias("text"), facts.alias("facts")),
+        ).alias("body"),
     )
+    attachment = F.struct(F.lit("application/vnd.microsoft.card.adaptive").alias("contentType"), card.alias("content"))
+    teams = F.to_json(F.struct(F.lit("message").alias("type"), F.array(attachment).alias("attachments")))
     log = F.to_json(F.struct("alert_type", "title", "message", details.alias("details")))
     return (
         F.when(channel == "slack", slack)

@@ -32,7 +32,7 @@ def _default_versions(registry: DataFrame) -> DataFrame:
     )
 
 
-def _merged_variables(variables_json: Column, prompt: Column) -> Column:
+def merged_variables(variables_json: Column, prompt: Column) -> Column:
     """Variables as JSON with ``prompt`` added unless already present; invalid JSON stays as given."""
     base = variables_map(variables_json)
     add = prompt.isNotNull() & ~F.map_contains_key(base, F.lit("prompt"))
@@ -50,7 +50,7 @@ def ab_arms(ab_requests: DataFrame, registry: DataFrame, policy: ScreeningPolicy
         "timestamp",
         "name",
         "system",
-        _merged_variables(F.col("variables_json"), F.col("prompt")).alias("variables_json"),
+        merged_variables(F.col("variables_json"), F.col("prompt")).alias("variables_json"),
         F.inline(
             F.array(
                 F.struct(F.lit("A").alias("arm"), F.coalesce(F.col("version_a"), F.col("_low1")).alias("version")),

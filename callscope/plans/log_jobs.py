@@ -11,6 +11,7 @@ from callscope.plans.request_metrics import REQUESTS_WINDOW_SQL, WHOLE_LOG_HOURS
 from callscope.schemas import TABLES
 from callscope.sources import ingest
 from callscope.sources.tables import read_table
+from callscope.sources.versioned import new_folder
 
 # Default search of the prompt previews: refund requests, in any case or script.
 DEFAULT_SEARCH = r"\brefund\w*"
@@ -113,10 +114,9 @@ def export_requests_full(
     model_name: str | None = None,
     out_path: str | None = None,
 ) -> DataFrame:
-    """The export rows; with ``out_path`` they are also written as one CSV file with a header."""
+    """The export rows, which are also written as CSV files: parts in row order, each with a header."""
     rows = views.export_rows(_requests(spark, base_dir), as_of, hours, model_name)
-    if out_path:
-        views.write_csv(rows, out_path)
+    views.write_csv(rows, out_path or new_folder(spark, "export_requests_full"), one_file=False)
     return rows
 
 
@@ -158,38 +158,40 @@ def export_violations(
 def write_request_spans(
     spark: SparkSession, base_dir: str, max_tokens: int = DEFAULT_MAX_TOKENS, out_path: str | None = None
 ) -> DataFrame:
-    """One span per request; with ``out_path`` the span table is also written as Parquet."""
+    """The span table at ``out_path`` (by default a new folder), rewritten with one span per request."""
     # Span columns are computed on every copy and copies dropped afterwards: lengths, not texts, move.
     spans = once(request_spans(_requests(spark, base_dir), max_tokens), "request_id")
-    if out_path:
-        spans.write.mode("overwrite").parquet(out_path)
-    return spans
+    out_path = out_path or new_folder(spark, "request_spans")
+    spans.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def _land(
+    spark: SparkSession, job: str, landed: DataFrame, bad: DataFrame, table_path: str | None, quarantine_path: str | None
+) -> DataFrame:
+    folder = new_folder(spark, job)
+    table_path = table_path or f"{folder}/table"
+    ingest.write_partitioned(landed, table_path)
+    ingest.write_quarantine(bad, quarantine_path or f"{folder}/quarantine")
+    return spark.read.schema(landed.schema).parquet(table_path)
 
 
 def ingest_requests(
     spark: SparkSession, base_dir: str, table_path: str | None = None, quarantine_path: str | None = None
 ) -> DataFrame:
-    """The landed request table; with paths it is written partitioned by event date, plus the quarantine."""
-    landed, bad = ingest.landed_requests(_requests(spark, base_dir))
-    if table_path:
-        ingest.write_partitioned(landed, table_path)
-    if quarantine_path:
-        ingest.write_quarantine(bad, quarantine_path)
-    return landed
+    """Land the request log in the table at ``table_path``, by event date, and return that table.
+
+    Rows without a required column go to the quarantine. Both paths are new folders by default.
+    """
+    return _land(spark, "ingest_requests", *ingest.landed_requests(_requests(spark, base_dir)), table_path, quarantine_path)
 
 
 def ingest_violations(
     spark: SparkSession, base_dir: str, table_path: str | None = None, quarantine_path: str | None = None
 ) -> DataFrame:
-    """The landed violation table with its metadata parsed field by field; with paths it is written by event
-    date, plus the quarantine.
-    """
+    """Land the violation log, its metadata parsed field by field, as :func:`ingest_requests` does the request log."""
     landed, bad = ingest.landed_violations(read_table(spark, base_dir, "guardrail_logs"))
-    if table_path:
-        ingest.write_partitioned(landed, table_path)
-    if quarantine_path:
-        ingest.write_quarantine(bad, quarantine_path)
-    return landed
+    return _land(spark, "ingest_violations", landed, bad, table_path, quarantine_path)
 
 
 def _series_job(fn):

@@ -15,6 +15,7 @@ from callscope.plans.inference import recorded_completions, with_prompts
 from callscope.plans.observe import checkpointed, observe, write_observation
 from callscope.plans.request_metrics import WHOLE_LOG_HOURS
 from callscope.sources.tables import read_table
+from callscope.sources.versioned import new_folder
 
 
 def observe_calls(
@@ -23,7 +24,12 @@ def observe_calls(
     policy: ScreeningPolicy = DEFAULT_POLICY,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """The request rows of the observed calls; with ``out_dir`` all four outputs are appended there."""
+    """The request rows of the observed calls.
+
+    Requests, violations, rejects and alerts are written under ``out_dir``, by default a new folder; observing
+    the same calls again rewrites them.
+    """
+    out_dir = out_dir or new_folder(spark, "observe_calls")
     result = observe(
         read_table(spark, base_dir, "call_inputs"),
         read_table(spark, base_dir, "prompt_templates"),
@@ -32,11 +38,10 @@ def observe_calls(
         read_table(spark, base_dir, "threshold_overrides"),
         policy=policy,
         # Writing four outputs: the screened texts are checkpointed once and shared.
-        materialize=checkpointed if out_dir else None,
+        materialize=checkpointed,
     )
-    if out_dir:
-        write_observation(result, out_dir)
-    return result["requests"]
+    write_observation(result, out_dir, batch_id=0)
+    return spark.read.schema(result["requests"].schema).parquet(f"{out_dir}/requests").drop("batch_id")
 
 
 def complete_prompts(spark: SparkSession, base_dir: str) -> DataFrame:

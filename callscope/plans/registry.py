@@ -10,6 +10,7 @@ from callscope.operators.calls import validate_calls as _validate_calls
 from callscope.operators.window import AsOf
 from callscope.plans.request_metrics import REQUESTS_WINDOW_SQL, WHOLE_LOG_HOURS, mean_sql, round_sql
 from callscope.sources.tables import read_table
+from callscope.sources.versioned import current_table, new_folder, replace_table
 
 # A version whose error rate in the log exceeds this share (percent) is retired by default.
 RETIRE_ERROR_RATE_PCT = 10.0
@@ -19,6 +20,12 @@ def _registry(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "prompt_templates")
 
 
+def _stored_registry(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """The registry kept at ``path``, which starts as the one in ``base_dir``."""
+    stored = current_table(spark, path)
+    return replace_table(_registry(spark, base_dir), path) if stored is None else stored
+
+
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "llm_requests")
 
@@ -36,17 +43,28 @@ def validate_templates(spark: SparkSession, base_dir: str) -> DataFrame:
 def register_templates(
     spark: SparkSession, base_dir: str, registry_path: str | None = None, rejects_path: str | None = None
 ) -> DataFrame:
-    """New registry rows for valid submissions; with paths they are appended and rejects written."""
-    accepted, rejected = templates.register_templates(
-        _registry(spark, base_dir), read_table(spark, base_dir, "template_submissions")
-    )
-    if registry_path:
-        accepted.drop("seq").write.mode("append").parquet(registry_path)
-    if rejects_path:
-        rejected.write.mode("overwrite").parquet(rejects_path)
+    """Add valid submissions to the registry kept at ``registry_path`` as new versions, and return these.
+
+    Submissions with reasons against them replace the table at ``rejects_path``. Both are new folders by default.
+    """
+    folder = new_folder(spark, "register_templates")
+    registry_path = registry_path or f"{folder}/registry"
+    registry = _stored_registry(spark, base_dir, registry_path)
+    accepted, rejected = templates.register_templates(registry, read_table(spark, base_dir, "template_submissions"))
+    replace_table(registry.unionByName(accepted.drop("seq")), registry_path)
+    replace_table(rejected, rejects_path or f"{folder}/rejected")
     return accepted
 
 
+def import_templates(spark: SparkSession, base_dir: str, seed: DataFrame, registry_path: str | None = None) -> DataFrame:
+    """Add the seed templates that the registry kept at ``registry_path`` lacks, and return them."""
+    registry_path = registry_path or new_folder(spark, "import_templates")
+    registry = _stored_registry(spark, base_dir, registry_path)
+    added = templates.import_templates(registry, seed)
+    replace_table(registry.unionByName(added), registry_path)
+    return added
+
+
 def failing_versions(requests: DataFrame, max_error_rate_pct: float = RETIRE_ERROR_RATE_PCT) -> DataFrame:
     """(name, version) keys of template versions whose logged error rate exceeds the limit."""
     metrics = experiments.version_metrics(requests, None, WHOLE_LOG_HOURS)
@@ -62,15 +80,17 @@ def deactivate_templates(
     registry_path: str | None = None,
     unknown_path: str | None = None,
 ) -> DataFrame:
-    """The registry with the given versions deactivated; by default, versions failing in the log."""
+    """The registry kept at ``registry_path`` with the given versions deactivated; by default, versions failing in the log.
+
+    Keys that name no template replace the table at ``unknown_path``. Both are new folders by default.
+    """
+    folder = new_folder(spark, "deactivate_templates")
+    registry_path = registry_path or f"{folder}/registry"
     if keys is None:
         keys = failing_versions(_requests(spark, base_dir))
-    updated, unknown = templates.deactivate_templates(_registry(spark, base_dir), keys)
-    if registry_path:
-        updated.write.mode("overwrite").parquet(registry_path)
-    if unknown_path:
-        unknown.write.mode("overwrite").parquet(unknown_path)
-    return updated
+    updated, unknown = templates.deactivate_templates(_stored_registry(spark, base_dir, registry_path), keys)
+    replace_table(unknown, unknown_path or f"{folder}/unknown")
+    return replace_table(updated, registry_path)
 
 
 def list_templates(

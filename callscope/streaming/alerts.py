@@ -1,112 +1,35 @@
 """Threshold alerts with cooldown over the request log read as a stream.
 
-The cooldown depends on the order of breaches in event time, and rows arrive up
-to 48 hours late. Each micro-batch therefore holds back breaches that a late row
-could still precede (those newer than the newest event time minus the lateness
-bound), folds the rest in time order starting from the last fired time of each
-alert type, and appends the fired alerts to the outbox. The clock, the held-back
-breaches and the last fired times are written per batch id next to the outbox,
-so a replayed batch rewrites its own rows and a restart continues from the last
-finished batch. At the end of the input, ``flush`` folds the held-back tail.
+Whether a breach fires depends on all earlier ones in event time, and a request may
+arrive late by any amount. So the stream only finds breaches, a small part of the log,
+and keeps them in a table of their own. Each micro-batch writes its own partition: a
+replayed batch rewrites its rows, and none is lost or counted twice. Once the stream
+has read what there is, the cooldown is settled over all breaches found so far, and
+the result replaces the outbox in one step. A late breach thus corrects what had fired
+before it came, and the outbox always equals the batch job over the same requests.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callscope.operators.alerts import CHANNELS, DEFAULT_COOLDOWN_SECONDS, alert_cooldown, alert_outbox, threshold_alerts
-from callscope.sources.tables import read_table
-from callscope.streaming.live import _requests_stream
+from callscope.sources.tables import read_stream, read_table
+from callscope.sources.versioned import current_table, parquet_or_none, replace_table
 from callscope.streaming.runtime import run_available, run_dir, write_batch
 
-LATENESS_US = 49 * 3600 * 1_000_000
-PENDING_KEYS = ["alert_type", "request_id"]
-STATE_SCHEMAS = {
-    "pending": "request_id bigint, metric string, alert_type string, timestamp timestamp, model_name string, "
-    "value double, threshold double, title string, color string, message string, batch_id bigint",
-    "fired": "alert_type string, last_fired_us bigint, batch_id bigint",
-    "clock": "clock_us bigint, batch_id bigint",
-}
+BREACH_SCHEMA = (
+    "request_id bigint, metric string, alert_type string, timestamp timestamp, model_name string, "
+    "value double, threshold double, title string, color string, message string"
+)
 OUTBOX_SCHEMA = (
     "alert_type string, request_id bigint, channel string, fired_at timestamp, model_name string, "
     "title string, color string, body string"
 )
 
 
-def _read_batch(spark: SparkSession, state: str, part: str, batch_id: int) -> DataFrame:
-    """Rows a batch wrote to one state table (none if it wrote nothing there)."""
-    reader = spark.read.schema(STATE_SCHEMAS[part])
-    try:
-        df = reader.parquet(f"{state}/{part}")
-    except Exception:  # the folder does not exist yet
-        return spark.createDataFrame([], STATE_SCHEMAS[part]).drop("batch_id")
-    return df.where(F.col("batch_id") == batch_id).drop("batch_id")
-
-
-def _last_batch(spark: SparkSession, state: str, before: int | None = None) -> int | None:
-    """Id of the latest batch whose state was written (optionally before ``before``), or None."""
-    try:
-        clock = spark.read.schema(STATE_SCHEMAS["clock"]).parquet(f"{state}/clock")
-    except Exception:  # no batch finished yet
-        return None
-    if before is not None:
-        clock = clock.where(F.col("batch_id") < before)
-    row = clock.agg(F.max("batch_id")).first()
-    return None if row is None or row[0] is None else int(row[0])
-
-
-def _carried(spark: SparkSession, state: str, batch_id: int | None):
-    if batch_id is None:
-        return None, None, None
-    pending = _read_batch(spark, state, "pending", batch_id)
-    last = _read_batch(spark, state, "fired", batch_id)
-    clock = _read_batch(spark, state, "clock", batch_id).first()
-    return pending, last, (clock["clock_us"] if clock else None)
-
-
-def _fold_and_write(
-    breaches: DataFrame,
-    pending: DataFrame | None,
-    last: DataFrame | None,
-    clock_us: int | None,
-    cooldown_seconds: int,
-    channels: Sequence[str],
-    d: str,
-    batch_id: int,
-    everything: bool = False,
-) -> None:
-    candidates = breaches if pending is None else breaches.unionByName(pending)
-    # Kept for this batch's writes; a lost block is recomputed from the replayable batch.
-    candidates = candidates.dropDuplicates(PENDING_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
-    if everything or clock_us is None:
-        final, held = candidates, candidates.limit(0)
-    else:
-        mark = F.unix_micros("timestamp") < F.lit(clock_us - LATENESS_US)
-        final, held = candidates.where(mark), candidates.where(~mark)
-    fired = alert_cooldown(final, cooldown_seconds, last_fired=last).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        outbox = alert_outbox(fired, channels)
-        spark = breaches.sparkSession
-        if everything:
-            outbox.write.mode("overwrite").parquet(f"{d}/outbox_tail")
-            return
-        write_batch(outbox, f"{d}/outbox", batch_id)
-        new_last = fired.select("alert_type", F.unix_micros("fired_at").alias("last_fired_us"))
-        if last is not None:
-            new_last = new_last.unionByName(last)
-        new_last = new_last.groupBy("alert_type").agg(F.max("last_fired_us").alias("last_fired_us"))
-        write_batch(new_last, f"{d}/state/fired", batch_id)
-        write_batch(held, f"{d}/state/pending", batch_id)
-        write_batch(spark.createDataFrame([(clock_us,)], "clock_us bigint"), f"{d}/state/clock", batch_id)
-    finally:
-        fired.unpersist()
-        candidates.unpersist()
-
-
 def stream_alerts(
     spark: SparkSession,
     base_dir: str,
@@ -114,53 +37,39 @@ def stream_alerts(
     cooldown_seconds: int = DEFAULT_COOLDOWN_SECONDS,
     run: str | None = None,
     max_files_per_trigger: int | None = None,
-    flush: bool = True,
 ) -> DataFrame:
-    """Stream the request log into the alert outbox; returns the outbox (with the flushed tail)."""
+    """Read the request log as a stream to its present end, settle the alerts and return the outbox.
+
+    ``run`` names the folder of an earlier run to continue from its checkpoint.
+    """
     unknown = set(channels) - set(CHANNELS)
     if unknown:
         raise ValueError(f"unknown channels {sorted(unknown)}")
     d = run_dir(spark, "stream_alerts", run)
     overrides = read_table(spark, base_dir, "threshold_overrides")
-    rows = _requests_stream(
-        spark, base_dir, ["timestamp", "model_name", "latency_ms", "estimated_cost"], max_files_per_trigger
+    rows = read_stream(spark, base_dir, "llm_requests", max_files_per_trigger).select(
+        "id", "timestamp", "model_name", "latency_ms", "estimated_cost"
     )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        pending, last, clock = _carried(spark, f"{d}/state", _last_batch(spark, f"{d}/state", before=batch_id))
-        newest = batch.agg(F.max(F.unix_micros("timestamp"))).first()[0]
-        known = [v for v in (clock, newest) if v is not None]
-        clock = max(known) if known else None
-        _fold_and_write(threshold_alerts(batch, overrides), pending, last, clock, cooldown_seconds, channels, d, batch_id)
+    def find_breaches(batch: DataFrame, batch_id: int) -> None:
+        write_batch(threshold_alerts(batch, overrides), f"{d}/breaches", batch_id)
 
-    run_available(rows.writeStream.foreachBatch(process), f"{d}/checkpoint")
-    if flush:
-        flush_alerts(spark, d, cooldown_seconds, channels)
-    return read_outbox(spark, d)
+    run_available(rows.writeStream.foreachBatch(find_breaches), f"{d}/checkpoint")
+    return settle_alerts(spark, d, cooldown_seconds, channels)
 
 
-def flush_alerts(
+def settle_alerts(
     spark: SparkSession, d: str, cooldown_seconds: int = DEFAULT_COOLDOWN_SECONDS, channels: Sequence[str] = ()
-) -> None:
-    """At the end of the input, fold the held-back breaches into ``outbox_tail`` (rewritten on each flush)."""
-    pending, last, clock = _carried(spark, f"{d}/state", _last_batch(spark, f"{d}/state"))
-    if pending is None:
-        return
-    _fold_and_write(pending, None, last, clock, cooldown_seconds, channels, d, -1, everything=True)
+) -> DataFrame:
+    """Apply the cooldown to all breaches found so far and make the fired alerts the outbox of run folder ``d``."""
+    found = parquet_or_none(spark, f"{d}/breaches", f"{BREACH_SCHEMA}, batch_id bigint")
+    breaches = spark.createDataFrame([], BREACH_SCHEMA) if found is None else found.drop("batch_id")
+    # A request delivered twice breaches its limit once.
+    once = breaches.dropDuplicates(["alert_type", "request_id"])
+    return replace_table(alert_outbox(alert_cooldown(once, cooldown_seconds), channels), f"{d}/outbox")
 
 
 def read_outbox(spark: SparkSession, d: str) -> DataFrame:
-    """The outbox of a stream_alerts run folder, with its flushed tail."""
-    parts = []
-    for sub in ("outbox", "outbox_tail"):
-        try:
-            df = spark.read.schema(OUTBOX_SCHEMA + (", batch_id bigint" if sub == "outbox" else "")).parquet(f"{d}/{sub}")
-        except Exception:  # nothing was written there
-            continue
-        parts.append(df.drop("batch_id"))
-    if not parts:
-        return spark.createDataFrame([], OUTBOX_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The settled outbox of a run folder; empty before the first settlement."""
+    settled = current_table(spark, f"{d}/outbox")
+    return spark.createDataFrame([], OUTBOX_SCHEMA) if settled is None else settled

@@ -13,16 +13,15 @@ from callscope.plans import feedback_jobs, log_jobs, request_metrics
 from callscope.sources.tables import read_table
 
 
-def test_full_export_is_one_csv_with_header(spark, sf0001, scratch_dir):
+def test_full_export_keeps_the_row_order_over_its_parts(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "export")
     rows = log_jobs.export_requests_full(spark, sf0001, out_path=out)
-    files = [f for f in os.listdir(out) if f.endswith(".csv")]
-    assert len(files) == 1
-    with open(os.path.join(out, files[0]), encoding="utf-8") as fh:
-        header = fh.readline().strip()
-    assert header.split(",") == rows.columns
-    back = spark.read.option("header", "true").csv(out)
-    assert back.count() == rows.count()
+    ids = []
+    for name in sorted(f for f in os.listdir(out) if f.endswith(".csv")):
+        with open(os.path.join(out, name), encoding="utf-8") as part:
+            assert part.readline().strip().split(",") == rows.columns
+        ids += [int(r["id"]) for r in spark.read.option("header", "true").option("multiLine", "true").option("escape", "\\").csv(os.path.join(out, name)).collect()]
+    assert ids == [r["id"] for r in rows.collect()]
 
 
 def test_span_table_and_outbox_are_written(spark, sf0001, scratch_dir):

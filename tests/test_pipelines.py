@@ -78,7 +78,7 @@ def test_violation_metadata_is_parsed_field_by_field(spark, odd_dir):
 def test_observe_write_path(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "observed")
     requests = pipelines.observe_calls(spark, sf001, out_dir=out)
-    written = {name: spark.read.parquet(os.path.join(out, name)) for name in ("requests", "violations", "rejects", "alerts")}
+    written = {name: spark.read.parquet(os.path.join(out, name)).drop("batch_id") for name in ("requests", "violations", "rejects", "alerts")}
     assert rows(written["requests"]) == rows(requests)
     reqs = written["requests"]
     assert reqs.count() == reqs.select("id").distinct().count()
@@ -128,17 +128,20 @@ def test_live_metrics_equal_the_batch_series(spark, sf001, scratch_dir):
 
 
 @pytest.mark.parametrize("cooldown", [300, 3600])
-def test_stream_alerts_equal_batch_across_restart(spark, sf001, scratch_dir, cooldown):
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])  # in the odd table, first copies come up to 720 hours late
+def test_stream_alerts_equal_batch_across_restart(spark, request, folder, scratch_dir, cooldown):
+    source = request.getfixturevalue(folder)
     base = os.path.join(scratch_dir, "tables")
     os.makedirs(base)
-    link_static(sf001, base)
-    write_next = split_table(sf001, base, "llm_requests", 4, first=2)
+    link_static(source, base)
+    write_next = split_table(source, base, "llm_requests", 4, first=2)
     run = os.path.join(scratch_dir, "alerts")
-    stream_alerts.stream_alerts(spark, base, cooldown_seconds=cooldown, run=run, max_files_per_trigger=1, flush=False)
+    stream_alerts.stream_alerts(spark, base, cooldown_seconds=cooldown, run=run, max_files_per_trigger=1)
     write_next(4)
-    got = stream_alerts.stream_alerts(spark, base, cooldown_seconds=cooldown, run=run, max_files_per_trigger=1)
-    req = once(read_table(spark, sf001, "llm_requests"), "id")
-    want = alert_ops.raise_alerts(req, read_table(spark, sf001, "threshold_overrides"), (), cooldown)
+    stream_alerts.stream_alerts(spark, base, cooldown_seconds=cooldown, run=run, max_files_per_trigger=1)
+    got = stream_alerts.read_outbox(spark, run)
+    req = once(read_table(spark, source, "llm_requests"), "id")
+    want = alert_ops.raise_alerts(req, read_table(spark, source, "threshold_overrides"), (), cooldown)
     assert rows(got) == rows(want)
 
 
