@@ -44,6 +44,36 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _packed(base: np.integer, steps: np.ndarray) -> bytes:
+    """A number and unsigned ones that follow from it, the latter in as few bytes each as the largest needs."""
+    steps = steps.astype("<u8")
+    width = max(1, (int(steps.max()).bit_length() + 7) // 8)
+    return base.tobytes() + bytes([width]) + steps.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> tuple[np.integer, np.ndarray]:
+    """What ``_packed`` was given."""
+    steps = np.zeros(((len(data) - 9) // data[8], 8), np.uint8)
+    steps[:, : data[8]] = np.frombuffer(data, np.uint8, offset=9).reshape(-1, data[8])
+    return np.frombuffer(data, kind, 1)[0], steps.view("<u8").ravel()
+
+
+def _packed_digits(keys: np.ndarray, owners: np.ndarray) -> tuple[bytes, bytes]:
+    """Ascending keys as differences, and owners as distances from the smallest."""
+    least = owners.min()
+    return _packed(keys[0], np.diff(keys, prepend=keys[:1])), _packed(least, owners.view(np.uint64) - least.view(np.uint64))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    first, steps = _unpacked(data, np.uint64)
+    return first + np.cumsum(steps, dtype=np.uint64)
+
+
+def _unpacked_owners(data: bytes) -> np.ndarray:
+    least, above = _unpacked(data, np.int64)
+    return (above + least.view(np.uint64)).view(np.int64)
+
+
 class Block:
     """Documents in id order as one run of bytes."""
 
@@ -107,9 +137,9 @@ class Digits:
         """Rows for the buckets; ``bare`` ones hold half the key and no owner."""
         bucket = ((self.keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
         cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
-        keys = self.keys.astype(np.uint32) if bare else self.keys
         return [
-            (block, number, i, keys[a:b].tobytes(), None if bare else self.owner[a:b].tobytes())
+            (block, number, i)
+            + ((self.keys[a:b].astype(np.uint32).tobytes(), None) if bare else _packed_digits(self.keys[a:b], self.owner[a:b]))
             for i, (a, b) in enumerate(zip(cuts, cuts[1:]))
             if a < b
         ]
@@ -137,20 +167,21 @@ def _compared(messages: pd.DataFrame) -> pd.DataFrame:
     if messages["bucket"].iloc[0] < 0:  # answers of earlier passes on their way back to their block
         return messages.assign(bucket=-1 - messages["bucket"])
     bare = messages["owners"].iloc[0] is None
-    keys = [np.frombuffer(k, np.uint32 if bare else np.uint64) for k in messages["keys"]]
+    keys = [np.frombuffer(k, np.uint32) if bare else _unpacked_keys(k) for k in messages["keys"]]
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
     together = np.concatenate(keys)
+    del keys
     if bare:
         _, entry, count = np.unique(together, return_inverse=True, return_counts=True)
         bits = count[entry] > 1
     else:
-        owners = np.concatenate([np.frombuffer(o, np.int64) for o in messages["owners"]])
+        owners = np.concatenate([_unpacked_owners(o) for o in messages["owners"]])
         order = np.lexsort((owners, together))
         ordered = together[order]
         new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
         least = owners[order][new][np.cumsum(new) - 1]
         bits = np.empty(len(owners), bool)
         bits[order] = owners[order] > least
-    cuts = np.cumsum([len(k) for k in keys])[:-1]
     parts = np.split(bits, cuts)
     return messages.assign(
         keys=[np.packbits(p).tobytes() for p in parts], owners=[len(p).to_bytes(8, "little") for p in parts]
@@ -181,7 +212,7 @@ def _digits(block: Block, answers: pd.DataFrame, number: int) -> tuple[Digits, l
             first = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
             last, doc = first, np.repeat(doc, count)
         if number == 1:
-            keys.append(gram)
+            keys.append(_mixed(gram))  # the smallest grams were chosen, which would crowd the low buckets
         elif number == 2:
             keys.append(_mixed(windows[first] * np.uint64(3) + windows[last] + (last - first).astype(np.uint64)))
         else:
