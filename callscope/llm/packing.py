@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.llm.bpe_codec import encoding_of_json
-from callscope.llm.segments import RecentCache, parts
+from callscope.llm.segments import RecentCache, parts, slices
 
 END = np.array([0], "<u4").tobytes()
 PIECES = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -148,16 +148,14 @@ def pack_documents(
 
     def tokenised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = text_ids(path)
-        for docs in batches:
+        for docs in (few for batch in batches for few in slices(batch)):
             rows = []
-            for text in docs.pop("text"):
+            for text in docs["text"]:
                 ids = encoder.of(text)
                 full = len(ids) - len(ids) % whole
                 checks = [crc32(ids[i : i + whole]) for i in range(0, full, whole)]
                 rows.append((len(ids) // 4, checks, ids if with_ids else ids[full:]))
-            yield docs.assign(**dict(zip(("tokens", "checks", "ids"), map(list, zip(*rows))))) if rows else docs.assign(
-                tokens=[], checks=[], ids=[]
-            )
+            yield docs.drop(columns="text").assign(**dict(zip(("tokens", "checks", "ids"), map(list, zip(*rows)))))
 
     def packed(key: tuple, docs: pd.DataFrame) -> pd.DataFrame:
         docs = docs.sort_values(["tokens", "id"], kind="stable").reset_index(drop=True)

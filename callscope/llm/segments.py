@@ -8,7 +8,10 @@ therefore always starts a new token, whatever follows or precedes it.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
 WIDE = re.compile(r" \s|\s ")
@@ -19,6 +22,14 @@ def parts(text: str) -> list[str]:
     return CUT.split(text) if WIDE.search(text) else text.split(" ")
 
 
+def slices(rows: pd.DataFrame, text_col: str = "text", chars: int = 1 << 20) -> Iterator[pd.DataFrame]:
+    """``rows`` in order, in frames whose texts have about ``chars`` characters together, or one long text."""
+    so_far = np.cumsum([len(t) if t else 0 for t in rows[text_col]], dtype=np.int64)
+    starts = np.flatnonzero(np.diff(so_far // chars, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(rows)]):
+        yield rows.iloc[start:end]
+
+
 class RecentCache(dict):
     """``compute(key)`` by key, kept for the keys used of late: between ``limit`` and twice as many."""
 
