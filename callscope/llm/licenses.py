@@ -28,20 +28,47 @@ TEXT_SENTENCES = {
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "apache-file": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-use": "you may not use this file except in compliance with the License.",
-    "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;",
-    "gpl-2-version": "either version 2 of the License, or (at your option) any later version.",
-    "gpl-3-version": "either version 3 of the License, or (at your option) any later version.",
-    "gpl-2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
-    "gpl-3-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "mpl-2-file": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
+# The GNU licences: name and version. Their file headers differ in nothing else.
+GNU = {
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+for _licence, (_name, _version) in GNU.items():
+    _terms = f"you can redistribute it and/or modify it under the terms of the {_name}"
+    _published = "as published by the Free Software Foundation"
+    _later = f"either version {_version} of the License, or (at your option) any later version."
+    TEXT_SENTENCES |= {
+        f"{_name} terms": f"{_terms} {_published};",
+        f"version {_version}": _later,
+        f"{_licence}-terms": f"{_terms} {_published}, {_later}",
+        f"{_licence}-only": f"{_terms} version {_version} {_published}.",
+    }
+
+# The headings that full licence texts begin with.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+TEXT_SENTENCES |= {f"title-{licence}": title for licence, title in TITLES.items()}
+
 # Licences by their SPDX identifier, with the names that one-sentence notices use.
 NOTICE_NAMES = {
     "MIT": ["MIT License", "MIT"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPLv2", "GPL-2.0"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPLv3", "GPL-3.0"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPLv2.1", "LGPL-2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3", "LGPL-3.0"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3", "AGPL-3.0"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL-2.0"],
@@ -56,9 +83,15 @@ NOTICE_NAMES = {
     "CC-BY-ND-4.0": ["CC BY-ND 4.0"],
 }
 
-# A notice: an optional subject, a verb, an optional article and a licence's name.
-NOTICE = r"^(?:this \w+ is |it is |code is |content is )?(?:licensed|released|distributed|available|published) under (?:the |an? )?(?:terms of the )?"
+for _licence in GNU:
+    NOTICE_NAMES[_licence] += [f"{_licence}-only", f"{_licence}-or-later"]
+
+# A notice: an optional subject, a verb, an optional article and the names of one or more licences.
+NOTICE = r"^(?:this \w+ is |it is |code is |content is )?(?:licensed|released|distributed|available|published) under (?:either of |either )?(?:the |an? )?(?:terms of (?:either )?the )?"
 TAG = r"^(?:.* )?spdx license identifier "
+# What stands between the licences of a choice or an SPDX expression, but not inside "or later".
+BETWEEN = r" (?:or(?! later)|and|with) (?:the )?"
+LINK = r"<[^<>]{1,300}>|\([^()]{0,300}https?:[^()]{1,300}\)"
 
 # Licence rules in order: the sentence sequence of a full text or header names the licence.
 # A sequence that a longer rule above contains is not reported again.
@@ -68,11 +101,10 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-file", "apache-use"]),
-    ("GPL-3.0", ["gpl-3-terms"]),
-    ("GPL-3.0", ["gpl-terms", "gpl-3-version"]),
-    ("GPL-2.0", ["gpl-2-terms"]),
-    ("GPL-2.0", ["gpl-terms", "gpl-2-version"]),
+    *[(licence, [ids]) for licence in GNU for ids in (f"{licence}-terms", f"{licence}-only")],
+    *[(licence, [f"{name} terms", f"version {version}"]) for licence, (name, version) in GNU.items()],
     ("MPL-2.0", ["mpl-2-file"]),
+    *[(licence, [f"title-{licence}"]) for licence in TITLES],
     *[(licence, [f"notice-{licence}"]) for licence in NOTICE_NAMES],
 ]
 
@@ -94,21 +126,23 @@ def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order.
 
     Sentences end at punctuation before white space or at a blank line, so they may
-    run over line ends; a notice may also stand on a line of its own.
+    run over line ends; a notice may also stand on a line of its own. A notice or an
+    SPDX expression that names several licences gives an identifier for each.
     """
     full = _known([(sentence, i) for i, sentence in TEXT_SENTENCES.items()])
     names = _known([(name, f"notice-{licence}") for licence, own in NOTICE_NAMES.items() for name in own])
 
     def identify(sentence: Column) -> Column:
         plain = normalised(sentence)
-        name = F.regexp_replace(F.regexp_replace(plain, NOTICE, "\x01"), TAG, "\x01")
-        notice = F.when(name.startswith("\x01"), names[F.substring(name, 2, 200)])
-        return F.coalesce(full[plain], notice)
+        named = F.regexp_replace(normalised(F.regexp_replace(sentence, LINK, " ")), " at your option$", "")
+        named = F.regexp_replace(F.regexp_replace(named, NOTICE, "\x01"), TAG, "\x01")
+        notices = F.transform(F.split(F.substring(named, 2, 1000), BETWEEN), lambda name: names[name])
+        return F.when(full[plain].isNotNull(), F.array(full[plain])).when(named.startswith("\x01"), notices)
 
     sentences = F.split(text, f"{SENTENCE_END}|{BLANK_LINE}")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(HINT))
-    by_sentence = F.array_compact(F.transform(sentences, identify))
-    by_line = F.array_compact(F.transform(lines, identify))
+    by_sentence = F.array_compact(F.flatten(F.array_compact(F.transform(sentences, identify))))
+    by_line = F.array_compact(F.flatten(F.array_compact(F.transform(lines, identify))))
     return F.concat(by_sentence, F.array_except(by_line, by_sentence))
 
 

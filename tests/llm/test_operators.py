@@ -283,6 +283,9 @@ HEADERS = {
         License, v. 2.0. If a copy of the MPL was not distributed with this
         file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
 }
+HEADERS["LGPL-3.0"] = HEADERS["GPL-3.0"].replace("General Public", "Lesser General Public")
+HEADERS["LGPL-2.1"] = HEADERS["GPL-2.0"].replace("General Public", "Lesser General Public").replace("version 2", "version 2.1")
+HEADERS["AGPL-3.0"] = HEADERS["GPL-3.0"].replace("General Public", "Affero General Public")
 HEADERS["BSD-3-Clause"] = HEADERS["BSD-2-Clause"] + """
 
         3. Neither the name of the copyright holder nor the names of its
