@@ -1,4 +1,4 @@
-"""The stages of the corpus pipeline on rows that share an id or have none.
+"""The stages of the corpus pipeline on rows that share an id or have none, with clashing columns, and on no rows.
 
 All texts here are made up for the tests.
 """
@@ -9,6 +9,8 @@ import os
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -20,7 +22,11 @@ def test_every_row_counts_by_itself(spark, scratch_dir):
     own = {name: text() for name in ("first", "one", "two", "none", "last")}
     rows = [(7, repeated)] * 3 + [(None, nameless)] * 3 + [(1, own["first"] + passage)]
     rows += [(5, own["one"] + passage), (5, own["two"] + passage), (None, own["none"] + passage), (None, own["last"])]
-    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    clashing = ["kept", "new_key", "toxicity_score", "N_Removed", "left_text", "doc"]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for name in clashing:
+        table = table.withColumn(name, F.lit(f"own {name}"))
+    table.withColumn("Row_Key", F.lit("own")).write.parquet(os.path.join(scratch_dir, "documents.parquet"))
     spark.createDataFrame([], "doc_id bigint, toxic int").write.parquet(os.path.join(scratch_dir, "labels.parquet"))
 
     docs = spark.read.parquet(os.path.join(scratch_dir, "documents.parquet"))
@@ -30,3 +36,15 @@ def test_every_row_counts_by_itself(spark, scratch_dir):
         docs = spark.read.parquet(path)
     want = [(7, repeated), (None, nameless), (1, own["first"] + passage), (5, own["one"]), (5, own["two"]), (None, own["none"]), (None, own["last"])]
     assert Counter((r["doc_id"], r["text"]) for r in docs.collect()) == Counter(want)
+    assert docs.columns == ["doc_id", "text", *clashing, corpus_pipeline.ROW]
+    assert [tuple(r) for r in docs.select(*clashing).distinct().collect()] == [tuple(f"own {name}" for name in clashing)]
+
+    pieces = corpus_pipeline.pack_sequences(spark, docs, scratch_dir).collect()
+    assert Counter(p["doc_id"] for p in pieces if p["start"] == 0) == Counter(doc_id for doc_id, _ in want)
+    assert all(len(p["ids"]) == 4 * p["length"] for p in pieces)
+
+
+def test_no_documents(spark, scratch_dir):
+    spark.createDataFrame([], "doc_id bigint, text string, n_chars bigint").write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    spark.createDataFrame([], "doc_id bigint, toxic int").write.parquet(os.path.join(scratch_dir, "labels.parquet"))
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0
