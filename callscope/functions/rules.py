@@ -154,3 +154,16 @@ def with_redacted(
             F.when(F.array_contains(F.col(labels_col), F.lit(label)), replaced).otherwise(F.col(out_col)),
         )
     return df
+
+
+def redacted(text: Column | str, rules: Sequence[Rule] = PII_RULES) -> Column:
+    """``text`` with every match replaced by its rule's marker, rule by rule in order.
+
+    One expression, for texts that no column holds, such as the values of a map. Texts
+    without a match skip the replacements.
+    """
+    text = col_of(text)
+    cleaned = text
+    for label, pattern in rules:
+        cleaned = F.regexp_replace(cleaned, java_pattern(pattern), marker(label))
+    return F.when(F.size(pii_labels(text, rules)) > 0, cleaned).otherwise(text)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +49,30 @@ def current_table(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path}/{latest[1]}") if latest else None
 
 
+def _make_current(spark: SparkSession, path: str, folder: str) -> None:
+    latest = _latest(spark, path)
+    entry = spark.createDataFrame([((latest[0] if latest else 0) + 1, folder)], LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Make ``df`` the current version of the table at ``path`` and return it as stored."""
     spark, folder = df.sparkSession, f"data-{uuid.uuid4().hex[:12]}"
     df.write.parquet(f"{path}/{folder}")
-    latest = _latest(spark, path)
-    entry = spark.createDataFrame([((latest[0] if latest else 0) + 1, folder)], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    _make_current(spark, path, folder)
     return spark.read.parquet(f"{path}/{folder}")
+
+
+def current_tables(spark: SparkSession, path: str, names: Iterable[str]) -> dict[str, DataFrame] | None:
+    """The current version of the tables kept together at ``path``, or None before the first."""
+    latest = _latest(spark, path)
+    return {name: spark.read.parquet(f"{path}/{latest[1]}/{name}") for name in names} if latest else None
+
+
+def replace_tables(tables: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Make ``tables`` current together, in one step, and return them as stored."""
+    spark, folder = next(iter(tables.values())).sparkSession, f"data-{uuid.uuid4().hex[:12]}"
+    for name, df in tables.items():
+        df.write.parquet(f"{path}/{folder}/{name}")
+    _make_current(spark, path, folder)
+    return {name: spark.read.parquet(f"{path}/{folder}/{name}") for name in tables}
