@@ -81,11 +81,12 @@ def next_breach(nodes: DataFrame, cooldown_us: int) -> DataFrame:
 def fired_chain(nodes: DataFrame, cooldown_us: int) -> DataFrame:
     """(alert_type, node) of the breaches that fire. ``nodes`` has alert_type, node (unique per
     type, ordering ties) and ts_us."""
-    span = nodes.agg(F.min("ts_us"), F.max("ts_us")).first()
-    if span[0] is None:
+    # A type's chain has at most one breach per segment, and no more than the type has breaches.
+    segments = F.floor((F.max("ts_us") - F.min("ts_us")) / F.lit(cooldown_us)) + 2
+    longest = nodes.groupBy("alert_type").agg(F.least(segments, F.count("*")).alias("n")).agg(F.max("n")).first()[0]
+    if longest is None:
         return nodes.select("alert_type", "node").limit(0)
-    segments = (span[1] - span[0]) // cooldown_us + 2
-    rounds = max(1, math.ceil(math.log2(segments + 1)))
+    rounds = max(1, math.ceil(math.log2(longest + 1)))
     jump = _checkpointed(next_breach(nodes, cooldown_us))
     jumps = [jump]
     for _ in range(rounds - 1):

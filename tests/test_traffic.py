@@ -42,10 +42,10 @@ def test_hits_do_not_renew_a_reply(spark):
     assert [tuple(r) for r in cache_savings(log).collect()] == [("m", 4, 2, 0.5, 20.0)]
 
 
-@pytest.mark.parametrize("ttl", [7, 50])
+@pytest.mark.parametrize("ttl", [0, 7, 50])
 def test_lookups_equal_a_plain_loop(spark, ttl):
     log = [
-        request(i, (i * 37) % 211, prompt="qQ"[i % 2], name=[None, "", "t"][i % 3], failed=i % 5 == 0, response=["a", "", None, "b"][i % 4])
+        request(i, (i * 37) % 192, prompt="qQ"[i % 2], name=[None, "", "t"][i % 3], failed=i % 5 == 0, response=["a", "", None, "b"][i % 4])
         for i in range(400)
     ]
     table = spark.createDataFrame(log, LOG)
