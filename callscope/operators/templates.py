@@ -94,13 +94,14 @@ def import_templates(registry: DataFrame, seed: DataFrame) -> DataFrame:
         (F.col("is_active") if "is_active" in cols else F.lit(True)).alias("is_active"),
     ).dropDuplicates(["name", "version"])
     new = seed.join(registry.select("name", "version"), ["name", "version"], "left_anti")
-    max_id = registry.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id")).withColumn("_one", F.lit(1))
-    # Ids follow (name, version) order above the registry's highest id; the new rows are few.
-    order = Window.orderBy("name", "version")
-    return (
-        new.withColumn("_one", F.lit(1))
-        .join(F.broadcast(max_id), "_one")
-        .select((F.col("_max_id") + F.row_number().over(order)).cast("bigint").alias("id"), *REGISTRY_COLUMNS[1:])
+    # Ids follow (name, version) order above the registry's highest id: versions are numbered within
+    # their name, and only one row per name is ordered as a whole.
+    earlier = Window.orderBy("name").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = new.groupBy("name").count().select(F.col("name").alias("_name"), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    top = registry.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    place = F.row_number().over(Window.partitionBy("name").orderBy("version"))
+    return new.join(offsets, F.col("name").eqNullSafe(F.col("_name"))).select(
+        (top + F.col("_before") + place).cast("bigint").alias("id"), *REGISTRY_COLUMNS[1:]
     )
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callscope.operators import anomalies, experiments, metrics, series, violations
 from callscope.operators.guardrails import DEFAULT_POLICY, ScreeningPolicy
@@ -15,7 +17,7 @@ from callscope.plans.inference import recorded_completions, with_prompts
 from callscope.plans.observe import checkpointed, observe, write_observation
 from callscope.plans.request_metrics import WHOLE_LOG_HOURS
 from callscope.sources.tables import read_table
-from callscope.sources.versioned import new_folder
+from callscope.sources.versioned import new_folder, replace_tables
 
 
 def observe_calls(
@@ -121,23 +123,18 @@ def dashboard_panels(
     return [shared, kpi, latency, version, compared], panels
 
 
-def refresh_panels(
-    panels: dict[str, DataFrame], persisted: list[DataFrame] = (), concurrency: int = 8
-) -> dict[str, list]:
-    """Compute every panel, several Spark jobs at a time, and return each panel's rows.
+def refresh_panels(panels: dict[str, DataFrame], store: str, persisted: list[DataFrame] = (), concurrency: int = 8) -> dict[str, DataFrame]:
+    """Write every panel as a table under ``store``, several Spark jobs at a time, and return them as stored.
 
     The persisted frames are materialised first (the shared window, then the results
-    built on it), so concurrent panels read them instead of computing them twice.
-    Panels are aggregates whose size is bounded by the window length or by the
-    number of models and template versions, not by the number of requests, so
-    their rows are what a dashboard displays.
+    built on it), so concurrent panels read them instead of computing them twice. All
+    panels become current in one step, so a dashboard never shows two refreshes at once.
     """
-    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-        if persisted:
-            persisted[0].count()
+    if persisted:
+        persisted[0].count()
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
             list(pool.map(lambda df: df.count(), persisted[1:]))
-        futures = {name: pool.submit(df.collect) for name, df in panels.items()}
-        return {name: future.result() for name, future in futures.items()}
+    return replace_tables(panels, store, concurrency)
 
 
 def dashboard_refresh(
@@ -146,8 +143,9 @@ def dashboard_refresh(
     as_of: AsOf = None,
     hours: int = WHOLE_LOG_HOURS,
     model_name: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """One refresh of every panel; returns (panel, rows) for each panel of the refresh."""
+    """One refresh of every panel, written under ``store``; returns the content of all panels, each row as JSON."""
     persisted, panels = dashboard_panels(
         read_table(spark, base_dir, "llm_requests"),
         read_table(spark, base_dir, "guardrail_logs"),
@@ -157,9 +155,9 @@ def dashboard_refresh(
         model_name,
     )
     try:
-        results = refresh_panels(panels, persisted)
+        stored = refresh_panels(panels, store or new_folder(spark, "dashboard_refresh"), persisted)
     finally:
         for df in persisted:
             df.unpersist()
-    sizes = [(name, len(rows)) for name, rows in results.items()]
-    return spark.createDataFrame(sizes, "panel string, rows bigint")
+    content = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("content")
+    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("panel"), content) for name, df in stored.items()])

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -69,10 +70,10 @@ def current_tables(spark: SparkSession, path: str, names: Iterable[str]) -> dict
     return {name: spark.read.parquet(f"{path}/{latest[1]}/{name}") for name in names} if latest else None
 
 
-def replace_tables(tables: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
-    """Make ``tables`` current together, in one step, and return them as stored."""
+def replace_tables(tables: dict[str, DataFrame], path: str, concurrency: int = 1) -> dict[str, DataFrame]:
+    """Make ``tables`` current together, in one step, and return them as stored; ``concurrency`` are written at a time."""
     spark, folder = next(iter(tables.values())).sparkSession, f"data-{uuid.uuid4().hex[:12]}"
-    for name, df in tables.items():
-        df.write.parquet(f"{path}/{folder}/{name}")
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        list(pool.map(lambda name: tables[name].write.parquet(f"{path}/{folder}/{name}"), tables))
     _make_current(spark, path, folder)
     return {name: spark.read.parquet(f"{path}/{folder}/{name}") for name in tables}
