@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     its smallest neighbour. Rounds grow with the logarithm of a component's size;
     minima are combined before the shuffle, so a node with very many links is no
     burden to one task. Each round's links are kept in the shared checkpoint
-    folder, never on the driver.
+    folder, never on the driver, and are joined by merging: a table small enough for a
+    broadcast would pass through the driver in every round.
     """
     left, right = (F.col(f"`{c}`") for c in links.columns)
     edges = checkpointed(
@@ -33,9 +34,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while state[0]:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-        larger = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        larger = both.where("v > u").join(low.hint("merge"), "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         low = larger.groupBy("u").agg(F.min("v").alias("low"))
-        smaller = larger.join(low, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        smaller = larger.join(low.hint("merge"), "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         edges = checkpointed(smaller.union(low).distinct())
         before, state = state, _signature(edges)
         if state == before:

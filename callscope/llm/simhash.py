@@ -108,7 +108,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4, crowd: int = 200) ->
     shared = BYTES - max_bits
     entries = prints.select("print", F.explode(_posting_keys(F.col("print"), covering_triples(shared))).alias("key"))
     sizes = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    met = checkpointed(entries.join(sizes, "key"))
+    met = checkpointed(entries.join(sizes.hint("merge"), "key"))
 
     listed = met.where(F.col("size") <= crowd)
     a, b = listed.select("key", F.col("print").alias("a")), listed.select("key", F.col("print").alias("b"))
@@ -116,7 +116,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4, crowd: int = 200) ->
         lambda x, y: x + y, [(_byte(F.col("a"), p) == _byte(F.col("b"), p)).cast("int") for p in range(BYTES)]
     )
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    pairs = a.join(b, "key").where((F.col("a") < F.col("b")) & (tally >= shared) & close).select("a", "b").distinct()
+    pairs = a.join(b.hint("merge"), "key").where((F.col("a") < F.col("b")) & (tally >= shared) & close).select("a", "b").distinct()
 
     crowded = met.where(F.col("size") > crowd).select("print").distinct()
     reach = F.array(*[F.lit(m) for m in _masks((max_bits + 1) // 2)])
@@ -124,7 +124,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4, crowd: int = 200) ->
         F.col("print").alias("a"), F.col("print").bitwiseXOR(F.col("mask")).alias("point")
     )
     lowest = points.groupBy("point").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    hung = points.join(lowest, "point").where("a != b").select("a", "b").distinct()
+    hung = points.join(lowest.hint("merge"), "point").where("a != b").select("a", "b").distinct()
     if max_bits % 2:
         hung = hung.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
     return pairs.union(hung)
@@ -141,7 +141,7 @@ def near_duplicates(
     NULL, empty and blank texts have fingerprint zero and are linked like others.
     Rows with a NULL id keep a row and take part; a group of only such rows has a
     NULL ``component_id``. An empty table gives an empty result. Other columns of
-    ``documents`` are ignored.
+    ``documents`` are ignored. Tables are joined by merging, as broadcasts pass through the driver.
     """
     @F.pandas_udf("bigint")
     def fingerprints(texts: pd.Series) -> pd.Series:
@@ -152,11 +152,11 @@ def near_duplicates(
     )
     firsts = rows.groupBy("print").agg(F.min("id").alias("first"))
     groups = connected_components(fingerprint_links(firsts.select("print"), max_bits))
-    grouped = firsts.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn(
+    grouped = firsts.join(groups.withColumnRenamed("node", "print").hint("merge"), "print", "left").withColumn(
         "component", F.coalesce("component", "print")
     )
     lowest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(lowest, "component").select("print", "component_id")
-    return rows.join(named, "print").select(
+    named = grouped.join(lowest.hint("merge"), "component").select("print", "component_id")
+    return rows.join(named.hint("merge"), "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )

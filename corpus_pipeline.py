@@ -64,7 +64,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     firsts = groups.where(F.col("place")[ROW] == F.col("component_id")[ROW]).orderBy("place")
     new_key = _free(docs, "new_key")
     keys = checkpointed(firsts.select(F.col("place")[ROW].alias(ROW), F.monotonically_increasing_id().alias(new_key)))
-    return docs.join(keys, ROW).select(*[F.col(new_key).alias(c) if c == ROW else F.col(f"`{c}`") for c in docs.columns])
+    return docs.join(keys.hint("merge"), ROW).select(*[F.col(new_key).alias(c) if c == ROW else F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

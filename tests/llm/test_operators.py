@@ -108,6 +108,13 @@ def test_crowded_posting_lists_lose_no_link(spark):
     assert found[0] == found[1] and len(found[0]) >= 50
 
 
+def test_near_duplicates_are_joined_without_broadcasts(spark):
+    found = simhash.near_duplicates(table(spark, random_texts(60)))
+    found.collect()  # small tables are turned into broadcasts only as the query runs
+    final = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "SortMergeJoin" in final and "Broadcast" not in final
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rows = random_texts(150) + [(5001, None), (5002, "a" * 300), (5003, "a" * 200 + "b")]
     numbers = " ".join(map(str, range(15_000)))  # longer than the stretch hashed at once
