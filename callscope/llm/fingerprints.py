@@ -85,7 +85,8 @@ def _neighbours(documents: DataFrame, id_col: str, text_col: str, bucket_rows: i
         placed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="at", outputCol="bucket").transform(rows)
     else:
         placed = rows.withColumn("bucket", F.lit(0))
-    placed = placed.withColumn("bucket", F.col("bucket").cast("int"))  # Spark reuses a partitioning by whole numbers only
+    # Spark reuses a partitioning by whole numbers only, and would filter NULL buckets for one reader of the texts, who then got a shuffle of their own.
+    placed = placed.withColumn("bucket", F.coalesce(F.col("bucket").cast("int"), F.lit(0)))
     last, firsts = len(cuts), [least, *cuts]
     before = F.when(F.col("bucket") > 0, F.col("bucket") - 1).otherwise(F.lit(last))
     own, guest = F.struct("bucket", F.lit(False).alias("guest")), F.struct(before.alias("bucket"), F.lit(True).alias("guest"))

@@ -214,6 +214,13 @@ def test_fingerprints_estimate_similarity(spark):
     assert abs(np.mean(errors)) < 0.05 and np.std(errors) < 0.12
 
 
+def test_fingerprints_shuffle_texts_once(spark):
+    found = fingerprints.fingerprint_edits(table(spark, sorted(dict(random_texts(60)).items())), bucket_rows=7)
+    found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("REPARTITION_BY_NUM") == 1 + sum("ReusedExchange" in line and "REPARTITION_BY_NUM" in line for line in final.splitlines()) == 2
+
+
 def test_toxicity_finds_misspelt_insults():
     rng = random.Random(6)
     words = ["".join(rng.choice("abcdefghijklm") for _ in range(6)) for _ in range(300)]
