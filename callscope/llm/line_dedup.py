@@ -102,7 +102,8 @@ def dedup_lines(
     joined = rows.join(removed_lines(keyed.where("text IS NOT NULL"), min_lines, min_chars), "doc", "left")
     old = F.col("row")[text_col]
     has = F.col("removed").isNotNull()
-    new = F.when(has, _without(F.when(has, old), F.col("removed"))).otherwise(old)
+    # A deterministic function would run again, in further Python processes, for a filter on the new text.
+    new = F.when(has, _without.asNondeterministic()(F.when(has, old), F.col("removed"))).otherwise(old)
     return joined.select(
         *[(new if c == text_col else F.col("row")[c]).alias(c) for c in columns],
         F.when(has, F.size("removed")).otherwise(0).cast("bigint").alias("n_removed"),

@@ -284,7 +284,8 @@ def remove_repeats(
         return out
 
     grouped = texts.groupBy("block")
-    answers = documents.sparkSession.createDataFrame([], MESSAGE)
+    # No answers yet; an empty Python list would have every executor start Python processes for it.
+    answers = documents.sparkSession.range(0).select(F.from_json(F.lit("{}"), MESSAGE).alias("message")).select("message.*")
     for number in (1, 2, 3):
         sent = grouped.cogroup(answers.groupBy("block")).applyInPandas(send(number), MESSAGE)
         dealt = F.when(F.col("bucket") < 0, F.col("block")).otherwise(F.lit(-1))

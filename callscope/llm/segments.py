@@ -15,6 +15,7 @@ import pandas as pd
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
 WIDE = re.compile(r" \s|\s ")
+LONG_KEY = 64
 
 
 def parts(text: str) -> list[str]:
@@ -31,18 +32,23 @@ def slices(rows: pd.DataFrame, text_col: str = "text", chars: int = 1 << 20) ->
 
 
 class RecentCache(dict):
-    """``compute(key)`` by key, kept for the keys used of late: between ``limit`` and twice as many."""
+    """``compute(key)`` by key, kept for the keys used of late: between ``limit`` and twice as many.
+
+    A long key, as in scripts without spaces, counts once more for every ``LONG_KEY`` characters.
+    """
 
     def __init__(self, compute: Callable, limit: int = 250_000):
         super().__init__()
-        self.compute, self.limit, self.older = compute, limit, {}
+        self.compute, self.limit, self.older, self.room = compute, limit, {}, limit
 
     def __missing__(self, key: str):
-        if len(self) >= self.limit:
-            self.older = dict(self)
+        if len(self) >= self.room:
+            self.older, self.room = dict(self), self.limit
             self.clear()
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
         self[key] = value
+        if len(key) >= LONG_KEY:
+            self.room -= len(key) // LONG_KEY
         return value

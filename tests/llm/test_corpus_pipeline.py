@@ -48,3 +48,12 @@ def test_no_documents(spark, scratch_dir):
     spark.createDataFrame([], "doc_id bigint, text string, n_chars bigint").write.parquet(os.path.join(scratch_dir, "documents.parquet"))
     spark.createDataFrame([], "doc_id bigint, toxic int").write.parquet(os.path.join(scratch_dir, "labels.parquet"))
     assert corpus_pipeline.run(spark, scratch_dir).count() == 0
+
+
+def test_tasks_need_one_python_process_each(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "one"), (2, None)], "doc_id bigint, text string").withColumn(corpus_pipeline.ROW, F.col("doc_id"))
+    docs.write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    docs = spark.read.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    plan = lambda stage: stage(spark, docs, scratch_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(corpus_pipeline.drop_repeated_lines).count("ArrowEvalPython") == 1
+    assert "LogicalRDD" not in plan(corpus_pipeline.drop_repeated_passages)  # rows that came from Python

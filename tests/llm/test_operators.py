@@ -28,6 +28,7 @@ from callscope.llm import (
     line_dedup,
     packing,
     repeats,
+    segments,
     simhash,
     token_counts,
     toxicity,
@@ -362,3 +363,11 @@ def test_toxicity_reads_runs_without_spaces_to_their_end(spark):
     held_out = table(spark, [(i, text(i % 2 == 0)) for i in range(60)])
     scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(held_out, model).collect()}
     assert np.mean([(s >= 0.3) == (i % 2 == 0) for i, s in scores.items()]) >= 0.95
+
+
+def test_cache_keeps_fewer_of_the_long_keys():
+    short, long = segments.RecentCache(len, 1000), segments.RecentCache(len, 1000)
+    for i in range(5000):
+        assert short[f"{i}"] == len(f"{i}") and long[f"{i:06400}"] == 6400
+    assert 1000 <= len(short) + len(short.older) <= 2000
+    assert len(long) + len(long.older) <= 20
