@@ -13,8 +13,9 @@ tables of word counts for its words and then scores its part of every document.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,13 +23,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.segments import RecentCache
-
-START, END = (xxhash.xxh64_intdigest(mark) for mark in (b" start", b" end"))  # no word holds a space
+START, END = b" start", b" end"  # no word holds a space
 DISCOUNTED = 5  # counts up to this one are discounted
 TEXT_AT_ONCE = 4_000_000  # bytes whose pairs are packed together
 SPACES = "[\\x20\\x09-\\x0D]+"
-NUMBERS = {"first": "uint64", "second": "uint64", "learnt": "uint32", "times": "uint32", "docs": "uint16", "sizes": "uint32"}
+NUMBERS = {"first": "uint64", "seconds": "uint32", "second": "uint64", "learnt": "uint32", "times": "uint32", "docs": "uint16", "sizes": "uint32"}
 
 
 def numbers(parts: pd.Series, kind: str) -> np.ndarray:
@@ -56,18 +55,30 @@ def discounted(counts: np.ndarray, stats: np.ndarray) -> np.ndarray:
     return np.where(counts <= DISCOUNTED, kept[np.minimum(counts, DISCOUNTED)], counts)
 
 
+def remaining(counts: np.ndarray, stats: np.ndarray) -> float:
+    """The sum of counts with the statistics ``counts``, once discounted as ``stats`` say."""
+    r = np.arange(1, DISCOUNTED + 1)
+    return counts[0] - (counts[2 : DISCOUNTED + 2] * (r - discounted(r, stats))).sum()
+
+
+def all_words(stats: np.ndarray) -> float:
+    """What counts of words are divided by; leaves room for the unknown word even if nothing was discounted."""
+    return stats[0] + (remaining(stats, stats) >= stats[0])
+
+
 def word_probabilities(counts: np.ndarray, stats: np.ndarray) -> np.ndarray:
     """Probabilities of words without context from their counts; all words with count 0 are one unknown word."""
-    r = np.arange(1, DISCOUNTED + 1)
-    mass = stats[0] - (stats[2 : DISCOUNTED + 2] * (r - discounted(r, stats))).sum()
-    whole = stats[0] + (mass >= stats[0])  # leaves room for the unknown word even if nothing was discounted
-    return np.where(counts > 0, discounted(counts, stats) / whole, 1 - mass / whole)
+    whole = all_words(stats)
+    return np.where(counts > 0, discounted(counts, stats) / whole, 1 - remaining(stats, stats) / whole)
 
 
 def placed(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order and the place of each value among them, in little memory."""
-    distinct = np.unique(values)
-    return distinct, np.searchsorted(distinct, values).astype("int32")
+    """The distinct values in order and the place of each value among them."""
+    at, distinct = pd.factorize(values)
+    order = np.argsort(distinct)
+    places = np.empty(len(order), "int32")
+    places[order] = np.arange(len(order))
+    return distinct[order], places[at]
 
 
 def _runs(lengths: np.ndarray) -> np.ndarray:
@@ -75,19 +86,29 @@ def _runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def pack_pairs(docs: pd.DataFrame, word_numbers: RecentCache, shares: int, split: dict[int, int]) -> pd.DataFrame:
+def _cut(values: np.ndarray, name: str, bounds: np.ndarray) -> list[bytes]:
+    values = values.astype(NUMBERS[name])
+    return [values[lo:hi].tobytes() for lo, hi in pairwise(bounds.tolist())]
+
+
+def pack_pairs(docs: pd.DataFrame, shares: int, split: dict[int, int]) -> pd.DataFrame:
     """The word pairs of some documents with consecutive ``row`` numbers: one output row per share of all pairs.
 
     A pair stands once with its occurrences (``times``), those to learn from (``learnt``) and the
-    documents of all occurrences. The first output row also describes the documents.
+    documents of all occurrences. Pairs are in order, so a first word stands once with the number
+    of its pairs (``seconds``). The first output row also describes the documents.
     """
-    lists = [np.fromiter(chain([START], map(word_numbers.__getitem__, text.lower().split()), [END]), "uint64") for text in docs["text"]]
+    places = defaultdict(count().__next__)  # words are numbered as they appear
+    start, end = places[START], places[END]
+    lists = [np.fromiter(chain([start], map(places.__getitem__, text.lower().split()), [end]), "int32") for text in docs["text"]]
     sizes, words = np.array([len(words) for words in lists]), np.concatenate(lists)
-    del lists
-    names, at = np.unique(words, return_inverse=True)
-    inner = np.flatnonzero(words[1:] != START)
-    pair = at[inner] * len(names) + at[inner + 1]
-    del words, at
+    names = np.fromiter(map(xxhash.xxh64_intdigest, places), "uint64", len(places))
+    del lists, places
+    inner = np.flatnonzero(words[1:] != start)
+    order = np.argsort(names)
+    words, names = np.argsort(order)[words], names[order]
+    pair = words[inner] * len(names) + words[inner + 1]
+    del words
     # Sorted by pair, then document, in one number: both are small enough, as the texts are.
     pair *= len(docs)
     pair += np.repeat(np.arange(len(docs), dtype="int32"), sizes)[inner]
@@ -99,34 +120,52 @@ def pack_pairs(docs: pd.DataFrame, word_numbers: RecentCache, shares: int, split
     times = np.diff(np.r_[starts, len(pair)])
     learnt = np.add.reduceat(docs["learn"].to_numpy(bool)[doc].astype("int64"), starts)
     one, two = np.divmod(pair[starts], len(names))
+    del pair
     first, second = names[one], names[two]
-    parts = np.array([split.get(word, 1) for word in names.tolist()], "uint64") if split else np.ones(len(names), "uint64")
-    share = ((first >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)) + second % parts[one]
-    share %= np.uint64(shares)
-    by_share = np.argsort(share, kind="stable")
-    bounds = np.flatnonzero(np.r_[True, np.diff(share[by_share]) > 0, True])
-    base, rows = int(docs["row"].iloc[0]), []
-    for lo, hi in pairwise(bounds):
-        own = by_share[lo:hi]
-        places = np.repeat(starts[own], times[own]) + _runs(times[own])
-        packed = dict(first=first[own], second=second[own], learnt=learnt[own], times=times[own], docs=doc[places])
-        rows.append({"share": int(share[own[0]]), "base": base, "sizes": None, "ids": None, **{k: v.astype(NUMBERS[k]).tobytes() for k, v in packed.items()}})
-    rows[0] |= {"ids": docs["id"].tolist(), "sizes": (sizes - 1).astype(NUMBERS["sizes"]).tobytes()}
-    return pd.DataFrame(rows, columns=["share", "base", *NUMBERS, "ids"])
+    share = (first >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)
+    if split:
+        parts = np.array([split.get(word, 1) for word in names.tolist()], "uint64")
+        share = (share + second % parts[one]) % np.uint64(shares)
+        own = np.argsort(share, kind="stable")
+        share, first, second, learnt, times, starts = (values[own] for values in (share, first, second, learnt, times, starts))
+        doc = doc[np.repeat(starts, times) + _runs(times)]
+    new_share = np.r_[True, share[1:] != share[:-1]]
+    heads = np.flatnonzero(new_share | np.r_[True, first[1:] != first[:-1]])
+    bounds = np.r_[np.flatnonzero(new_share), len(share)]
+    of_heads = np.searchsorted(heads, bounds)
+    rows = pd.DataFrame(
+        {
+            "share": share[bounds[:-1]].astype("int32"),
+            "base": docs["row"].iloc[0],
+            "first": _cut(first[heads], "first", of_heads),
+            "seconds": _cut(np.diff(np.r_[heads, len(first)]), "seconds", of_heads),
+            "second": _cut(second, "second", bounds),
+            "learnt": _cut(learnt, "learnt", bounds),
+            "times": _cut(times, "times", bounds),
+            "docs": _cut(doc, "docs", np.r_[0, np.cumsum(times)][bounds]),
+        }
+    )
+    no_more = [None] * (len(rows) - 1)
+    return rows.assign(sizes=[(sizes - 1).astype(NUMBERS["sizes"]).tobytes(), *no_more], ids=[docs["id"].tolist(), *no_more])
 
 
 class Share:
     """The distinct pairs of one share with their counts, and which of them each packed pair is."""
 
     def __init__(self, rows: pd.DataFrame):
-        self.contexts, pair = placed(numbers(rows.pop("first"), "uint64"))
+        self.contexts, first = placed(numbers(rows.pop("first"), "uint64"))
         self.words, second = placed(numbers(rows.pop("second"), "uint64"))
-        pair = pair * np.int64(len(self.words)) + second
-        del second
-        pairs, self.which = placed(pair)
-        del pair
-        self.context, self.word = (part.astype("int32") for part in np.divmod(pairs, len(self.words)))
-        self.counts = np.bincount(self.which, numbers(rows.pop("learnt"), "uint32"), len(pairs)).astype("int64")
+        pair = np.repeat(first, numbers(rows.pop("seconds"), "uint32")) * np.int64(len(self.words)) + second
+        del first, second
+        order = np.argsort(pair)
+        pair = pair[order]
+        new = np.r_[True, pair[1:] != pair[:-1]]
+        self.which = np.empty(len(pair), "int32")  # by packed pair
+        self.which[order] = np.cumsum(new, dtype="int32") - 1
+        del order
+        self.context, self.word = (part.astype("int32") for part in np.divmod(pair[new], len(self.words)))
+        del pair, new
+        self.counts = np.bincount(self.which, numbers(rows.pop("learnt"), "uint32"), len(self.word)).astype("int64")
 
     def sums(self, word_counts: np.ndarray, pair_stats: np.ndarray, word_stats: np.ndarray) -> np.ndarray:
         """Per context: occurrences, what remains of them, and the probability without context of the words seen after it."""
@@ -135,32 +174,57 @@ class Share:
         return np.stack([np.bincount(self.context, v, len(self.contexts)) for v in values])
 
 
-def ask_for_words(shares: int):
-    """A share's words and their counts in it, dealt to the tables that add them up."""
+def ask_for_words(shares: int, split: dict[int, int]):
+    """A share's words and their counts in it, dealt to the tables that add them up.
+
+    ``after``, ``context`` and ``times`` hold the learnt pairs whose first word is dealt to several
+    shares: the place of the second word in ``words``, that of the first in ``split``, and the count.
+    """
+    common = np.array(sorted(split), "uint64")
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
         own = Share(rows)
         counts = np.bincount(own.word, own.counts, len(own.words)).astype("int64")
         table = (own.words >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)
         bounds = np.flatnonzero(np.r_[True, np.diff(table) > 0, True])
-        asked = [
-            (int(table[lo]), int(rows["share"].iloc[0]), own.words[lo:hi].tobytes(), counts[lo:hi].tobytes(), NO_STATISTICS)
-            for lo, hi in pairwise(bounds)
-        ]
+        pairs = np.flatnonzero(np.isin(own.contexts, common)[own.context] & (own.counts > 0))
+        pairs = pairs[np.argsort(own.word[pairs])]
+        after, context, times = own.word[pairs], np.searchsorted(common, own.contexts)[own.context[pairs]], own.counts[pairs]
+        asked = []
+        for (lo, hi), (start, end) in zip(pairwise(bounds), pairwise(np.searchsorted(after, bounds))):
+            seen = after[start:end] - lo, context[start:end], times[start:end]
+            packed = own.words[lo:hi], counts[lo:hi], *(values.astype("uint32") for values in seen)
+            asked.append((int(table[lo]), int(rows["share"].iloc[0]), *(values.tobytes() for values in packed), NO_STATISTICS))
         asked[0] = (*asked[0][:-1], statistics(own.counts).tolist())
-        return pd.DataFrame(asked, columns=["words_of", "share", "words", "counts", "pair_stats"])
+        return pd.DataFrame(asked, columns=["words_of", "share", "words", "counts", "after", "context", "times", "pair_stats"])
 
     return ask
 
 
-def answer_words(rows: pd.DataFrame) -> pd.DataFrame:
-    """Counts over all shares for the words that each share asked for."""
-    words, at = np.unique(numbers(rows["words"], "uint64"), return_inverse=True)
-    counts = np.bincount(at, numbers(rows["counts"], "int64"), len(words)).astype("int64")
-    ends = np.cumsum(rows["words"].str.len() // 8)[:-1]
-    answers = [part.astype("uint64").tobytes() for part in np.split(counts[at], ends)]
-    word_stats = [statistics(counts).tolist()] + [NO_STATISTICS] * (len(rows) - 1)
-    return rows[["share", "words_of", "pair_stats"]].assign(counts=answers, word_stats=word_stats)
+def answer_words(split: dict[int, int]):
+    """Counts over all shares for the words that each share asked for.
+
+    ``common`` holds a first word that is dealt to several shares, then the statistics of its
+    pairs with the words of this table, then those of these words' own counts.
+    """
+    common = np.array(sorted(split), "uint64").astype("int64")
+
+    def answer(rows: pd.DataFrame) -> pd.DataFrame:
+        words, at = placed(numbers(rows["words"], "uint64"))
+        counts = np.bincount(at, numbers(rows["counts"], "int64"), len(words)).astype("int64")
+        asked, ends = counts[at], np.cumsum(rows["words"].str.len() // 8).to_numpy()
+        answers = [part.astype("uint64").tobytes() for part in np.split(asked, ends[:-1])]
+        after, context, times = (numbers(rows[c], "uint32").astype("int64") for c in ("after", "context", "times"))
+        after += np.repeat(np.r_[0, ends[:-1]], rows["after"].str.len() // 4)
+        order = np.argsort(context, kind="stable")
+        seen = np.split(order, np.flatnonzero(np.diff(context[order])) + 1) if len(order) else []
+        found = [[common[context[own[0]]], *statistics(times[own]), *statistics(asked[after[own]])] for own in seen]
+        no_more = len(rows) - 1
+        return rows[["share", "words_of", "pair_stats"]].assign(
+            counts=answers, word_stats=[statistics(counts).tolist()] + [NO_STATISTICS] * no_more, common=[found] + [[]] * no_more
+        )
+
+    return answer
 
 
 def _facts(answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,18 +233,6 @@ def _facts(answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return numbers(ordered["counts"], "uint64").astype("int64"), *(np.array(answers[c].iloc[0]) for c in ("all_pairs", "all_words"))
 
 
-def sums_of_split(split: dict[int, int]):
-    """A share's part of the sums of contexts that are dealt to several shares."""
-
-    def sums(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        own = Share(rows)
-        at = np.flatnonzero(np.isin(own.contexts, np.array(list(split), "uint64")))
-        found = own.sums(*_facts(answers))[:, at]
-        return pd.DataFrame({"context": own.contexts[at].astype("int64"), "s0": found[0], "s1": found[1], "s2": found[2]})
-
-    return sums
-
-
 def score_share(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """A share's part of the scores of all documents that hold its pairs."""
     own, (word_counts, pair_stats, word_stats) = Share(rows), _facts(answers)
@@ -188,22 +240,22 @@ def score_share(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     for shared in answers["split"].iloc[0]:
         at = np.searchsorted(own.contexts, np.int64(shared["context"]).astype("uint64"))
         if at < len(own.contexts) and own.contexts[at].astype("int64") == shared["context"]:
-            sums[:, at] = shared["s0"], shared["s1"], shared["s2"]
-    total, remaining, seen = sums
-    whole = total + (remaining >= total)  # leaves room for unseen words even if nothing was discounted
-    weight = np.where(total > 0, (1 - remaining / whole) / (1 - seen), 1.0)
+            pairs, words = np.array(shared["pairs"]), np.array(shared["words"])
+            sums[:, at] = pairs[0], remaining(pairs, pair_stats), remaining(words, word_stats) / all_words(word_stats)
+    total, left, seen = sums
+    whole = total + (left >= total)  # leaves room for unseen words even if nothing was discounted
+    weight = np.where(total > 0, (1 - left / whole) / (1 - seen), 1.0)
     alone = word_probabilities(word_counts, word_stats)[own.word]
     after = discounted(own.counts, pair_stats) / whole[own.context]
     score = np.log10(np.where(own.counts > 0, after, weight[own.context] * alone))
-    known = word_counts[own.word] > 0
-    base = np.log10((word_counts[own.word] + 1) / (word_stats[0] + word_stats[1] + 1))
+    known = (word_counts > 0)[own.word]
+    base = np.log10((word_counts + 1) / (word_stats[0] + word_stats[1] + 1))[own.word]
 
-    ends = np.cumsum(numbers(rows["times"], NUMBERS["times"]).astype("int64"))
-    starts, scored, first = np.r_[0, ends], [], 0
+    scored, first = [], 0
     for times, docs in zip(rows["times"], rows["docs"]):
-        size, doc = len(times) // 4, np.frombuffer(docs, NUMBERS["docs"])
-        pairs = np.repeat(own.which[first : first + size], np.diff(starts[first : first + size + 1]))
-        first += size
+        times, doc = np.frombuffer(times, NUMBERS["times"]), np.frombuffer(docs, NUMBERS["docs"])
+        pairs = np.repeat(own.which[first : first + len(times)], times)
+        first += len(times)
         present = np.flatnonzero(np.bincount(doc))
         sums = [np.bincount(doc, values[pairs])[present].tobytes() for values in (known, base, score)]
         scored.append((present.astype(NUMBERS["docs"]).tobytes(), *sums))
@@ -228,12 +280,13 @@ def total_scores(parts: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _split_contexts(documents: DataFrame, count: int, shares: int, sample_rows: int) -> dict[int, int]:
+def _split_contexts(documents: DataFrame, n_rows: int, shares: int, sample_rows: int) -> dict[int, int]:
     """Words that begin too many pairs for one share, with the number of shares to deal them to.
 
     Judged on a sample of documents, as it only decides where the work is done.
     """
-    words = documents.sample(min(1.0, sample_rows / max(count, 1)), seed=7).select(F.explode(F.split("text", SPACES)).alias("word"))
+    words = F.concat(F.array(F.lit(START.decode())), F.split("text", SPACES))
+    words = documents.sample(min(1.0, sample_rows / max(n_rows, 1)), seed=7).select(F.explode(words).alias("word"))
     often = words.groupBy("word").count()
     total = often.agg(F.sum("count")).first()[0] or 1
     # Fewer words than shares can hold more than a share's worth of pairs.
@@ -263,39 +316,38 @@ def backoff_scores(
         F.coalesce(learn, F.lit(False)).alias("learn"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
     )
-    count, size = given.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    n_rows, size = given.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     shares = max(1, -(-(size or 0) // share_bytes))
-    split = _split_contexts(given, count, shares, sample_rows) if shares > 1 else {}
+    split = _split_contexts(given, n_rows, shares, sample_rows) if shares > 1 else {}
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        word_numbers = RecentCache(xxhash.xxh64_intdigest, 100_000)
         for docs in batches:
             piece = np.cumsum(docs["text"].map(len)) // TEXT_AT_ONCE
             for _, some in docs.groupby(piece + np.arange(len(docs)) // 65_536):
-                yield pack_pairs(some, word_numbers, shares, split)
+                yield pack_pairs(some, shares, split)
 
     binaries = ", ".join(f"{name} binary" for name in NUMBERS)
     pairs = given.withColumn("text", F.col("text").cast("binary")).mapInPandas(
         packed, f"share int, base bigint, {binaries}, ids array<string>"
     )
     stats = "pair_stats array<bigint>"
-    asked = pairs.groupBy("share").applyInPandas(ask_for_words(shares), f"words_of int, share int, words binary, counts binary, {stats}")
+    asked = pairs.groupBy("share").applyInPandas(
+        ask_for_words(shares, split),
+        f"words_of int, share int, words binary, counts binary, after binary, context binary, times binary, {stats}",
+    )
     answers = asked.groupBy("words_of").applyInPandas(
-        answer_words, f"share int, words_of int, {stats}, counts binary, word_stats array<bigint>"
+        answer_words(split),
+        f"share int, words_of int, {stats}, counts binary, word_stats array<bigint>, common array<array<bigint>>",
     )
-    totals = [
-        F.array(*[F.sum(F.col(c)[i]) for i in range(len(NO_STATISTICS))]).alias(name)
-        for c, name in (("pair_stats", "all_pairs"), ("word_stats", "all_words"))
-    ]
-    informed = answers.select("share", "words_of", "counts").crossJoin(F.broadcast(answers.agg(*totals)))
-    sums = "context bigint, s0 double, s1 double, s2 double"
-    if split:
-        parts = pairs.groupBy("share").cogroup(informed.groupBy("share")).applyInPandas(sums_of_split(split), sums)
-        whole = parts.groupBy("context").agg(*[F.sum(s).alias(s) for s in ("s0", "s1", "s2")])
-        gathered = whole.agg(F.collect_list(F.struct("context", "s0", "s1", "s2")).alias("split"))
-        informed = informed.crossJoin(F.broadcast(gathered))
-    else:
-        informed = informed.withColumn("split", F.array().cast("array<struct<context: bigint, s0: double, s1: double, s2: double>>"))
+
+    def summed(column: str, start: int = 0) -> Column:
+        return F.array(*[F.sum(F.col(column)[start + i]) for i in range(len(NO_STATISTICS))])
+
+    totals = answers.agg(summed("pair_stats").alias("all_pairs"), summed("word_stats").alias("all_words"))
+    common = answers.select(F.explode("common").alias("of")).groupBy(F.col("of")[0].alias("context"))
+    common = common.agg(summed("of", 1).alias("pairs"), summed("of", 1 + len(NO_STATISTICS)).alias("words"))
+    common = common.agg(F.collect_list(F.struct("context", "pairs", "words")).alias("split"))
+    informed = answers.select("share", "words_of", "counts").crossJoin(F.broadcast(totals.crossJoin(common)))
     parts = "base bigint, sizes binary, ids array<string>, docs binary, known binary, base_scores binary, scores binary, train_tokens bigint"
     scored = pairs.groupBy("share").cogroup(informed.groupBy("share")).applyInPandas(score_share, parts)
     totals = scored.groupBy("base").applyInPandas(

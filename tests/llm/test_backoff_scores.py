@@ -7,9 +7,10 @@ import random
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from callscope.llm.backoff_scores import backoff_scores
+from callscope.llm.backoff_scores import START, _split_contexts, backoff_scores
 
 SCHEMA = "doc_id bigint, text string, row string, score string"
 
@@ -94,3 +95,14 @@ def test_nothing_to_learn_from(spark):
     assert backoff_scores(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []
     row = backoff_scores(spark.createDataFrame([(1, "a b", "", "")], SCHEMA), F.lit(False)).first()
     assert (row["n_tokens"], row["n_known"], row["train_tokens"], row["base_score"], row["score"]) == (3, 0, 0, 0.0, 0.0)
+
+
+def test_words_dealt_to_several_shares_cost_no_further_pass(spark):
+    table = spark.createDataFrame([(i, t, "", "") for i, t in corpus()], SCHEMA)
+    plan = backoff_scores(table, F.lit(True), share_bytes=1500)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapCoGroupsInPandas") == 1
+
+
+def test_first_words_of_many_short_texts_are_dealt_to_several_shares(spark):
+    table = spark.createDataFrame([(i, f"w{i}", "", "") for i in range(200)], SCHEMA)
+    assert _split_contexts(table, 200, 10, 200)[xxhash.xxh64_intdigest(START)] > 1
